@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coffer.plans import balance_sheet as bs
 from coffer.plans import income as inc
+from coffer.plans import proforma as pf
+from coffer.plans import staking as stk
+from coffer.sources import rates as rt
+from coffer.workspace import fresh_dir
 from coffer.plans import ledger
 from coffer.plans import prices as px
 from coffer.sources import tables as tb
@@ -181,3 +185,188 @@ def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_income_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD income statement on a gap-free month-end calendar."""
     return inc.monthly_income_resampled(income_statement_frame(spark, data_dir))
+
+
+# --- staking rates ---------------------------------------------------------------------------
+
+def ingest_rate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One observation per instant from the saved rate replies, the newest reply winning."""
+    observations, _ = rt.ingest_rate_replies(tb.read_rate_replies(spark, data_dir))
+    return observations
+
+
+def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staking rate per UTC day with its decimal and daily forms."""
+    return rt.daily_rates(ingest_rate_replies(spark, data_dir))
+
+
+def rate_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without any staking-rate observation within the rate series."""
+    from coffer.operators.gaps import gap_days
+    return gap_days(daily_rates(spark, data_dir).select("day"), [])
+
+
+# --- staking accruals ------------------------------------------------------------------------
+
+def accruals_frame(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Staking accruals of every treasury and scenario as a lazy frame."""
+    return stk.staking_accruals(balance_sheet_frame(spark, data_dir, as_of), daily_rates(spark, data_dir),
+                                tb.read_stake_scenarios(spark, data_dir))
+
+
+def staked_scenarios(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """USD amount staked per accrual day and scenario."""
+    return stk.staked_scenarios(accruals_frame(spark, data_dir, as_of))
+
+
+def simple_interest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily and accumulated simple interest per treasury and scenario."""
+    return stk.simple_interest(accruals_frame(spark, data_dir, as_of))
+
+
+def principal_flows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Day-to-day change of the staked principal."""
+    return stk.principal_flows(accruals_frame(spark, data_dir, as_of))
+
+
+def compound_interest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Compounded balance, accrued interest and return."""
+    return stk.compound_interest(accruals_frame(spark, data_dir, as_of))
+
+
+def staking_revenue_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each accrual day's compound staking revenue."""
+    return stk.staking_revenue_daily(accruals_frame(spark, data_dir, as_of))
+
+
+def staking_accruals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily simple and compound yield for every treasury and scenario."""
+    return accruals_frame(spark, data_dir, as_of).select(*stk.ACCRUAL_COLUMNS)
+
+
+def pro_forma_assets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily assets with that day's yield added, per method."""
+    return stk.pro_forma_assets(accruals_frame(spark, data_dir, as_of))
+
+
+def staking_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Headline staking figures per treasury and scenario."""
+    return stk.staking_kpis(accruals_frame(spark, data_dir, as_of))
+
+
+def monthly_yield(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly simple and compound yield by month end."""
+    return stk.monthly_yield(accruals_frame(spark, data_dir, as_of))
+
+
+# --- pro-forma statements and revenue analysis -----------------------------------------------
+
+def pro_forma_frame(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The pro-forma income statement as a lazy frame."""
+    return pf.pro_forma_income(monthly_income_resampled(spark, data_dir), monthly_yield(spark, data_dir, as_of))
+
+
+def pro_forma_income(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly income statement with staking yield added, per scenario and method."""
+    return pro_forma_frame(spark, data_dir, as_of)
+
+
+def net_income_uplift(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How much staking would have raised each month's net income."""
+    return pf.net_income_uplift(pro_forma_frame(spark, data_dir, as_of))
+
+
+def revenue_sources_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly auction, staking and other income per treasury and scenario."""
+    return pf.revenue_sources_monthly(pro_forma_frame(spark, data_dir, as_of))
+
+
+def staking_beats_auctions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Months in which staking revenue would have exceeded auction revenue."""
+    return pf.staking_beats_auctions(revenue_sources_monthly(spark, data_dir, as_of))
+
+
+def revenue_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Lifetime USD totals by source per treasury and scenario."""
+    return pf.revenue_totals(revenue_sources_monthly(spark, data_dir, as_of))
+
+
+def revenue_share(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Auction and staking shares of their combined lifetime total."""
+    return pf.revenue_share(revenue_totals(spark, data_dir, as_of))
+
+
+def describe_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Summary statistics of monthly auction and staking revenue."""
+    return pf.describe_revenue(pro_forma_frame(spark, data_dir, as_of))
+
+
+def auction_revenue_histogram(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Twenty-bin histogram of monthly auction revenue."""
+    return pf.auction_revenue_histogram(pro_forma_frame(spark, data_dir, as_of))
+
+
+def max_excluded_mean(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Largest monthly compound percent change and the mean of the other months."""
+    return pf.max_excluded_mean(net_income_uplift(spark, data_dir, as_of))
+
+
+def uplift_outlier_replaced(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Monthly compound percent change with the maximum months replaced."""
+    return pf.uplift_outlier_replaced(net_income_uplift(spark, data_dir, as_of))
+
+
+# --- the whole run ---------------------------------------------------------------------------
+
+def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> str:
+    """Run every stage for all treasuries and scenarios, writing each stage's table.
+
+    All inputs are opened with their declared schemas before anything is
+    written, so a missing or mistyped input stops the run with an error.
+    Each stage is written and read back, which cuts the lineage: a lost
+    executor recomputes at most one stage. A ``_COMPLETE`` marker is written
+    last; a folder without it holds an unfinished run. Returns the path of
+    the headline table.
+    """
+    treasuries = tb.read_treasuries(spark, data_dir)
+    balances = tb.read_coin_balances(spark, data_dir)
+    logs = tb.read_event_logs(spark, data_dir)
+    traces = tb.read_value_traces(spark, data_dir)
+    prices = tb.read_hourly_prices(spark, data_dir)
+    replies = tb.read_rate_replies(spark, data_dir)
+    scenarios = tb.read_stake_scenarios(spark, data_dir)
+    as_of = px.resolve_as_of(prices, as_of)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    sheet = store(bs.daily_balance_sheet(treasuries, balances, logs, prices, as_of)
+                  .repartition("account_id").sortWithinPartitions("account_id", F.col("day").desc()),
+                  "daily_balance_sheet")
+    statement = store(inc.monthly_income_statement(traces, logs, treasuries, prices)
+                      .repartition("account_id").sortWithinPartitions("account_id", F.col("month").desc()),
+                      "monthly_income_statement")
+    observations, _ = rt.ingest_rate_replies(replies)
+    rates = store(rt.daily_rates(observations), "daily_rates")
+    accruals = store(stk.staking_accruals(sheet, rates, scenarios).select(*stk.ACCRUAL_COLUMNS),
+                     "staking_accruals")
+    store(stk.pro_forma_assets(accruals), "pro_forma_assets")
+    pro_forma = store(pf.pro_forma_income(inc.monthly_income_resampled(statement), stk.monthly_yield(accruals)),
+                      "pro_forma_income")
+    uplift = store(pf.net_income_uplift(pro_forma), "net_income_uplift")
+    store(pf.describe_revenue(pro_forma), "describe_revenue")
+    store(pf.auction_revenue_histogram(pro_forma), "auction_revenue_histogram")
+    store(pf.uplift_outlier_replaced(uplift), "uplift_outlier_replaced")
+    totals = pf.revenue_totals(pf.revenue_sources_monthly(pro_forma))
+    headline = store(pf.staking_analysis(stk.staking_kpis(accruals), totals, pf.revenue_share(totals)),
+                     "staking_analysis")
+    spark.createDataFrame([(str(as_of),)], "as_of string").write.mode("overwrite").json(f"{out_dir}/_COMPLETE")
+    return f"{out_dir}/staking_analysis"
+
+
+def staking_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The whole run into a fresh folder under the shared folder; returns the headline rows."""
+    path = run_staking_analysis(spark, data_dir, fresh_dir(spark, "staking_analysis"), as_of)
+    return spark.read.parquet(path)

@@ -304,3 +304,229 @@ resampled AS (
 
 MONTHLY_INCOME_RESAMPLED_SQL = _with(*_STATEMENT_CTES, RESAMPLED) + """
 SELECT account_id, month, total_revenue_usd, auction_revenue_usd, expenses_usd, net_income_usd FROM resampled"""
+
+# --- staking rates ----------------------------------------------------------------------------
+
+RATE_OBS = """obs_rows AS (
+  SELECT reply_id, fetched_at, unnest(result.rows) AS o FROM rate_replies WHERE result IS NOT NULL),
+obs_parsed AS (
+  SELECT reply_id, fetched_at, o.apr_instant AS apr_instant,
+         coalesce(try_strptime(o.time, '%Y-%m-%d %H:%M:%S.%g UTC'),
+                  try_strptime(o.time, '%Y-%m-%dT%H:%M:%SZ')) AS obs_time
+  FROM obs_rows),
+obs AS (
+  SELECT obs_time, apr_instant, reply_id FROM obs_parsed WHERE obs_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY obs_time ORDER BY fetched_at DESC, reply_id DESC) = 1)"""
+
+RATES = """rates AS (
+  SELECT CAST(obs_time AS DATE) AS day, avg(apr_instant) AS apr, avg(apr_instant) / 100 AS apr_decimal,
+         avg(apr_instant) / 100 / 365 AS apr_daily, count(*) AS n_obs
+  FROM obs WHERE apr_instant IS NOT NULL GROUP BY 1)"""
+
+INGEST_RATE_REPLIES_SQL = _with(RATE_OBS) + "SELECT obs_time, apr_instant, reply_id FROM obs"
+
+DAILY_RATES_SQL = _with(RATE_OBS, RATES) + "SELECT day, apr, apr_decimal, apr_daily, n_obs FROM rates"
+
+RATE_GAP_DAYS_SQL = _with(RATE_OBS, RATES) + """
+, cal AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM rates),
+missing AS (SELECT day FROM cal WHERE day NOT IN (SELECT day FROM rates)),
+runs AS (SELECT day, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS grp FROM missing)
+SELECT day, CAST(count(*) OVER (PARTITION BY grp) AS INTEGER) AS gap_days FROM runs"""
+
+# --- staking accruals -------------------------------------------------------------------------
+
+ACCRUALS = """acc_days AS (
+  SELECT s.account_id, s.day, s.assets, r.apr_daily
+  FROM sheet s JOIN rates r ON r.day = s.day WHERE s.assets IS NOT NULL),
+scen AS (
+  SELECT a.account_id, sc.scenario_id, a.day, a.assets, a.apr_daily,
+         a.assets * sc.stake_percent / 100 AS staked_usd,
+         row_number() OVER (PARTITION BY a.account_id, sc.scenario_id ORDER BY a.day) AS t
+  FROM acc_days a CROSS JOIN stake_scenarios sc),
+comp AS (
+  SELECT account_id, scenario_id, t, staked_usd AS s, staked_usd AS c FROM scen WHERE t = 1
+  UNION ALL
+  SELECT n.account_id, n.scenario_id, n.t, n.staked_usd, (p.c + n.staked_usd - p.s) * (1 + n.apr_daily)
+  FROM comp p JOIN scen n ON n.account_id = p.account_id AND n.scenario_id = p.scenario_id AND n.t = p.t + 1),
+accruals AS (
+  SELECT n.account_id, n.scenario_id, n.day, n.assets, n.apr_daily, n.staked_usd,
+         n.staked_usd * n.apr_daily AS simple_interest_daily,
+         sum(n.staked_usd * n.apr_daily) OVER (PARTITION BY n.account_id, n.scenario_id ORDER BY n.day
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS simple_interest_accumulated,
+         c.c AS compound_balance,
+         c.c - n.staked_usd AS total_compound_interest,
+         CASE WHEN n.staked_usd = 0 THEN NULL ELSE (c.c - n.staked_usd) / n.staked_usd END AS compound_return,
+         coalesce((c.c - n.staked_usd) - lag(c.c - n.staked_usd) OVER (PARTITION BY n.account_id, n.scenario_id
+                                                                      ORDER BY n.day), 0) AS staking_revenue,
+         n.staked_usd - coalesce(lag(n.staked_usd) OVER (PARTITION BY n.account_id, n.scenario_id ORDER BY n.day), 0)
+           AS principal_flow
+  FROM scen n JOIN comp c ON c.account_id = n.account_id AND c.scenario_id = n.scenario_id AND c.t = n.t)"""
+
+MONTHLY_YIELD = """yield_sums AS (
+  SELECT account_id, scenario_id, CAST(last_day(day) AS DATE) AS month,
+         sum(simple_interest_daily) AS simple_interest, sum(staking_revenue) AS staking_revenue
+  FROM accruals GROUP BY 1, 2, 3),
+yield_months AS (
+  SELECT account_id, scenario_id,
+         CAST(last_day(unnest(generate_series(date_trunc('month', min(month)), date_trunc('month', max(month)),
+                                               INTERVAL 1 MONTH))) AS DATE) AS month
+  FROM yield_sums GROUP BY 1, 2),
+monthly_yield AS (
+  SELECT m.account_id, m.scenario_id, m.month, coalesce(y.simple_interest, 0) AS simple_interest,
+         coalesce(y.staking_revenue, 0) AS staking_revenue
+  FROM yield_months m LEFT JOIN yield_sums y
+    ON y.account_id = m.account_id AND y.scenario_id = m.scenario_id AND y.month = m.month)"""
+
+PRO_FORMA = """pro_forma AS (
+  SELECT r.account_id, y.scenario_id, r.month, r.total_revenue_usd, r.auction_revenue_usd, r.expenses_usd,
+         r.net_income_usd, y.simple_interest, y.staking_revenue,
+         r.total_revenue_usd + y.simple_interest AS simulated_rev_simple_interest,
+         r.total_revenue_usd + y.staking_revenue AS simulated_rev_compound_interest,
+         r.total_revenue_usd + y.simple_interest + r.expenses_usd AS simple_interest_net_income,
+         r.total_revenue_usd + y.staking_revenue + r.expenses_usd AS compound_interest_net_income
+  FROM resampled r JOIN monthly_yield y ON y.account_id = r.account_id AND y.month = r.month),
+uplift AS (
+  SELECT account_id, scenario_id, month, net_income_usd, simple_interest_net_income, compound_interest_net_income,
+         simple_interest_net_income - net_income_usd AS simple_interest_income_diff,
+         compound_interest_net_income - net_income_usd AS compound_interest_income_diff,
+         (simple_interest_net_income - net_income_usd)
+           / abs(CASE WHEN net_income_usd = 0 THEN 1 ELSE net_income_usd END) AS simple_interest_percent_chg,
+         (compound_interest_net_income - net_income_usd)
+           / abs(CASE WHEN net_income_usd = 0 THEN 1 ELSE net_income_usd END) AS compound_interest_percent_chg
+  FROM pro_forma),
+sources AS (
+  SELECT account_id, scenario_id, month, auction_revenue_usd, staking_revenue,
+         total_revenue_usd - auction_revenue_usd AS other_income_usd
+  FROM pro_forma),
+totals AS (
+  SELECT account_id, scenario_id, 'auction' AS source, sum(auction_revenue_usd) AS amount FROM sources GROUP BY 1, 2
+  UNION ALL
+  SELECT account_id, scenario_id, 'staking', sum(staking_revenue) FROM sources GROUP BY 1, 2
+  UNION ALL
+  SELECT account_id, scenario_id, 'other', sum(other_income_usd) FROM sources GROUP BY 1, 2),
+shares AS (
+  SELECT account_id, scenario_id, source, amount,
+         CASE WHEN sum(amount) OVER (PARTITION BY account_id, scenario_id) = 0 THEN NULL
+              ELSE amount / sum(amount) OVER (PARTITION BY account_id, scenario_id) END AS share
+  FROM totals WHERE source IN ('auction', 'staking')),
+kpis AS (
+  SELECT account_id, scenario_id, count(*) AS n_days, sum(staking_revenue) AS cumulative_compound_interest,
+         arg_max(simple_interest_accumulated, day) AS final_simple_interest,
+         arg_max(compound_return, day) AS final_compound_return
+  FROM accruals GROUP BY 1, 2)"""
+
+_ACCRUAL_CTES = _SHEET_CTES + (RATE_OBS, RATES, ACCRUALS)
+_PRO_FORMA_CTES = _ACCRUAL_CTES + (MONTH_PRICE, EXPENSES, INFLOWS, MONTHLY_AUCTIONS, MONTHLY_INFLOWS,
+                                   MONTHLY_EXPENSES, ATTRIBUTED, STATEMENT, RESAMPLED, MONTHLY_YIELD, PRO_FORMA)
+
+
+def _recursive(*ctes: str) -> str:
+    return "WITH RECURSIVE " + ",\n".join(ctes) + "\n"
+
+
+STAKED_SCENARIOS_SQL = _recursive(*_ACCRUAL_CTES) + (
+    "SELECT account_id, scenario_id, day, assets, apr_daily, staked_usd FROM accruals")
+
+SIMPLE_INTEREST_SQL = _recursive(*_ACCRUAL_CTES) + (
+    "SELECT account_id, scenario_id, day, simple_interest_daily, simple_interest_accumulated FROM accruals")
+
+PRINCIPAL_FLOWS_SQL = _recursive(*_ACCRUAL_CTES) + (
+    "SELECT account_id, scenario_id, day, principal_flow FROM accruals")
+
+COMPOUND_INTEREST_SQL = _recursive(*_ACCRUAL_CTES) + """
+SELECT account_id, scenario_id, day, compound_balance, total_compound_interest, compound_return FROM accruals"""
+
+STAKING_REVENUE_DAILY_SQL = _recursive(*_ACCRUAL_CTES) + (
+    "SELECT account_id, scenario_id, day, staking_revenue FROM accruals")
+
+STAKING_ACCRUALS_SQL = _recursive(*_ACCRUAL_CTES) + """
+SELECT account_id, scenario_id, day, assets, apr_daily, staked_usd, simple_interest_daily,
+       simple_interest_accumulated, compound_balance, total_compound_interest, compound_return, staking_revenue
+FROM accruals"""
+
+PRO_FORMA_ASSETS_SQL = _recursive(*_ACCRUAL_CTES) + """
+SELECT account_id, scenario_id, day, assets, assets + simple_interest_daily AS simulated_assets_simple_interest,
+       assets + staking_revenue AS simulated_assets_compound_interest
+FROM accruals"""
+
+STAKING_KPIS_SQL = _recursive(*_PRO_FORMA_CTES) + """
+SELECT account_id, scenario_id, n_days, cumulative_compound_interest, final_simple_interest, final_compound_return
+FROM kpis"""
+
+MONTHLY_YIELD_SQL = _recursive(*_PRO_FORMA_CTES) + (
+    "SELECT account_id, scenario_id, month, simple_interest, staking_revenue FROM monthly_yield")
+
+PRO_FORMA_INCOME_SQL = _recursive(*_PRO_FORMA_CTES) + "SELECT * FROM pro_forma"
+
+NET_INCOME_UPLIFT_SQL = _recursive(*_PRO_FORMA_CTES) + "SELECT * FROM uplift"
+
+REVENUE_SOURCES_MONTHLY_SQL = _recursive(*_PRO_FORMA_CTES) + "SELECT * FROM sources"
+
+STAKING_BEATS_AUCTIONS_SQL = _recursive(*_PRO_FORMA_CTES) + """
+SELECT account_id, scenario_id, month, auction_revenue_usd, staking_revenue FROM sources
+WHERE staking_revenue > auction_revenue_usd"""
+
+REVENUE_TOTALS_SQL = _recursive(*_PRO_FORMA_CTES) + "SELECT account_id, scenario_id, source, amount FROM totals"
+
+REVENUE_SHARE_SQL = _recursive(*_PRO_FORMA_CTES) + "SELECT account_id, scenario_id, source, amount, share FROM shares"
+
+DESCRIBE_REVENUE_SQL = _recursive(*_PRO_FORMA_CTES) + """
+, long AS (
+  SELECT account_id, scenario_id, 'auction_revenue_usd' AS metric, auction_revenue_usd AS x FROM pro_forma
+  UNION ALL
+  SELECT account_id, scenario_id, 'staking_revenue', staking_revenue FROM pro_forma)
+SELECT account_id, scenario_id, metric, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM long GROUP BY 1, 2, 3"""
+
+AUCTION_REVENUE_HISTOGRAM_SQL = _recursive(*_PRO_FORMA_CTES) + """
+, vals AS (
+  SELECT account_id, scenario_id, auction_revenue_usd AS x FROM pro_forma WHERE auction_revenue_usd IS NOT NULL),
+b AS (
+  SELECT account_id, scenario_id,
+         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM vals GROUP BY 1, 2),
+grid AS (SELECT account_id, scenario_id, lo, hi, (hi - lo) / 20 AS w, unnest(range(1, 21)) AS bin FROM b),
+edges AS (SELECT *, lo + (bin - 1) * w AS bin_lo, lo + bin * w AS bin_hi FROM grid)
+SELECT e.account_id, e.scenario_id, CAST(e.bin AS INTEGER) AS bin, e.bin_lo, e.bin_hi, count(v.x) AS n
+FROM edges e LEFT JOIN vals v ON v.account_id = e.account_id AND v.scenario_id = e.scenario_id
+  AND ((e.bin = 20 AND v.x >= e.bin_lo) OR (e.bin < 20 AND v.x >= e.bin_lo AND v.x < e.bin_hi))
+GROUP BY e.account_id, e.scenario_id, e.bin, e.bin_lo, e.bin_hi"""
+
+MAX_EXCLUDED_MEAN_SQL = _recursive(*_PRO_FORMA_CTES) + """
+, mx AS (SELECT account_id, scenario_id, max(compound_interest_percent_chg) AS max_value FROM uplift GROUP BY 1, 2)
+SELECT m.account_id, m.scenario_id, m.max_value,
+       (SELECT avg(u.compound_interest_percent_chg) FROM uplift u
+        WHERE u.account_id = m.account_id AND u.scenario_id = m.scenario_id
+          AND u.compound_interest_percent_chg <> m.max_value) AS mean_excluding_max
+FROM mx m"""
+
+UPLIFT_OUTLIER_REPLACED_SQL = _recursive(*_PRO_FORMA_CTES) + """
+, mx AS (SELECT account_id, scenario_id, max(compound_interest_percent_chg) AS max_value FROM uplift GROUP BY 1, 2),
+rest AS (
+  SELECT u.account_id, u.scenario_id, avg(u.compound_interest_percent_chg) AS mean_rest
+  FROM uplift u JOIN mx m USING (account_id, scenario_id)
+  WHERE u.compound_interest_percent_chg <> m.max_value GROUP BY 1, 2)
+SELECT u.account_id, u.scenario_id, u.month,
+       CASE WHEN u.compound_interest_percent_chg >= m.max_value THEN r.mean_rest
+            ELSE u.compound_interest_percent_chg END AS compound_interest_percent_chg,
+       u.compound_interest_percent_chg >= m.max_value AS replaced
+FROM uplift u JOIN mx m USING (account_id, scenario_id)
+LEFT JOIN rest r USING (account_id, scenario_id)"""
+
+STAKING_ANALYSIS_SQL = _recursive(*_PRO_FORMA_CTES) + """
+SELECT k.account_id, k.scenario_id, k.cumulative_compound_interest, k.final_compound_return,
+       (SELECT amount FROM totals t WHERE t.account_id = k.account_id AND t.scenario_id = k.scenario_id
+          AND t.source = 'auction') AS auction_total,
+       (SELECT amount FROM totals t WHERE t.account_id = k.account_id AND t.scenario_id = k.scenario_id
+          AND t.source = 'staking') AS staking_total,
+       (SELECT amount FROM totals t WHERE t.account_id = k.account_id AND t.scenario_id = k.scenario_id
+          AND t.source = 'other') AS other_total,
+       (SELECT share FROM shares s WHERE s.account_id = k.account_id AND s.scenario_id = k.scenario_id
+          AND s.source = 'auction') AS auction_share,
+       (SELECT share FROM shares s WHERE s.account_id = k.account_id AND s.scenario_id = k.scenario_id
+          AND s.source = 'staking') AS staking_share
+FROM kpis k"""

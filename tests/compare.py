@@ -60,7 +60,7 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, keys, rel=1e-9):
+def assert_same(spark_df, expected: pd.DataFrame, keys, rel=1e-9, abs_=1e-9):
     """Assert a Spark frame equals a pandas frame: same columns, same rows by key, values within tolerance."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
@@ -73,4 +73,4 @@ def assert_same(spark_df, expected: pd.DataFrame, keys, rel=1e-9):
     assert len(set(gk)) == len(gk), "duplicate keys in Spark result"
     for rg, re_ in zip(g, e):
         for c, a, b in zip(cols, rg, re_):
-            assert _close(a, b, rel), f"{c}: {a!r} != {b!r} in row {rg}"
+            assert _close(a, b, rel, abs_), f"{c}: {a!r} != {b!r} in row {rg}"
