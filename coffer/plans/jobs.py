@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from coffer.plans import approx as apx
 from coffer.plans import balance_sheet as bs
 from coffer.plans import income as inc
 from coffer.plans import proforma as pf
 from coffer.plans import staking as stk
+from coffer.sources import ingest as ing
 from coffer.sources import rates as rt
+from coffer.sources import registry as reg
 from coffer.workspace import fresh_dir
 from coffer.plans import ledger
 from coffer.plans import prices as px
@@ -370,3 +373,61 @@ def staking_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     """The whole run into a fresh folder under the shared folder; returns the headline rows."""
     path = run_staking_analysis(spark, data_dir, fresh_dir(spark, "staking_analysis"), as_of)
     return spark.read.parquet(path)
+
+
+# --- estimates for very busy treasuries ------------------------------------------------------
+
+def approx_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct units sold per treasury and day."""
+    return apx.approx_daily_units(decode_sales(spark, data_dir))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of monthly auction revenue across treasuries."""
+    return apx.approx_revenue_quantiles(income_statement_frame(spark, data_dir))
+
+
+# --- registry and ingestion ------------------------------------------------------------------
+
+def register_treasuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalise the registry, quarantine malformed entries and write both; returns the registry."""
+    out = fresh_dir(spark, "registry")
+    path = reg.write_registry(tb.read_treasuries(spark, data_dir), out)
+    return spark.read.parquet(path).select(*reg.REGISTRY_COLUMNS)
+
+
+def _ingested(spark: SparkSession, path: str, columns) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
+
+
+EVENT_LOG_COLUMNS = ["block_number", "block_timestamp", "tx_hash", "event_index", "contract_address", "topics",
+                     "data", "_inserted_timestamp", "day", "payload_ok"]
+VALUE_TRACE_COLUMNS = ["block_number", "block_timestamp", "tx_hash", "trace_index", "from_address", "to_address",
+                       "value", "tx_status", "trace_type", "_inserted_timestamp", "day"]
+COIN_BALANCE_COLUMNS = ["balance_change_id", "block_number", "block_timestamp", "user_address", "prev_bal",
+                        "current_bal", "_inserted_timestamp", "day"]
+HOURLY_PRICE_COLUMNS = ["hour", "symbol", "token_address", "price", "day"]
+
+
+def ingest_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean event table: one row per (tx_hash, event_index), payloads flagged."""
+    path = ing.ingest_event_logs(spark, tb.read_event_logs(spark, data_dir), fresh_dir(spark, "ingest"))
+    return _ingested(spark, path, EVENT_LOG_COLUMNS)
+
+
+def ingest_value_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transfer table: one row per (tx_hash, trace_index)."""
+    path = ing.ingest_value_traces(spark, tb.read_value_traces(spark, data_dir), fresh_dir(spark, "ingest"))
+    return _ingested(spark, path, VALUE_TRACE_COLUMNS)
+
+
+def ingest_coin_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean balance-change table: one row per balance_change_id."""
+    path = ing.ingest_coin_balances(spark, tb.read_coin_balances(spark, data_dir), fresh_dir(spark, "ingest"))
+    return _ingested(spark, path, COIN_BALANCE_COLUMNS)
+
+
+def ingest_hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean price table of usable ticks."""
+    path = ing.ingest_hourly_prices(spark, tb.read_hourly_prices(spark, data_dir), fresh_dir(spark, "ingest"))
+    return _ingested(spark, path, HOURLY_PRICE_COLUMNS)

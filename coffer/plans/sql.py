@@ -530,3 +530,42 @@ SELECT k.account_id, k.scenario_id, k.cumulative_compound_interest, k.final_comp
        (SELECT share FROM shares s WHERE s.account_id = k.account_id AND s.scenario_id = k.scenario_id
           AND s.source = 'staking') AS staking_share
 FROM kpis k"""
+
+# --- registry and ingestion -------------------------------------------------------------------
+
+REGISTER_TREASURIES_SQL = """
+SELECT account_id, trim(name) AS name, lower(treasury_address) AS treasury_address,
+       lower(auction_address) AS auction_address, lower(sale_topic) AS sale_topic,
+       lower(expense_topic) AS expense_topic, symbol, start_date
+FROM treasuries
+WHERE regexp_full_match(treasury_address, '0x[0-9a-fA-F]{40}')
+  AND (auction_address IS NULL OR regexp_full_match(auction_address, '0x[0-9a-fA-F]{40}'))
+  AND regexp_full_match(sale_topic, '0x[0-9a-fA-F]{64}')
+  AND regexp_full_match(expense_topic, '0x[0-9a-fA-F]{64}')"""
+
+INGEST_EVENT_LOGS_SQL = f"""
+SELECT DISTINCT ON (tx_hash, event_index)
+       block_number, block_timestamp, tx_hash, event_index, contract_address, topics, data, _inserted_timestamp,
+       {_utc_day('block_timestamp')} AS day,
+       coalesce(regexp_full_match(data, '0x([0-9a-fA-F]{{64}})*'), false) AS payload_ok
+FROM event_logs
+WHERE regexp_full_match(contract_address, '0x[0-9a-f]{{40}}') AND regexp_full_match(tx_hash, '0x[0-9a-f]{{64}}')"""
+
+INGEST_VALUE_TRACES_SQL = f"""
+SELECT DISTINCT ON (tx_hash, trace_index)
+       block_number, block_timestamp, tx_hash, trace_index, from_address, to_address, value, tx_status,
+       trace_type, _inserted_timestamp, {_utc_day('block_timestamp')} AS day
+FROM value_traces
+WHERE regexp_full_match(from_address, '0x[0-9a-f]{{40}}')
+  AND (to_address IS NULL OR regexp_full_match(to_address, '0x[0-9a-f]{{40}}'))"""
+
+INGEST_COIN_BALANCES_SQL = f"""
+SELECT DISTINCT ON (balance_change_id)
+       balance_change_id, block_number, block_timestamp, user_address, prev_bal, current_bal,
+       _inserted_timestamp, {_utc_day('block_timestamp')} AS day
+FROM coin_balances
+WHERE regexp_full_match(user_address, '0x[0-9a-f]{{40}}') AND current_bal >= 0"""
+
+INGEST_HOURLY_PRICES_SQL = f"""
+SELECT DISTINCT hour, symbol, token_address, price, {_utc_day('hour')} AS day
+FROM hourly_prices WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0"""

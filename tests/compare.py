@@ -36,6 +36,8 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         return int(v)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return v.item()
     return v
