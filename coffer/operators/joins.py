@@ -10,12 +10,23 @@ from pyspark.sql import DataFrame, functions as F
 # adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 200_000
 
+# Outcome of recent checks, by plan. A plan reads the same inputs each time
+# it is built within a session, so one job per plan and session suffices.
+_CHECKED: dict[tuple[int, int], bool] = {}
+_CHECKED_LIMIT = 256
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) dimension side.
+    The check reads at most ``max_rows + 1`` rows of the (small) dimension
+    side; its outcome is remembered per plan for the session.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_CHECKED) >= _CHECKED_LIMIT:
+            _CHECKED.clear()
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df

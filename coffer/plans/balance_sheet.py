@@ -107,7 +107,7 @@ def _closing_facts(balances, treasuries, until) -> DataFrame:
 
 
 def _sales_facts(logs, treasuries, until) -> DataFrame:
-    return (daily_sales(decode_sales(logs, treasuries, until))
+    return (daily_sales(decode_sales(logs, treasuries, until, by_day=True))
             .select("account_id", "day", "sale_value_coins", "unique_units",
                     F.lit(True).alias("_has_sales")))
 

@@ -90,7 +90,9 @@ def treasury_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale value and distinct units per treasury and day."""
-    return bs.daily_sales(decode_sales(spark, data_dir))
+    sales = ledger.decode_sales(tb.read_event_logs(spark, data_dir), tb.read_treasuries(spark, data_dir),
+                                by_day=True)
+    return bs.daily_sales(sales)
 
 
 def rolling_unit_price(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
