@@ -29,38 +29,32 @@ def _before(df: DataFrame, col: str, until: dt.datetime | None) -> DataFrame:
 
 
 def _matched_events(logs: DataFrame, treasuries: DataFrame, address_col: str, topic_col: str,
-                    until: dt.datetime | None, by_day: bool = False) -> DataFrame:
+                    until: dt.datetime | None) -> DataFrame:
     keys = broadcast_if_small(
         matching_keys(treasuries)
         .where(F.col(address_col).isNotNull())
         .select("account_id", F.col(address_col).alias("_addr"), F.col(topic_col).alias("_topic")))
     logs = _before(logs, "block_timestamp", until)
     cond = (F.col("contract_address") == F.col("_addr")) & (F.get(F.col("topics"), 0) == F.col("_topic"))
-    matched = logs.join(keys, cond).select("account_id", "tx_hash", "event_index", "block_timestamp", "data")
-    if not by_day:
-        return matched.dropDuplicates(["account_id", "tx_hash", "event_index"])
-    # Copies of a log share its block time, so deduplicating within (account, day)
-    # lets the per-day aggregates that follow reuse this one shuffle.
-    return (matched.withColumn("day", utc_date("block_timestamp"))
-            .repartition("account_id", "day")
-            .dropDuplicates(["account_id", "day", "tx_hash", "event_index"])
-            .drop("day"))
-
-
-def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None,
-                 by_day: bool = False) -> DataFrame:
+    # Copies are removed by event key: the shuffle spreads even the busiest
+    # treasury and day over transaction hashes, and copies collapse map-side.
+    return (logs.join(keys, cond)
+            .select("account_id", "tx_hash", "event_index", "block_timestamp", "data")
+            .dropDuplicates(["account_id", "tx_hash", "event_index"]))
+
+
+def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
     """Typed auction sales of every treasury.
 
     A sale is a log of the treasury's auction contract whose first topic is
     its sale signature. Word 0 is the unit id (lower-cased hex), word 2 the
     amount in 10^-18 coins. Undecodable fields are NULL and ``decode_ok`` is
     false. Columns: account_id, tx_hash, event_index, block_timestamp, day,
-    unit_id, amount_raw, amount_coins, decode_ok. With ``by_day`` the rows
-    come hash-partitioned by (account_id, day), ready for daily aggregates.
+    unit_id, amount_raw, amount_coins, decode_ok.
     """
     unit_word = hex_word("data", SALE_UNIT_WORD)
     raw = decode_uint(hex_word("data", SALE_AMOUNT_WORD))
-    return (_matched_events(logs, treasuries, "auction_address", "sale_topic", until, by_day)
+    return (_matched_events(logs, treasuries, "auction_address", "sale_topic", until)
             .select("account_id", "tx_hash", "event_index", "block_timestamp",
                     utc_date("block_timestamp").alias("day"),
                     F.when(is_hex_word(unit_word), F.lower(unit_word)).alias("unit_id"),
