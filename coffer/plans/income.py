@@ -15,13 +15,19 @@ beside staking yield is labelled by month end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from coffer.functions.calendar import month_start
+from coffer.functions.calendar import month_start, utc_date
+from coffer.functions.hexwords import decode_uint, hex_word, to_coins
 from coffer.operators.calendar import month_calendar
 from coffer.operators.joins import broadcast_if_small
 from coffer.operators.ranking import top_n_per_group
-from coffer.plans.ledger import decode_expenses, decode_sales, treasury_inflows
+from coffer.plans.ledger import (
+    EXPENSE_AMOUNT_WORD,
+    SALE_AMOUNT_WORD,
+    matched_events,
+    treasury_inflows,
+)
 from coffer.plans.prices import monthly_price
 from coffer.sources.registry import matching_keys
 
@@ -90,11 +96,53 @@ def attributed_revenue(inflows: DataFrame, sales: DataFrame, treasuries: DataFra
     return rev.withColumns(_revenue_usd(F.col("avg_price"))).select(*STATEMENT_COLUMNS[:8])
 
 
-def income_statement(inflows: DataFrame, sales: DataFrame, expenses: DataFrame, treasuries: DataFrame,
-                     prices: DataFrame) -> DataFrame:
-    """Monthly income statement from matched inflows, decoded sales and decoded expenses."""
-    revenue = _revenue(monthly_inflows(inflows), monthly_auction_revenue(sales))
-    combined = revenue.join(monthly_expenses(expenses), ["account_id", "month"], "full")
+def event_months(sales: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Auction revenue and expenses per treasury and month from decoded sale and expense rows.
+
+    Columns: account_id, month, auction_revenue_eth, n_sales, expenses_eth, n_expenses.
+    """
+    auctions = monthly_auction_revenue(sales)
+    paid = (expenses.groupBy("account_id", "month")
+            .agg((-F.sum("amount_coins")).alias("expenses_eth"), F.count(F.lit(1)).alias("n_expenses")))
+    return (auctions.join(paid, ["account_id", "month"], "full")
+            .select("account_id", "month", "auction_revenue_eth",
+                    F.coalesce(F.col("n_sales"), F.lit(0)).alias("n_sales"), "expenses_eth",
+                    F.coalesce(F.col("n_expenses"), F.lit(0)).alias("n_expenses")))
+
+
+def event_months_from_matched(events: DataFrame) -> DataFrame:
+    """The same figures as ``event_months`` in one aggregate over matched sale and expense logs.
+
+    Sales and expenses come from one scan and one shuffle of the log table;
+    conditional sums split them by kind.
+    """
+    sale = F.col("kind") == "sale"
+    amount = to_coins(F.when(sale, decode_uint(hex_word("data", SALE_AMOUNT_WORD)))
+                      .otherwise(decode_uint(hex_word("data", EXPENSE_AMOUNT_WORD))))
+    return (events.withColumns({"month": month_start(utc_date("block_timestamp")), "_coins": amount})
+            .groupBy("account_id", "month")
+            .agg(F.sum(F.when(sale, F.col("_coins"))).alias("auction_revenue_eth"),
+                 F.count(F.when(sale, F.lit(1))).alias("n_sales"),
+                 (-F.sum(F.when(~sale, F.col("_coins")))).alias("expenses_eth"),
+                 F.count(F.when(~sale, F.lit(1))).alias("n_expenses")))
+
+
+def statement_from_months(inflows_m: DataFrame, events_m: DataFrame, treasuries: DataFrame,
+                          prices: DataFrame) -> DataFrame:
+    """The income statement from monthly inflows and monthly event figures.
+
+    A month appears when it has an inflow or at least one expense event;
+    months with auction sales only are dropped.
+    """
+    combined = (inflows_m.withColumn("_has_inflow", F.lit(True))
+                .join(events_m, ["account_id", "month"], "full")
+                .where(F.col("_has_inflow").isNotNull() | (F.col("n_expenses") > 0))
+                .select("account_id", "month",
+                        F.col("inflow_eth").alias("total_revenue_eth"),
+                        F.when(F.col("_has_inflow"), F.col("auction_revenue_eth")).alias("auction_revenue_eth"),
+                        (F.col("inflow_eth") - F.coalesce(F.col("auction_revenue_eth"), F.lit(0.0)))
+                        .alias("non_auction_revenue_eth"),
+                        "_has_inflow", "expenses_eth"))
     p = F.col("avg_price")
     exp_usd = F.coalesce(F.col("expenses_eth") * p, F.lit(0.0))
     return (_priced(combined, treasuries, prices)
@@ -106,11 +154,21 @@ def income_statement(inflows: DataFrame, sales: DataFrame, expenses: DataFrame,
             .select(*STATEMENT_COLUMNS))
 
 
+def income_statement(inflows: DataFrame, sales: DataFrame, expenses: DataFrame, treasuries: DataFrame,
+                     prices: DataFrame) -> DataFrame:
+    """Monthly income statement from matched inflows, decoded sales and decoded expenses."""
+    return statement_from_months(monthly_inflows(inflows), event_months(sales, expenses), treasuries, prices)
+
+
 def monthly_income_statement(traces: DataFrame, logs: DataFrame, treasuries: DataFrame,
                              prices: DataFrame) -> DataFrame:
-    """The income statement of every treasury from raw transfers, logs and prices."""
-    return income_statement(treasury_inflows(traces, treasuries), decode_sales(logs, treasuries),
-                            decode_expenses(logs, treasuries), treasuries, prices)
+    """The income statement of every treasury from raw transfers, logs and prices.
+
+    The log table is scanned once for both sales and expenses.
+    """
+    events_m = event_months_from_matched(matched_events(logs, treasuries))
+    return statement_from_months(monthly_inflows(treasury_inflows(traces, treasuries)), events_m,
+                                 treasuries, prices)
 
 
 def latest_statement_periods(statement: DataFrame, n: int = 12) -> DataFrame:

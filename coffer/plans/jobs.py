@@ -122,8 +122,12 @@ def balance_sheet_frame(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 
 def daily_balance_sheet(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Daily balance sheet of every treasury, newest day first within each account."""
-    return balance_sheet_frame(spark, data_dir, as_of).orderBy("account_id", F.col("day").desc())
+    """Daily balance sheet of every treasury, newest day first within each account.
+
+    The sheet's windows already place each account in one partition, so the
+    order is a sort within partitions: no extra shuffle or sampling pass.
+    """
+    return balance_sheet_frame(spark, data_dir, as_of).sortWithinPartitions("account_id", F.col("day").desc())
 
 
 def monthly_balance_sheet(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -172,7 +176,8 @@ def income_statement_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly income statement of every treasury, newest month first within each account."""
-    return income_statement_frame(spark, data_dir).orderBy("account_id", F.col("month").desc())
+    return (income_statement_frame(spark, data_dir).repartition("account_id")
+            .sortWithinPartitions("account_id", F.col("month").desc()))
 
 
 def latest_statement_periods(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:

@@ -10,14 +10,23 @@ projection of the few matching rows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, functions as F
 
 from coffer.functions.calendar import month_start, utc_date
 from coffer.functions.hexwords import decode_uint, hex_word, is_hex_word, to_coins
+from coffer.functions.identifiers import LOWER_ADDRESS_RE
 from coffer.operators.joins import broadcast_if_small
 from coffer.sources.registry import matching_keys
 
+# Registries with at most this many distinct addresses also add the address
+# list as a scan filter: with event tables clustered by address (as the
+# ingestion job writes them) Parquet skips the row groups, and with them the
+# large payload column, of every other contract.
+ADDRESS_FILTER_MAX = 1_000
+_ADDRESS_LISTS: dict[int, list | None] = {}
+
 SALE_UNIT_WORD = 0
 SALE_AMOUNT_WORD = 2
 EXPENSE_AMOUNT_WORD = 7
@@ -28,19 +37,62 @@ def _before(df: DataFrame, col: str, until: dt.datetime | None) -> DataFrame:
     return df if until is None else df.where(F.col(col) < F.lit(until))
 
 
-def _matched_events(logs: DataFrame, treasuries: DataFrame, address_col: str, topic_col: str,
-                    until: dt.datetime | None) -> DataFrame:
-    keys = broadcast_if_small(
-        matching_keys(treasuries)
-        .where(F.col(address_col).isNotNull())
-        .select("account_id", F.col(address_col).alias("_addr"), F.col(topic_col).alias("_topic")))
+def _address_filter(keys: DataFrame, fact_col: str, key_col: str):
+    """A pushable ``fact_col IN (...)`` over the registry's addresses.
+
+    None when there are too many addresses, or when one is not a plain
+    hex address (the join alone then decides, so nothing is lost).
+    """
+    addresses = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
+    cache_key = addresses.semanticHash()
+    if cache_key not in _ADDRESS_LISTS:
+        rows = addresses.limit(ADDRESS_FILTER_MAX + 1).collect()
+        values = sorted(r[0] for r in rows)
+        plain = all(re.fullmatch(LOWER_ADDRESS_RE, v) for v in values)
+        _ADDRESS_LISTS[cache_key] = values if plain and len(values) <= ADDRESS_FILTER_MAX else None
+    values = _ADDRESS_LISTS[cache_key]
+    if not values:
+        return None
+    return F.expr(f"{fact_col} IN ({', '.join(repr(v) for v in values)})")
+
+
+def event_keys(treasuries: DataFrame) -> DataFrame:
+    """Registry rows as (account_id, kind, _addr, _topic) for the two event kinds.
+
+    A sale is emitted by the auction contract with the sale signature, an
+    expense by the treasury itself with the expense signature.
+    """
+    keys = matching_keys(treasuries)
+    sales = keys.select("account_id", F.lit("sale").alias("kind"), F.col("auction_address").alias("_addr"),
+                        F.col("sale_topic").alias("_topic"))
+    expenses = keys.select("account_id", F.lit("expense").alias("kind"), F.col("treasury_address").alias("_addr"),
+                           F.col("expense_topic").alias("_topic"))
+    return sales.unionByName(expenses).where(F.col("_addr").isNotNull())
+
+
+def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
+    """Sale and expense logs of every treasury, one row per (account, kind, log).
+
+    One broadcast join matches both kinds, so statements that need sales and
+    expenses scan the log table once: both read this frame's shuffle.
+    Copies are removed by event key, which spreads even the busiest treasury
+    and day over transaction hashes, with copies collapsing map-side.
+    Columns: account_id, kind, tx_hash, event_index, block_timestamp, data.
+    """
+    registry = event_keys(treasuries)
+    keys = broadcast_if_small(registry)
     logs = _before(logs, "block_timestamp", until)
+    hint = _address_filter(registry, "contract_address", "_addr")
+    if hint is not None:
+        logs = logs.where(hint)
     cond = (F.col("contract_address") == F.col("_addr")) & (F.get(F.col("topics"), 0) == F.col("_topic"))
-    # Copies are removed by event key: the shuffle spreads even the busiest
-    # treasury and day over transaction hashes, and copies collapse map-side.
     return (logs.join(keys, cond)
-            .select("account_id", "tx_hash", "event_index", "block_timestamp", "data")
-            .dropDuplicates(["account_id", "tx_hash", "event_index"]))
+            .select("account_id", "kind", "tx_hash", "event_index", "block_timestamp", "data")
+            .dropDuplicates(["account_id", "kind", "tx_hash", "event_index"]))
+
+
+def _of_kind(logs: DataFrame, treasuries: DataFrame, kind: str, until) -> DataFrame:
+    return matched_events(logs, treasuries, until).where(F.col("kind") == kind).drop("kind")
 
 
 def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
@@ -54,7 +106,7 @@ def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | No
     """
     unit_word = hex_word("data", SALE_UNIT_WORD)
     raw = decode_uint(hex_word("data", SALE_AMOUNT_WORD))
-    return (_matched_events(logs, treasuries, "auction_address", "sale_topic", until)
+    return (_of_kind(logs, treasuries, "sale", until)
             .select("account_id", "tx_hash", "event_index", "block_timestamp",
                     utc_date("block_timestamp").alias("day"),
                     F.when(is_hex_word(unit_word), F.lower(unit_word)).alias("unit_id"),
@@ -72,7 +124,7 @@ def decode_expenses(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
     amount_raw, amount_coins, decode_ok.
     """
     raw = decode_uint(hex_word("data", EXPENSE_AMOUNT_WORD))
-    return (_matched_events(logs, treasuries, "treasury_address", "expense_topic", until)
+    return (_of_kind(logs, treasuries, "expense", until)
             .select("account_id", "tx_hash", "event_index", "block_timestamp",
                     utc_date("block_timestamp").alias("day"),
                     raw.alias("amount_raw"))

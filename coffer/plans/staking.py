@@ -85,8 +85,11 @@ def expand_scenarios(unit: DataFrame, scenarios: DataFrame) -> DataFrame:
     every row explodes in place, so the expansion needs no join and no
     shuffle.
     """
+    pairs = scenarios.select("scenario_id", "stake_percent")
+    head = pairs.limit(SCENARIO_SLICE + 1).collect()
+    rows = head if len(head) <= SCENARIO_SLICE else pairs.toLocalIterator()
     slices, current = [], []
-    for row in scenarios.select("scenario_id", "stake_percent").toLocalIterator():
+    for row in rows:
         current.append(F.struct(F.lit(row.scenario_id).cast("int").alias("scenario_id"),
                                 F.lit(row.stake_percent).cast("int").alias("stake_percent")))
         if len(current) == SCENARIO_SLICE:
