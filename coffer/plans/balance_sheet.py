@@ -28,7 +28,7 @@ from coffer.functions.calendar import month_start
 from coffer.operators.calendar import date_spine
 from coffer.operators.joins import broadcast_if_small
 from coffer.operators.ranking import top_n_per_group
-from coffer.plans.ledger import decode_sales, treasury_balance_changes
+from coffer.plans.ledger import decode_sales, sales_from_events, treasury_balance_changes
 from coffer.plans.prices import daily_price, day_after, resolve_as_of
 from coffer.sources.registry import matching_keys
 
@@ -106,8 +106,9 @@ def _closing_facts(balances, treasuries, until) -> DataFrame:
     return closing_balances(balances, treasuries, until).select("account_id", "day", "closing_bal")
 
 
-def _sales_facts(logs, treasuries, until) -> DataFrame:
-    return (daily_sales(decode_sales(logs, treasuries, until))
+def _sales_facts(logs, treasuries, until, events=None) -> DataFrame:
+    sales = decode_sales(logs, treasuries, until) if events is None else sales_from_events(events)
+    return (daily_sales(sales)
             .select("account_id", "day", "sale_value_coins", "unique_units",
                     F.lit(True).alias("_has_sales")))
 
@@ -180,18 +181,20 @@ def market_cap_daily(treasuries: DataFrame, logs: DataFrame, prices: DataFrame,
 
 
 def daily_balance_sheet(treasuries: DataFrame, balances: DataFrame, logs: DataFrame,
-                        prices: DataFrame, as_of=None) -> DataFrame:
+                        prices: DataFrame, as_of=None, events: DataFrame | None = None) -> DataFrame:
     """The daily balance sheet of every treasury.
 
     One row per calendar day of each treasury: assets, rolling unit price
     in USD, cumulative units, market cap and equity. Columns as
     ``SHEET_COLUMNS``. ``as_of`` defaults to the last priced day.
+    ``events`` may hold already matched sale and expense logs (as from
+    ``ledger.matched_events``) to use instead of matching ``logs`` again.
     """
     as_of = resolve_as_of(prices, as_of)
     until = day_after(as_of)
     frame = statement_spine(treasuries, as_of)
     frame = _join_day(frame, _closing_facts(balances, treasuries, until))
-    frame = _join_day(frame, _sales_facts(logs, treasuries, until))
+    frame = _join_day(frame, _sales_facts(logs, treasuries, until, events))
     frame = frame.join(_prices(prices), ["symbol", "day"], "left")
     frame = _with_market_cap(_with_units(_with_balance(frame)))
     return frame.select(*SHEET_COLUMNS[:2], (F.col("balance") * F.col("avg_price")).alias("assets"),

@@ -350,10 +350,13 @@ def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    sheet = store(bs.daily_balance_sheet(treasuries, balances, logs, prices, as_of)
-                  .repartition("account_id").sortWithinPartitions("account_id", F.col("day").desc()),
+    # The log table is the largest input: match it once for both statements.
+    events = store(ledger.matched_events(logs, treasuries), "matched_events")
+    sheet = store(bs.daily_balance_sheet(treasuries, balances, logs, prices, as_of, events)
+                  .sortWithinPartitions("account_id", F.col("day").desc()),
                   "daily_balance_sheet")
-    statement = store(inc.monthly_income_statement(traces, logs, treasuries, prices)
+    inflows_m = inc.monthly_inflows(ledger.treasury_inflows(traces, treasuries))
+    statement = store(inc.statement_from_months(inflows_m, inc.event_months_from_matched(events), treasuries, prices)
                       .repartition("account_id").sortWithinPartitions("account_id", F.col("month").desc()),
                       "monthly_income_statement")
     observations, _ = rt.ingest_rate_replies(replies)

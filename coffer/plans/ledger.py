@@ -91,10 +91,6 @@ def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
             .dropDuplicates(["account_id", "kind", "tx_hash", "event_index"]))
 
 
-def _of_kind(logs: DataFrame, treasuries: DataFrame, kind: str, until) -> DataFrame:
-    return matched_events(logs, treasuries, until).where(F.col("kind") == kind).drop("kind")
-
-
 def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
     """Typed auction sales of every treasury.
 
@@ -104,9 +100,14 @@ def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | No
     false. Columns: account_id, tx_hash, event_index, block_timestamp, day,
     unit_id, amount_raw, amount_coins, decode_ok.
     """
+    return sales_from_events(matched_events(logs, treasuries, until))
+
+
+def sales_from_events(events: DataFrame) -> DataFrame:
+    """Decode the sale rows of ``matched_events`` output (see ``decode_sales``)."""
     unit_word = hex_word("data", SALE_UNIT_WORD)
     raw = decode_uint(hex_word("data", SALE_AMOUNT_WORD))
-    return (_of_kind(logs, treasuries, "sale", until)
+    return (events.where(F.col("kind") == "sale")
             .select("account_id", "tx_hash", "event_index", "block_timestamp",
                     utc_date("block_timestamp").alias("day"),
                     F.when(is_hex_word(unit_word), F.lower(unit_word)).alias("unit_id"),
@@ -124,7 +125,7 @@ def decode_expenses(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
     amount_raw, amount_coins, decode_ok.
     """
     raw = decode_uint(hex_word("data", EXPENSE_AMOUNT_WORD))
-    return (_of_kind(logs, treasuries, "expense", until)
+    return (matched_events(logs, treasuries, until).where(F.col("kind") == "expense")
             .select("account_id", "tx_hash", "event_index", "block_timestamp",
                     utc_date("block_timestamp").alias("day"),
                     raw.alias("amount_raw"))
