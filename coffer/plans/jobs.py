@@ -15,6 +15,7 @@ from coffer.plans import approx as apx
 from coffer.plans import balance_sheet as bs
 from coffer.plans import income as inc
 from coffer.plans import proforma as pf
+from coffer.plans import reconciliation as rec
 from coffer.plans import staking as stk
 from coffer.sources import ingest as ing
 from coffer.sources import rates as rt
@@ -383,6 +384,16 @@ def staking_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return spark.read.parquet(path)
 
 
+# --- reconciliation ------------------------------------------------------------------------
+
+def balance_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Daily balance change of each treasury against its inflows and expenses."""
+    as_of = _as_of(spark, data_dir, as_of)
+    return rec.balance_reconciliation(tb.read_treasuries(spark, data_dir), tb.read_coin_balances(spark, data_dir),
+                                      tb.read_event_logs(spark, data_dir), tb.read_value_traces(spark, data_dir),
+                                      as_of)
+
+
 # --- estimates for very busy treasuries ------------------------------------------------------
 
 def approx_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ CASES = {
     "latest_statement_periods": (sql.LATEST_STATEMENT_PERIODS_SQL, ["account_id", "month"]),
     "payload_quality_report": (sql.PAYLOAD_QUALITY_REPORT_SQL, ["account_id", "month", "kind"]),
     "monthly_income_resampled": (sql.MONTHLY_INCOME_RESAMPLED_SQL, ["account_id", "month"]),
+    "balance_reconciliation": (sql.BALANCE_RECONCILIATION_SQL, ["account_id", "day"]),
 }
 
 
