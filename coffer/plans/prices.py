@@ -10,6 +10,11 @@ from coffer.functions.calendar import month_start, utc_date
 from coffer.operators.gaps import gap_days
 
 
+def filter_symbol(prices: DataFrame, symbols) -> DataFrame:
+    """Ticks of the given symbols only (exact case); a filter Parquet scans can apply."""
+    return prices.where(F.col("symbol").isin(list(symbols)))
+
+
 def daily_price(prices: DataFrame) -> DataFrame:
     """Mean of each symbol's non-NULL ticks per UTC day, over every token contract.
 

@@ -122,3 +122,26 @@ def test_rate_replies_newest_wins_and_errors_add_nothing(spark):
     day = daily_rates(obs).first()
     assert (day.apr, day.n_obs) == (4.0, 2)
     assert day.apr_daily == pytest.approx(4.0 / 100 / 365)
+
+
+def test_saved_replies_flatten_and_skip_errors(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from coffer.sources.replies import parse_reply_text, read_result_rows
+    # Made-up replies: one error envelope and one reply with two rows.
+    texts = ['{"error": {"message": "not yet completed"}}',
+             '{"result": {"rows": [{"day": "2024-01-01", "assets": 1.5}, {"day": "2024-01-02", "assets": 2.5}]}}']
+    folder = tmp_path / "replies"
+    folder.mkdir()
+    (folder / "part.json").write_text("\n".join(texts) + "\n")
+    row = T.StructType([T.StructField("day", T.StringType()), T.StructField("assets", T.DoubleType())])
+    got = sorted((r.day, r.assets) for r in read_result_rows(spark, str(folder), row).collect())
+    assert got == [("2024-01-01", 1.5), ("2024-01-02", 2.5)]
+    as_text = spark.createDataFrame([(t,) for t in texts], "body string")
+    assert parse_reply_text(as_text, "body", row).count() == 2
+
+
+def test_filter_symbol_is_exact(spark):
+    from coffer.plans.prices import filter_symbol
+    df = spark.createDataFrame([("WCOIN", 1.0), ("wcoin", 2.0), ("GOVR", 3.0)], "symbol string, price double")
+    assert [r.price for r in filter_symbol(df, ["WCOIN"]).collect()] == [1.0]
