@@ -38,27 +38,39 @@ def _progress(spark: SparkSession, store_dir: str):
     return None if table is None else table.first()
 
 
-def _loaded_between(df: DataFrame, after, until) -> DataFrame:
-    if after is not None:
-        df = df.where(F.col("_inserted_timestamp") > F.lit(after))
-    if until is not None:
-        df = df.where(F.col("_inserted_timestamp") <= F.lit(until))
+def _micros(value) -> int | None:
+    """A load-time bound as epoch microseconds (aware datetimes; naive ones are taken as UTC)."""
+    if value is None or isinstance(value, int):
+        return value
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def _loaded_between(df: DataFrame, after_us: int | None, until_us: int | None) -> DataFrame:
+    """Rows loaded in (after, until]; bounds are epoch microseconds, independent of time zones."""
+    if after_us is not None:
+        df = df.where(F.col("_inserted_timestamp") > F.timestamp_micros(F.lit(after_us)))
+    if until_us is not None:
+        df = df.where(F.col("_inserted_timestamp") <= F.timestamp_micros(F.lit(until_us)))
     return df
 
 
-def _new_cutoff(until, *frames: DataFrame):
-    if until is not None:
-        return until
-    highs = [f.agg(F.max("_inserted_timestamp")).first()[0] for f in frames]
+def _new_cutoff(until_us: int | None, *frames: DataFrame) -> int | None:
+    if until_us is not None:
+        return until_us
+    highs = [f.agg(F.max(F.unix_micros("_inserted_timestamp"))).first()[0] for f in frames]
     highs = [h for h in highs if h is not None]
     return max(highs) if highs else None
 
 
-def _record_progress(spark: SparkSession, store_dir: str, loaded_until, as_of: dt.date | None, previous) -> None:
-    if loaded_until is None and previous is not None:
-        loaded_until = previous["loaded_until"]
-    row = [(loaded_until, as_of)]
-    (spark.createDataFrame(row, "loaded_until timestamp, as_of date")
+def _record_progress(spark: SparkSession, store_dir: str, loaded_until_us: int | None, as_of: dt.date | None,
+                     previous) -> None:
+    if loaded_until_us is None and previous is not None:
+        loaded_until_us = previous["loaded_until_us"]
+    row = [(loaded_until_us, as_of)]
+    (spark.createDataFrame(row, "loaded_until_us bigint, as_of date")
      .write.mode("overwrite").parquet(f"{store_dir}/_progress"))
 
 
@@ -84,7 +96,8 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
     """One refresh run of the stored income statement at ``store_dir/income_statement``.
 
     Processes logs and transfers loaded after the previous run and up to
-    ``loaded_until`` (default: everything loaded). A late row rewrites its
+    ``loaded_until`` (an aware datetime or epoch microseconds; default:
+    everything loaded). A late row rewrites its
     own account-month; a month whose price changed is rewritten for every
     treasury. Returns the path of the statement table.
     """
@@ -92,10 +105,11 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
     states = {"inflows": f"{store_dir}/_inflows", "sales": f"{store_dir}/_sales",
               "expenses": f"{store_dir}/_expenses"}
     previous = _progress(spark, store_dir)
-    after = None if previous is None else previous["loaded_until"]
-    new_logs = _loaded_between(logs, after, loaded_until)
-    new_traces = _loaded_between(traces, after, loaded_until)
-    cutoff = _new_cutoff(loaded_until, new_logs, new_traces)
+    after = None if previous is None else previous["loaded_until_us"]
+    until = _micros(loaded_until)
+    new_logs = _loaded_between(logs, after, until)
+    new_traces = _loaded_between(traces, after, until)
+    cutoff = _new_cutoff(until, new_logs, new_traces)
 
     facts = {
         "sales": ledger.decode_sales(new_logs, treasuries).withColumn(store.MONTH, month_start("day")),
@@ -167,10 +181,11 @@ def refresh_balance_sheet(spark: SparkSession, treasuries: DataFrame, balances:
     sink = f"{store_dir}/balance_sheet"
     changes_state, sales_state = f"{store_dir}/_changes", f"{store_dir}/_sales"
     previous = _progress(spark, store_dir)
-    after = None if previous is None else previous["loaded_until"]
-    new_balances = _loaded_between(balances, after, loaded_until)
-    new_logs = _loaded_between(logs, after, loaded_until)
-    cutoff = _new_cutoff(loaded_until, new_balances, new_logs)
+    after = None if previous is None else previous["loaded_until_us"]
+    until = _micros(loaded_until)
+    new_balances = _loaded_between(balances, after, until)
+    new_logs = _loaded_between(logs, after, until)
+    cutoff = _new_cutoff(until, new_balances, new_logs)
 
     changes = (ledger.treasury_balance_changes(new_balances, treasuries)
                .withColumn(store.MONTH, month_start("day")).checkpoint())

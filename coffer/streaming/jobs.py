@@ -129,7 +129,7 @@ _ENVELOPE_NULLS = {
 
 
 def _envelope(df: DataFrame, kind: str, index_col: str, present: list[str]) -> DataFrame:
-    cols = [F.lit(kind).alias("kind"), "block_timestamp", "tx_hash", F.col(index_col).alias("idx")]
+    cols = [F.lit(kind).alias("_source"), "block_timestamp", "tx_hash", F.col(index_col).alias("idx")]
     for name, dtype in _ENVELOPE_NULLS.items():
         cols.append(F.col(name) if name in present else F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)
@@ -156,8 +156,8 @@ def start_income_statement(spark: SparkSession, logs_path: str, traces_path: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        log_rows = batch.where(F.col("kind") == "log").withColumnRenamed("idx", "event_index")
-        trace_rows = batch.where(F.col("kind") == "trace").withColumnRenamed("idx", "trace_index")
+        log_rows = batch.where(F.col("_source") == "log").withColumnRenamed("idx", "event_index").drop("_source")
+        trace_rows = batch.where(F.col("_source") == "trace").withColumnRenamed("idx", "trace_index").drop("_source")
         sales = _sales_facts(log_rows, treasuries)
         expenses = ledger.decode_expenses(log_rows, treasuries)
         inflows = ledger.treasury_inflows(trace_rows, treasuries)
