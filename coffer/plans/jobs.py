@@ -333,7 +333,8 @@ def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of
     All inputs are opened with their declared schemas before anything is
     written, so a missing or mistyped input stops the run with an error.
     Each stage is written and read back, which cuts the lineage: a lost
-    executor recomputes at most one stage. A ``_COMPLETE`` marker is written
+    executor recomputes at most one stage. ``out_dir`` must not hold these
+    tables yet; nothing in it is replaced. A ``_COMPLETE`` marker is written
     last; a folder without it holds an unfinished run. Returns the path of
     the headline table.
     """
@@ -348,7 +349,7 @@ def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of
 
     def store(df: DataFrame, name: str) -> DataFrame:
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
     # The log table is the largest input: match it once for both statements.
@@ -374,7 +375,7 @@ def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of
     totals = pf.revenue_totals(pf.revenue_sources_monthly(pro_forma))
     headline = store(pf.staking_analysis(stk.staking_kpis(accruals), totals, pf.revenue_share(totals)),
                      "staking_analysis")
-    spark.createDataFrame([(str(as_of),)], "as_of string").write.mode("overwrite").json(f"{out_dir}/_COMPLETE")
+    spark.createDataFrame([(str(as_of),)], "as_of string").write.json(f"{out_dir}/_COMPLETE")
     return f"{out_dir}/staking_analysis"
 
 

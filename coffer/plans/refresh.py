@@ -3,10 +3,12 @@
 Each run reads only the ledger rows loaded since the recorded progress
 (``_inserted_timestamp``), stores their facts once (so repeated deliveries
 and reruns change nothing), works out which account-days or account-months
-the new rows can affect, recomputes just those, and overwrites only the
-month partitions that contain them. Progress is recorded last, so a run
-stopped midway is simply repeated: facts already stored are skipped and the
-same partitions are rewritten with the same rows.
+the new rows can affect, recomputes just those, and writes the months that
+contain them as a new version of the stored table (see
+``coffer.streaming.store``: nothing is deleted or overwritten). Progress is
+appended last, so a run stopped midway is simply repeated: facts already
+stored are skipped and the same months are written again with the same
+rows.
 
 Prices carry no load time; each run compares the price aggregates with the
 snapshot kept by the previous run and treats days or months whose price
@@ -34,8 +36,15 @@ CHANGE_KEYS = ["account_id", "balance_change_id"]
 
 
 def _progress(spark: SparkSession, store_dir: str):
+    """The latest progress row (seq, loaded_until_us, as_of), or None before the first run."""
     table = store.read_table(spark, f"{store_dir}/_progress")
-    return None if table is None else table.first()
+    if table is None:
+        return None
+    return table.agg(F.max_by(F.struct("seq", "loaded_until_us", "as_of"), "seq").alias("p")).first()["p"]
+
+
+def _seq(previous) -> int:
+    return 0 if previous is None else previous["seq"] + 1
 
 
 def _micros(value) -> int | None:
@@ -65,19 +74,23 @@ def _new_cutoff(until_us: int | None, *frames: DataFrame) -> int | None:
     return max(highs) if highs else None
 
 
-def _record_progress(spark: SparkSession, store_dir: str, loaded_until_us: int | None, as_of: dt.date | None,
-                     previous) -> None:
+def _record_progress(spark: SparkSession, store_dir: str, seq: int, loaded_until_us: int | None,
+                     as_of: dt.date | None, previous) -> None:
     if loaded_until_us is None and previous is not None:
         loaded_until_us = previous["loaded_until_us"]
-    row = [(loaded_until_us, as_of)]
-    (spark.createDataFrame(row, "loaded_until_us bigint, as_of date")
-     .write.mode("overwrite").parquet(f"{store_dir}/_progress"))
+    row = [(seq, loaded_until_us, as_of)]
+    (spark.createDataFrame(row, "seq bigint, loaded_until_us bigint, as_of date")
+     .write.mode("append").parquet(f"{store_dir}/_progress"))
 
 
-def _changed_prices(spark: SparkSession, current: DataFrame, path: str, period: str) -> DataFrame:
-    """(symbol, period) whose mean price differs from the stored snapshot; stores the new snapshot."""
+def _changed_prices(spark: SparkSession, current: DataFrame, path: str, period: str, seq: int,
+                    previous_run) -> DataFrame:
+    """(symbol, period) whose mean price differs from the previous run's snapshot.
+
+    Each run keeps its own snapshot folder, ``<path>/run=<seq>``.
+    """
     current = current.checkpoint()
-    previous = store.read_table(spark, path)
+    previous = None if previous_run is None else store.read_table(spark, f"{path}/run={previous_run['seq']}")
     if previous is None:
         changed = current.select("symbol", period)
     else:
@@ -85,7 +98,7 @@ def _changed_prices(spark: SparkSession, current: DataFrame, path: str, period:
                    .where(~F.col("cur.avg_price").eqNullSafe(F.col("prev.avg_price")))
                    .select("symbol", period))
     changed = changed.checkpoint()
-    current.write.mode("overwrite").parquet(path)
+    current.write.mode("append").parquet(f"{path}/run={seq}")
     return changed
 
 
@@ -99,12 +112,14 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
     ``loaded_until`` (an aware datetime or epoch microseconds; default:
     everything loaded). A late row rewrites its
     own account-month; a month whose price changed is rewritten for every
-    treasury. Returns the path of the statement table.
+    treasury. Returns the path of the statement table, a versioned table
+    read with ``coffer.streaming.store.read_current``.
     """
     sink = f"{store_dir}/income_statement"
     states = {"inflows": f"{store_dir}/_inflows", "sales": f"{store_dir}/_sales",
               "expenses": f"{store_dir}/_expenses"}
     previous = _progress(spark, store_dir)
+    seq = _seq(previous)
     after = None if previous is None else previous["loaded_until_us"]
     until = _micros(loaded_until)
     new_logs = _loaded_between(logs, after, until)
@@ -122,7 +137,7 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
         df = df.checkpoint()
         store.append_unseen(spark, df, states[name], keys[name])
         months |= set(store.months_of(df))
-    changed = _changed_prices(spark, monthly_price(prices), f"{store_dir}/_month_prices", "month")
+    changed = _changed_prices(spark, monthly_price(prices), f"{store_dir}/_month_prices", "month", seq, previous)
     months |= {r["month"] for r in changed.select("month").distinct().collect()}
     months = sorted(months)
     if months:
@@ -131,8 +146,8 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
             part = store.read_months(spark, states[name], months)
             parts.append(part if part is not None else facts[name].limit(0))
         statement = inc.income_statement(parts[0], parts[1], parts[2], treasuries, prices)
-        store.overwrite_months(statement, sink)
-    _record_progress(spark, store_dir, cutoff, None, previous)
+        store.write_version(spark, statement, sink, seq)
+    _record_progress(spark, store_dir, seq, cutoff, None, previous)
     return sink
 
 
@@ -175,12 +190,14 @@ def refresh_balance_sheet(spark: SparkSession, treasuries: DataFrame, balances:
     recomputed from the stored facts, seeded with the stored figures of day
     d0 - 1 (carried balance, cumulative units, carried USD price and market
     cap) and the 29 days before d0 for the rolling window; earlier days are
-    left as stored. Returns the path of the balance-sheet table.
+    left as stored. Returns the path of the balance-sheet table, a versioned
+    table read with ``coffer.streaming.store.read_current``.
     """
     as_of = resolve_as_of(prices, as_of)
     sink = f"{store_dir}/balance_sheet"
     changes_state, sales_state = f"{store_dir}/_changes", f"{store_dir}/_sales"
     previous = _progress(spark, store_dir)
+    seq = _seq(previous)
     after = None if previous is None else previous["loaded_until_us"]
     until = _micros(loaded_until)
     new_balances = _loaded_between(balances, after, until)
@@ -192,19 +209,19 @@ def refresh_balance_sheet(spark: SparkSession, treasuries: DataFrame, balances:
     sales = ledger.decode_sales(new_logs, treasuries).withColumn(store.MONTH, month_start("day")).checkpoint()
     store.append_unseen(spark, changes, changes_state, CHANGE_KEYS)
     store.append_unseen(spark, sales, sales_state, SALE_KEYS)
-    price_days = _changed_prices(spark, daily_price(prices), f"{store_dir}/_day_prices", "day")
+    price_days = _changed_prices(spark, daily_price(prices), f"{store_dir}/_day_prices", "day", seq, previous)
 
-    sheet = store.read_table(spark, sink)
+    sheet = store.read_current(spark, sink)
     starts = _first_affected_days(spark, treasuries, [changes, sales], price_days, sheet)
     starts = starts.where(F.col("d0") <= F.greatest(F.col("start_date"), F.lit(as_of))).checkpoint()
     first = starts.agg(F.min("d0")).first()[0]
     if first is not None:
-        _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state, prices, sink)
-    _record_progress(spark, store_dir, cutoff, as_of, previous)
+        _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state, prices, sink, seq)
+    _record_progress(spark, store_dir, seq, cutoff, as_of, previous)
     return sink
 
 
-def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state, prices, sink) -> None:
+def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state, prices, sink, seq) -> None:
     window_start = first - dt.timedelta(days=bs.ROLLING_DAYS - 1)
     lo_month = dt.date(window_start.year, window_start.month, 1)
     starts = broadcast_if_small(starts)
@@ -272,4 +289,4 @@ def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state
                 .where(F.col("d0").isNull() | (F.col("day") < F.col("d0")))
                 .select(*frame.columns))
         frame = frame.unionByName(kept)
-    store.overwrite_months(frame.checkpoint(), sink)
+    store.write_version(spark, frame, sink, seq)

@@ -63,12 +63,12 @@ def register_treasuries(treasuries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_registry(treasuries: DataFrame, out_dir: str) -> str:
-    """Write the normalised registry and its quarantine under ``out_dir``.
+    """Write the normalised registry and its quarantine as new tables under ``out_dir``.
 
-    Returns the path of the registry table.
+    Returns the path of the registry table. Existing tables are never replaced.
     """
     valid, quarantined = register_treasuries(treasuries)
     registry_path = f"{out_dir}/treasuries"
-    valid.write.mode("overwrite").parquet(registry_path)
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/treasuries_quarantine")
+    valid.write.parquet(registry_path)
+    quarantined.write.parquet(f"{out_dir}/treasuries_quarantine")
     return registry_path

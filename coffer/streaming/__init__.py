@@ -8,11 +8,12 @@ Every job follows one pattern inside ``foreachBatch``:
    does not hold yet (an anti-join restricted to the batch's months), so a
    delivery repeated in any later batch counts once;
 3. recompute the result for the months the batch touched, from the state
-   table, and overwrite just those month partitions of the sink.
+   table, and write them as a new version of the sink (a new folder plus a
+   manifest entry); readers take each month's latest version.
 
 Step 3 uses every fact of the batch, not only the new ones, so replaying a
-batch after a failure rewrites the same partitions with the same rows: the
-sink is exactly-once without a transactional table format. Nothing is
+batch after a failure writes the same rows again: the sink is exactly-once
+without a transactional table format, and no file is ever deleted. Nothing is
 dropped for lateness (there is no watermark); a late row rewrites its own
 month. State lives in tables on shared storage rather than in executor
 memory, so it survives executor loss and grows with the data, not with the

@@ -1,7 +1,9 @@
 """Streaming jobs: continuous sales decoding, daily sales, closing balances,
 monthly inflows, the income statement and the staking-rate table.
 
-Each ``start_*`` function starts a query and returns its handle. Sources are
+Each ``start_*`` function starts a query and returns its handle. Result
+tables are versioned (see ``coffer.streaming.store``); read them with
+``store.read_current``. Sources are
 folders of Parquet files read with the declared schemas; ``out_dir`` holds
 the sink, its state tables and the query checkpoint. ``trigger`` takes the
 keyword arguments of ``DataStreamWriter.trigger`` (default: process what is
@@ -70,7 +72,8 @@ def start_daily_sales(spark: SparkSession, logs_path: str, treasuries: DataFrame
         facts.unpersist()
         if months:
             sales = store.read_months(session, state, months)
-            store.overwrite_months(bs.daily_sales(sales).withColumn(store.MONTH, month_start("day")), sink)
+            store.write_version(session, bs.daily_sales(sales).withColumn(store.MONTH, month_start("day")),
+                                sink, batch_id)
 
     return _start(_read_stream(spark, logs_path, schemas.EVENT_LOGS, max_files), handle, out_dir,
                   "daily_sales", trigger)
@@ -98,7 +101,7 @@ def start_closing_balances(spark: SparkSession, balances_path: str, treasuries:
             closing = (changes.groupBy("account_id", "day")
                        .agg(last.alias("closing_bal"), F.count_distinct("balance_change_id").alias("n_changes"))
                        .withColumn(store.MONTH, month_start("day")))
-            store.overwrite_months(closing, sink)
+            store.write_version(session, closing, sink, batch_id)
 
     return _start(_read_stream(spark, balances_path, schemas.COIN_BALANCES, max_files), handle, out_dir,
                   "closing_balances", trigger)
@@ -116,7 +119,8 @@ def start_monthly_inflows(spark: SparkSession, traces_path: str, treasuries: Dat
         months = store.months_of(facts)
         facts.unpersist()
         if months:
-            store.overwrite_months(inc.monthly_inflows(store.read_months(session, state, months)), sink)
+            store.write_version(session, inc.monthly_inflows(store.read_months(session, state, months)), sink,
+                                batch_id)
 
     return _start(_read_stream(spark, traces_path, schemas.VALUE_TRACES, max_files), handle, out_dir,
                   "monthly_inflows", trigger)
@@ -174,7 +178,7 @@ def start_income_statement(spark: SparkSession, logs_path: str, traces_path: str
         parts = [part if part is not None else empty[p].limit(0)
                  for part, p in zip(parts, (inflow_state, sales_state, exp_state))]
         statement = inc.income_statement(parts[0], parts[1], parts[2], treasuries, prices)
-        store.overwrite_months(statement, sink)
+        store.write_version(session, statement, sink, batch_id)
 
     return _start(logs.unionByName(traces), handle, out_dir, "income_statement", trigger)
 
@@ -200,7 +204,8 @@ def start_rate_replies(spark: SparkSession, replies_path: str, out_dir: str, tri
         obs.unpersist()
         if months:
             newest = rt.newest_observations(store.read_months(session, state, months))
-            store.overwrite_months(newest.withColumn(store.MONTH, month_start(utc_date("obs_time"))), sink)
+            store.write_version(session, newest.withColumn(store.MONTH, month_start(utc_date("obs_time"))), sink,
+                                batch_id)
 
     return _start(_read_stream(spark, replies_path, schemas.RATE_REPLIES, max_files), handle, out_dir,
                   "rate_replies", trigger)

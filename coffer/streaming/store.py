@@ -1,17 +1,29 @@
-"""Month-partitioned state and sink tables used by the streaming and refresh jobs."""
+"""Month-partitioned state and result tables for the streaming and refresh jobs.
+
+Nothing here deletes or overwrites files. Fact tables are append-only: a
+fact is appended only when its key is not stored yet. Result tables are
+versioned: each batch or run writes the months it recomputed into a new
+version folder, ``<table>/v=<seq>_<id>/month=<m>/``, then appends one row
+per month to ``<table>/_manifest``. The current table is, for every month,
+the latest version listed in the manifest. A version whose write did not
+finish is never listed, so it is simply ignored, and a replayed batch
+writes a new version with the same content.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 MONTH = "month"
+VERSION = "v"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -19,7 +31,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def months_of(facts: DataFrame) -> list:
-    """Distinct months of a batch of facts (a handful of dates, collected to plan partition filters)."""
+    """Distinct months of a batch of facts (a handful of dates, collected to plan partition reads)."""
     return sorted(r[MONTH] for r in facts.select(MONTH).distinct().collect())
 
 
@@ -37,14 +49,47 @@ def append_unseen(spark: SparkSession, facts: DataFrame, path: str, keys: Sequen
 
 
 def read_months(spark: SparkSession, path: str, months: list) -> DataFrame | None:
-    """Rows of the given months of a month-partitioned table (partition-pruned)."""
+    """Rows of the given months of a month-partitioned fact table (partition-pruned)."""
     stored = read_table(spark, path)
     if stored is None:
         return None
     return stored.where(F.col(MONTH).isin(months))
 
 
-def overwrite_months(result: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``result``, leaving the others untouched."""
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+def _manifest(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_table(spark, f"{path}/_manifest")
+
+
+def next_seq(spark: SparkSession, path: str) -> int:
+    """One more than the highest version number written to the table so far."""
+    manifest = _manifest(spark, path)
+    if manifest is None:
+        return 0
+    top = manifest.agg(F.max("seq")).first()[0]
+    return 0 if top is None else top + 1
+
+
+def write_version(spark: SparkSession, result: DataFrame, path: str, seq: int) -> None:
+    """Write ``result`` (with a ``month`` column) as a new version holding just its months."""
+    result = result.persist()
+    months = months_of(result)
+    if not months:
+        result.unpersist()
+        return
+    version = f"{seq:012d}_{uuid.uuid4().hex[:8]}"
+    result.write.partitionBy(MONTH).parquet(f"{path}/{VERSION}={version}")
+    result.unpersist()
+    rows = [(seq, version, m) for m in months]
+    (spark.createDataFrame(rows, f"seq bigint, version string, {MONTH} date")
+     .write.mode("append").parquet(f"{path}/_manifest"))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of a versioned table: each month from its latest listed version."""
+    manifest = _manifest(spark, path)
+    if manifest is None:
+        return None
+    latest = (manifest.groupBy(MONTH).agg(F.max_by("version", F.struct("seq", "version")).alias("version"))
+              .collect())
+    paths = [f"{path}/{VERSION}={r['version']}/{MONTH}={r[MONTH].isoformat()}" for r in latest]
+    return spark.read.option("basePath", path).parquet(*paths).drop(VERSION)
