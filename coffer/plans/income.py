@@ -18,16 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from coffer.functions.calendar import month_start, utc_date
-from coffer.functions.hexwords import decode_uint, hex_word, to_coins
+from coffer.functions.hexwords import to_coins
 from coffer.operators.calendar import month_calendar
 from coffer.operators.joins import broadcast_if_small
 from coffer.operators.ranking import top_n_per_group
-from coffer.plans.ledger import (
-    EXPENSE_AMOUNT_WORD,
-    SALE_AMOUNT_WORD,
-    matched_events,
-    treasury_inflows,
-)
+from coffer.plans.ledger import matched_events, treasury_inflows
 from coffer.plans.prices import monthly_price
 from coffer.sources.registry import matching_keys
 
@@ -117,8 +112,7 @@ def event_months_from_matched(events: DataFrame) -> DataFrame:
     conditional sums split them by kind.
     """
     sale = F.col("kind") == "sale"
-    amount = to_coins(F.when(sale, decode_uint(hex_word("data", SALE_AMOUNT_WORD)))
-                      .otherwise(decode_uint(hex_word("data", EXPENSE_AMOUNT_WORD))))
+    amount = to_coins(F.col("amount_raw"))
     return (events.withColumns({"month": month_start(utc_date("block_timestamp")), "_coins": amount})
             .groupBy("account_id", "month")
             .agg(F.sum(F.when(sale, F.col("_coins"))).alias("auction_revenue_eth"),

@@ -71,13 +71,15 @@ def event_keys(treasuries: DataFrame) -> DataFrame:
 
 
 def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
-    """Sale and expense logs of every treasury, one row per (account, kind, log).
-
-    One broadcast join matches both kinds, so statements that need sales and
-    expenses scan the log table once: both read this frame's shuffle.
-    Copies are removed by event key, which spreads even the busiest treasury
-    and day over transaction hashes, with copies collapsing map-side.
-    Columns: account_id, kind, tx_hash, event_index, block_timestamp, data.
+    """Decoded sale and expense logs of every treasury, one row per (account, kind, log).
+
+    One broadcast join matches both kinds, so a statement needing sales and
+    expenses scans the log table once. Payloads are decoded before copies
+    are removed (copies are identical), so only the narrow decoded fields,
+    never the payload text, cross the shuffle. Copies are removed by event
+    key, which spreads even the busiest treasury and day over transaction
+    hashes, with copies collapsing map-side. Columns: account_id, kind,
+    tx_hash, event_index, block_timestamp, unit_id (sales only), amount_raw.
     """
     registry = event_keys(treasuries)
     keys = broadcast_if_small(registry)
@@ -86,8 +88,13 @@ def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
     if hint is not None:
         logs = logs.where(hint)
     cond = (F.col("contract_address") == F.col("_addr")) & (F.get(F.col("topics"), 0) == F.col("_topic"))
+    sale = F.col("kind") == "sale"
+    unit_word = hex_word("data", SALE_UNIT_WORD)
+    amount_word = F.when(sale, hex_word("data", SALE_AMOUNT_WORD)).otherwise(hex_word("data", EXPENSE_AMOUNT_WORD))
     return (logs.join(keys, cond)
-            .select("account_id", "kind", "tx_hash", "event_index", "block_timestamp", "data")
+            .select("account_id", "kind", "tx_hash", "event_index", "block_timestamp",
+                    F.when(sale & is_hex_word(unit_word), F.lower(unit_word)).alias("unit_id"),
+                    decode_uint(amount_word).alias("amount_raw"))
             .dropDuplicates(["account_id", "kind", "tx_hash", "event_index"]))
 
 
@@ -104,14 +111,10 @@ def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | No
 
 
 def sales_from_events(events: DataFrame) -> DataFrame:
-    """Decode the sale rows of ``matched_events`` output (see ``decode_sales``)."""
-    unit_word = hex_word("data", SALE_UNIT_WORD)
-    raw = decode_uint(hex_word("data", SALE_AMOUNT_WORD))
+    """The sale rows of ``matched_events`` output, typed as in ``decode_sales``."""
     return (events.where(F.col("kind") == "sale")
             .select("account_id", "tx_hash", "event_index", "block_timestamp",
-                    utc_date("block_timestamp").alias("day"),
-                    F.when(is_hex_word(unit_word), F.lower(unit_word)).alias("unit_id"),
-                    raw.alias("amount_raw"))
+                    utc_date("block_timestamp").alias("day"), "unit_id", "amount_raw")
             .withColumn("amount_coins", to_coins(F.col("amount_raw")))
             .withColumn("decode_ok", F.col("unit_id").isNotNull() & F.col("amount_raw").isNotNull()))
 
@@ -124,11 +127,9 @@ def decode_expenses(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
     account_id, tx_hash, event_index, block_timestamp, day, month,
     amount_raw, amount_coins, decode_ok.
     """
-    raw = decode_uint(hex_word("data", EXPENSE_AMOUNT_WORD))
     return (matched_events(logs, treasuries, until).where(F.col("kind") == "expense")
             .select("account_id", "tx_hash", "event_index", "block_timestamp",
-                    utc_date("block_timestamp").alias("day"),
-                    raw.alias("amount_raw"))
+                    utc_date("block_timestamp").alias("day"), "amount_raw")
             .withColumn("month", month_start("day"))
             .withColumn("amount_coins", to_coins(F.col("amount_raw")))
             .withColumn("decode_ok", F.col("amount_raw").isNotNull())
