@@ -46,10 +46,26 @@ def _running():
     return _by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hash-partition a per-account frame by account over the session's shuffle partitions.
+
+    The registry is small in bytes but each row explodes into one row per
+    calendar day, so it is spread by account (with an explicit partition
+    count, which adaptive execution keeps) before exploding: the calendar is
+    generated by many tasks. The daily facts (at most one row per account
+    and day, already reduced) are spread the same way, so the calendar joins
+    them without being shuffled and the per-account windows that follow need
+    no exchange: the calendar-sized frame never crosses the network.
+    """
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    n = int(setting) if str(setting).isdigit() else 200
+    return df.repartition(n, "account_id")
+
+
 def statement_spine(treasuries: DataFrame, as_of) -> DataFrame:
     """Each treasury's calendar: account_id, symbol, start_date, day."""
     accounts = matching_keys(treasuries).select("account_id", "symbol", "start_date")
-    return date_spine(accounts, as_of)
+    return date_spine(_spread(accounts), as_of)
 
 
 def closing_balances(balances: DataFrame, treasuries: DataFrame, until=None) -> DataFrame:
@@ -109,8 +125,7 @@ def _closing_facts(balances, treasuries, until) -> DataFrame:
 def _sales_facts(logs, treasuries, until, events=None) -> DataFrame:
     sales = decode_sales(logs, treasuries, until) if events is None else sales_from_events(events)
     return (daily_sales(sales)
-            .select("account_id", "day", "sale_value_coins", "unique_units",
-                    F.lit(True).alias("_has_sales")))
+            .select("account_id", "day", "sale_value_coins", "unique_units", F.lit(True).alias("_has_sales")))
 
 
 def _prices(prices: DataFrame) -> DataFrame:
