@@ -145,3 +145,12 @@ def test_filter_symbol_is_exact(spark):
     from coffer.plans.prices import filter_symbol
     df = spark.createDataFrame([("WCOIN", 1.0), ("wcoin", 2.0), ("GOVR", 3.0)], "symbol string, price double")
     assert [r.price for r in filter_symbol(df, ["WCOIN"]).collect()] == [1.0]
+
+
+def test_gap_days_across_years(spark):
+    days = [dt.date(2023, 12, 30), dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2026, 1, 1)]
+    df = spark.createDataFrame([(d,) for d in days], "day date")
+    got = {r.day: r.gap_days for r in gap_days(df, []).collect()}
+    assert got[dt.date(2023, 12, 31)] == 2 and got[dt.date(2024, 1, 1)] == 2
+    assert got[dt.date(2025, 12, 31)] == (dt.date(2026, 1, 1) - dt.date(2024, 1, 3)).days - 1
+    assert len(got) == 2 + (dt.date(2026, 1, 1) - dt.date(2024, 1, 3)).days - 1
