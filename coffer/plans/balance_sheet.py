@@ -93,6 +93,28 @@ def daily_sales(sales: DataFrame) -> DataFrame:
                  F.count_distinct("unit_id").alias("unique_units")))
 
 
+def unit_resales(sales: DataFrame) -> DataFrame:
+    """Units sold more than once by a treasury's auction.
+
+    Cumulative units add daily distinct counts, so every resale counts
+    again; this lists the units concerned with their number of sales, first
+    and last sale day and first and last price in coins (sales ordered by
+    block time, then transaction hash and event index). A partial aggregate
+    per (account, unit), so a unit sold very often is reduced map-side.
+    Columns: account_id, unit_id, n_sales, first_day, last_day,
+    first_price_coins, last_price_coins.
+    """
+    order = F.struct("block_timestamp", "tx_hash", "event_index")
+    return (sales.where(F.col("unit_id").isNotNull())
+            .groupBy("account_id", "unit_id")
+            .agg(F.count(F.lit(1)).alias("n_sales"),
+                 F.min("day").alias("first_day"),
+                 F.max("day").alias("last_day"),
+                 F.min_by("amount_coins", order).alias("first_price_coins"),
+                 F.max_by("amount_coins", order).alias("last_price_coins"))
+            .where(F.col("n_sales") > 1))
+
+
 def _with_balance(frame: DataFrame) -> DataFrame:
     return frame.withColumns({
         "balance": F.last("closing_bal", ignorenulls=True).over(_running()),

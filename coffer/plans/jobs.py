@@ -95,6 +95,11 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return bs.daily_sales(decode_sales(spark, data_dir))
 
 
+def unit_resales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each treasury's auction sold more than once."""
+    return bs.unit_resales(decode_sales(spark, data_dir))
+
+
 def rolling_unit_price(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Thirty-day rolling mean price per unit sold, per calendar day."""
     as_of = _as_of(spark, data_dir, as_of)

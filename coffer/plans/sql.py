@@ -597,3 +597,15 @@ changes_2 AS (
 SELECT account_id, day, closing_bal, balance_change, inflow_coins, expense_coins,
        balance_change - inflow_coins + expense_coins AS unexplained_coins
 FROM changes_2"""
+
+UNIT_RESALES_SQL = _with(REG, SALES) + """
+, ranked AS (
+  SELECT account_id, unit_id, day, CAST(amount_raw AS DOUBLE) / 1e18 AS coins,
+         row_number() OVER (PARTITION BY account_id, unit_id ORDER BY block_timestamp, tx_hash, event_index) AS up,
+         row_number() OVER (PARTITION BY account_id, unit_id
+                            ORDER BY block_timestamp DESC, tx_hash DESC, event_index DESC) AS down,
+         count(*) OVER (PARTITION BY account_id, unit_id) AS n_sales
+  FROM sales WHERE unit_id IS NOT NULL)
+SELECT account_id, unit_id, max(n_sales) AS n_sales, min(day) AS first_day, max(day) AS last_day,
+       max(coins) FILTER (WHERE up = 1) AS first_price_coins, max(coins) FILTER (WHERE down = 1) AS last_price_coins
+FROM ranked GROUP BY account_id, unit_id HAVING max(n_sales) > 1"""

@@ -37,6 +37,7 @@ CASES = {
     "payload_quality_report": (sql.PAYLOAD_QUALITY_REPORT_SQL, ["account_id", "month", "kind"]),
     "monthly_income_resampled": (sql.MONTHLY_INCOME_RESAMPLED_SQL, ["account_id", "month"]),
     "balance_reconciliation": (sql.BALANCE_RECONCILIATION_SQL, ["account_id", "day"]),
+    "unit_resales": (sql.UNIT_RESALES_SQL, ["account_id", "unit_id"]),
 }
 
 
