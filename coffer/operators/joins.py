@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, functions as F
 
 # Largest dimension side, in rows, that is shipped whole to every executor.
@@ -10,23 +12,28 @@ from pyspark.sql import DataFrame, functions as F
 # adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 200_000
 
-# Outcome of recent checks, by plan. A plan reads the same inputs each time
-# it is built within a session, so one job per plan and session suffices.
-_CHECKED: dict[tuple[int, int], bool] = {}
+# Outcome of recent checks, by plan, kept for a few minutes: a plan built
+# repeatedly (per report, per micro-batch) is checked once per period. The
+# outcome only picks the join strategy, never which rows match.
+_CHECKED: dict[tuple[int, int], tuple[bool, float]] = {}
 _CHECKED_LIMIT = 256
+_CHECK_SECONDS = 600.0
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the (small) dimension
-    side; its outcome is remembered per plan for the session.
+    side; its outcome is remembered per plan for a few minutes.
     """
     key = (df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
+    now = time.monotonic()
+    seen = _CHECKED.get(key)
+    if seen is None or now - seen[1] > _CHECK_SECONDS:
         small = df.limit(max_rows + 1).count() <= max_rows
         if len(_CHECKED) >= _CHECKED_LIMIT:
             _CHECKED.clear()
-        _CHECKED[key] = small
+        _CHECKED[key] = (small, now)
+    else:
+        small = seen[0]
     return F.broadcast(df) if small else df

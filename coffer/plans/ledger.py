@@ -25,7 +25,6 @@ from coffer.sources.registry import matching_keys
 # ingestion job writes them) Parquet skips the row groups, and with them the
 # large payload column, of every other contract.
 ADDRESS_FILTER_MAX = 1_000
-_ADDRESS_LISTS: dict[int, list | None] = {}
 
 SALE_UNIT_WORD = 0
 SALE_AMOUNT_WORD = 2
@@ -43,15 +42,13 @@ def _address_filter(keys: DataFrame, fact_col: str, key_col: str):
     None when there are too many addresses, or when one is not a plain
     hex address (the join alone then decides, so nothing is lost).
     """
+    # Read afresh on every build: a cached list would miss treasuries
+    # registered since, and the filter would then drop their events.
     addresses = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-    cache_key = addresses.semanticHash()
-    if cache_key not in _ADDRESS_LISTS:
-        rows = addresses.limit(ADDRESS_FILTER_MAX + 1).collect()
-        values = sorted(r[0] for r in rows)
-        plain = all(re.fullmatch(LOWER_ADDRESS_RE, v) for v in values)
-        _ADDRESS_LISTS[cache_key] = values if plain and len(values) <= ADDRESS_FILTER_MAX else None
-    values = _ADDRESS_LISTS[cache_key]
-    if not values:
+    values = sorted(r[0] for r in addresses.limit(ADDRESS_FILTER_MAX + 1).collect())
+    if not values or len(values) > ADDRESS_FILTER_MAX:
+        return None
+    if not all(re.fullmatch(LOWER_ADDRESS_RE, v) for v in values):
         return None
     return F.expr(f"{fact_col} IN ({', '.join(repr(v) for v in values)})")
 
