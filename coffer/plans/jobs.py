@@ -335,8 +335,9 @@ def uplift_outlier_replaced(spark: SparkSession, data_dir: str, as_of=None) -> D
 def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> str:
     """Run every stage for all treasuries and scenarios, writing each stage's table.
 
-    All inputs are opened with their declared schemas before anything is
-    written, so a missing or mistyped input stops the run with an error.
+    All inputs are opened with their declared schemas and read once before
+    anything is written, so a missing, mistyped or unreadable input stops the
+    run with an error and leaves ``out_dir`` untouched.
     Each stage is written and read back, which cuts the lineage: a lost
     executor recomputes at most one stage. ``out_dir`` must not hold these
     tables yet; nothing in it is replaced. A ``_COMPLETE`` marker is written
@@ -350,6 +351,8 @@ def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of
     prices = tb.read_hourly_prices(spark, data_dir)
     replies = tb.read_rate_replies(spark, data_dir)
     scenarios = tb.read_stake_scenarios(spark, data_dir)
+    for table in (treasuries, balances, logs, traces, prices, replies, scenarios):
+        table.limit(1).collect()
     as_of = px.resolve_as_of(prices, as_of)
 
     def store(df: DataFrame, name: str) -> DataFrame:

@@ -107,3 +107,23 @@ def test_zero_net_income_divides_by_one(spark, tmp_path_factory):
     assert row.net_income_usd == 0.0
     assert row.compound_interest_percent_chg == pytest.approx(row.compound_interest_income_diff)
     assert row.compound_interest_income_diff == pytest.approx(1000 * 0.001)
+
+
+def test_whole_run_with_a_missing_input_writes_nothing(spark, data_root, tmp_path):
+    import os
+    import shutil
+
+    from pyspark.errors import AnalysisException
+
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in ("treasuries", "coin_balances", "event_logs", "value_traces", "hourly_prices", "stake_scenarios"):
+        src = os.path.join(data_root, "sf0.001", f"{name}.parquet")
+        if os.path.isdir(src):
+            shutil.copytree(src, partial / f"{name}.parquet")
+        else:
+            shutil.copy(src, partial / f"{name}.parquet")
+    out = tmp_path / "out"
+    with pytest.raises(AnalysisException):
+        jobs.run_staking_analysis(spark, str(partial), str(out))
+    assert not out.exists()
