@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from coffer.llm import (chat_format, code_search, decontaminate, language_id, line_dedup, mixing, quality,
-                        simhash_dedup, url_filter)
+                        simhash_dedup, substring_dedup, url_filter)
 from coffer.llm.common import id_remainder
 
 #: Which hosts and sections are known to be wanted or not.
@@ -55,6 +55,12 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
 
 
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and digest of every document after all strings of 400 bytes that occur twice are gone."""
+    return substring_dedup.dedup_substrings(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     found = simhash_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
