@@ -4,8 +4,8 @@ Texts become words; every run of ``window`` words of a benchmark item that
 also occurs in a document is contamination. Comparing all runs would be
 costly, so each text keeps only the smallest ``GRAM``-word hash of every
 window. Two texts that share a whole window share its smallest hash, so a
-join on these fingerprints finds every document that can be hit; only those
-documents are then compared window by window.
+join on these fingerprints finds every place that can be hit; only there are
+whole windows compared.
 """
 
 from __future__ import annotations
@@ -23,16 +23,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), NOT_A_WORD), "")
 
 
-def _run(start: Column, size: int) -> Column:
-    """Hash of the ``size`` words from ``start``; null if the text ends before."""
-    run = F.xxhash64(*[F.get("hashes", start + i) for i in range(size)])
-    return F.when(start + size <= F.col("n_words"), run)
-
+def _window(start: Column, size: int, winnowed: bool) -> Column:
+    """length, run, print of the ``size`` words from ``start``: their hash and the smallest hash of their grams.
 
-def _winnowed(start: Column, window: int) -> Column:
-    """Smallest gram hash of the window at ``start``; null if the text ends before."""
-    grams = [F.xxhash64(*[F.get("hashes", start + i + j) for j in range(GRAM)]) for i in range(window - GRAM + 1)]
-    return F.when(start + window <= F.col("n_words"), F.least(*grams))
+    Texts too short for grams have their whole hash as print. Null if the text ends before.
+    """
+    run = F.xxhash64(*[F.get("hashes", start + i) for i in range(size)])
+    grams = [F.xxhash64(*[F.get("hashes", start + i + j) for j in range(GRAM)]) for i in range(size - GRAM + 1)]
+    found = F.struct(F.lit(size).alias("length"), run.alias("run"), (F.least(*grams) if winnowed else run).alias("print"))
+    return F.when(start + size <= F.col("n_words"), found)
 
 
 def _word_places(df: DataFrame) -> DataFrame:
@@ -65,34 +64,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     items = stored(items, "benchmark-words")
     # Lengths of items that are shorter than a window: fewer than ``window`` numbers.
     short = sorted(r["length"] for r in items.filter(F.col("length") < window).select("length").distinct().collect())
-    start, lengths = F.col("start"), [*short, window]
-    runs = F.explode(F.array(*[F.struct(F.lit(n).alias("length"), _run(start, n).alias("run")) for n in lengths]))
-    item_places = _word_places(items)
-    passages = (item_places.select("item_id", F.col("length").alias("own_length"), runs.alias("found"))
-                .filter("found.length = own_length and found.run is not null").select("item_id", "found.*").distinct())
-    prints = (item_places.filter(F.col("length") == window).select(_winnowed(start, window).alias("print"))
-              .union(passages.filter(F.col("length") < window).select("run"))
-              .filter("print is not null").distinct().withColumn("known", F.lit(True)))
-
-    texts = docs.select("doc_id", "text")
-    per_doc = (_word_places(_with_hashes(texts).select("doc_id", "n_words", "hashes"))
-               .select("doc_id", "n_words", "start",
-                       F.explode(F.array(_winnowed(start, window), *[_run(start, n) for n in short])).alias("print"))
-               .filter("print is not null or coalesce(start, 0) = 0")
-               .join(prints, "print", "left")
-               .groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.coalesce(F.max("known"), F.lit(False)).alias("suspect")))
-    per_doc = stored(per_doc, "document-words")
-
-    suspects = texts.join(per_doc.filter("suspect").select("doc_id"), "doc_id", "left_semi")
-    occurrences = _word_places(_with_hashes(suspects)).select("doc_id", "start", runs.alias("found")).select("doc_id", "start", "found.*")
-    hits = (occurrences.join(passages, ["length", "run"])
+    windows = F.explode(F.array(*[_window(F.col("start"), n, n == window) for n in [*short, window]])).alias("found")
+    passages = (_word_places(items).select("item_id", F.col("length").alias("own_length"), windows)
+                .filter("found.length = own_length").select("item_id", "found.*").distinct())
+    prints = passages.select("print").distinct().withColumn("known", F.lit(True))
+
+    # One pass over the texts leaves a row for every known fingerprint and one for every document.
+    first = F.coalesce("start", F.lit(0)) == 0
+    places = _word_places(_with_hashes(docs.select("doc_id", "text")))
+    candidates = stored(
+        places.select("doc_id", "n_words", "start", windows).filter(F.col("found").isNotNull() | first)
+        .select("doc_id", "n_words", "start", "found.*")
+        .join(prints, "print", "left").filter(F.col("known") | first)
+        .select("doc_id", "n_words", "start", "length", "run"), "fingerprint-hits")
+    hits = (candidates.join(passages, ["length", "run"])
             .groupBy("doc_id").agg(
                 F.collect_set(F.struct("start", "length")).alias("spans"),
                 F.array_sort(F.collect_set("item_id")).alias("item_ids")))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))))
     hits = hits.select(F.col("doc_id").alias("hit_id"), covered.alias("n_hit"), "item_ids")
-    return per_doc.join(hits, F.col("doc_id") == F.col("hit_id"), "left").select(
+    return candidates.groupBy("doc_id").agg(F.max("n_words").alias("n_words")).join(hits, F.col("doc_id") == F.col("hit_id"), "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
