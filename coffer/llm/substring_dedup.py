@@ -30,6 +30,8 @@ SLAB = 1 << 18
 #: Anchors with up to this many segments are compared inside a task, a few thousand segments at a time.
 CROWD = 200
 SEGMENTS_PER_GROUP = 4000
+#: Hashes of repeated windows that are handed to a segment at once.
+HASHES_PER_LIST = 10_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -98,42 +100,64 @@ def _cut_segments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         "doc_id", "part.*", F.substring("text", F.col("part.start") + 1, F.col("part.windows") + length - 1).alias("bytes")))
 
 
-def _compare_in_task(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Runs of windows that occur twice or more in a group of segments."""
-    hashes = np.concatenate([rolling_hashes(np.frombuffer(b, np.uint8), (length,))[0] for b in group["bytes"]])
-    _, place = np.unique(hashes, return_inverse=True)
+def _window_hashes(group: pd.DataFrame, length: int) -> np.ndarray:
+    return np.concatenate([rolling_hashes(np.frombuffer(b, np.uint8), (length,))[0] for b in group["bytes"]])
+
+
+def _marked_runs(group: pd.DataFrame, marked: np.ndarray) -> pd.DataFrame:
+    """doc_id, start, windows of each run of marked windows within one segment of a group."""
     windows = group["windows"].to_numpy()
-    repeated = np.bincount(place, weights=np.repeat(group["copies"].to_numpy(), windows))[place] > 1
-    segment = np.repeat(np.arange(len(group)), windows)
-    is_edge = np.concatenate(([True], (repeated[1:] != repeated[:-1]) | (segment[1:] != segment[:-1]), [True]))
-    edges = np.flatnonzero(is_edge)
-    starts, sizes = edges[:-1][repeated[edges[:-1]]], np.diff(edges)[repeated[edges[:-1]]]
-    of, first = segment[starts], np.cumsum(windows) - windows
+    segment, first = np.repeat(np.arange(len(group)), windows), np.cumsum(windows) - windows
+    edges = np.flatnonzero(np.concatenate(([True], (marked[1:] != marked[:-1]) | (segment[1:] != segment[:-1]), [True])))
+    starts, sizes = edges[:-1][marked[edges[:-1]]], np.diff(edges)[marked[edges[:-1]]]
+    of = segment[starts]
     return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[of], "start": group["start"].to_numpy()[of] + starts - first[of],
                          "windows": sizes})
 
 
+def _compare_in_task(group: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Runs of windows that occur twice or more in a group of segments."""
+    _, place = np.unique(_window_hashes(group, length), return_inverse=True)
+    copies = np.bincount(place, weights=np.repeat(group["copies"].to_numpy(), group["windows"].to_numpy()))
+    return _marked_runs(group, copies[place] > 1)
+
+
+def _compare_by_shuffle(crowded: DataFrame, length: int) -> DataFrame:
+    """The same for anchors of any number of segments: hashes are counted by a shuffle, and each segment gets those that repeat."""
+    def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000]
+                yield pd.DataFrame({"anchor": np.repeat(part["anchor"], part["windows"]), "copies": np.repeat(part["copies"], part["windows"]),
+                                    "hash": _window_hashes(part, length).view(np.int64)})
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(len(batch)):
+                row = batch.iloc[at:at + 1]
+                yield _marked_runs(row, np.isin(_window_hashes(row, length).view(np.int64), row["repeated"].iloc[0]))
+
+    hashes = stored(crowded.select("anchor", "windows", "copies", "bytes")
+                    .mapInPandas(hash_windows, "anchor long, copies int, hash long")
+                    .groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).filter("n > 1").drop("n"), "repeated-windows")
+    lists = (hashes.join(hashes.groupBy("anchor").count(), "anchor")
+             .groupBy("anchor", F.pmod("hash", F.ceil(F.col("count") / HASHES_PER_LIST)).alias("list"))
+             .agg(F.collect_list("hash").alias("repeated")).drop("list"))
+    return crowded.join(lists, "anchor").mapInPandas(mark, "doc_id long, start int, windows int")
+
+
 def _compare_windows(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
     """doc_id, start, windows: the windows of ``unsure`` that occur twice or more.
 
     ``unsure`` has anchor, n (segments with it), doc_id, start, windows and
     copies, up to 2.
     """
-    def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                hashes, = rolling_hashes(np.frombuffer(row.bytes, np.uint8), (length,))
-                yield pd.DataFrame({"doc_id": row.doc_id, "start": np.arange(row.start, row.start + row.windows),
-                                    "hash": hashes.view(np.int64), "copies": row.copies})
-
     cut = stored(_cut_segments(docs, unsure, length), "unsure-segments")
     few = cut.filter(F.col("n") <= CROWD)
     n_groups = few.count() // SEGMENTS_PER_GROUP + 1
     in_task = few.groupBy(F.pmod("anchor", F.lit(n_groups))).applyInPandas(
         lambda group: _compare_in_task(group, length), "doc_id long, start int, windows int")
-    windows = cut.filter(F.col("n") > CROWD).mapInPandas(hash_windows, "doc_id long, start int, hash long, copies int")
-    repeated = windows.groupBy("hash").agg(F.sum("copies").alias("n")).filter("n > 1")
-    return in_task.union(windows.join(repeated, "hash").select("doc_id", "start", F.lit(1)))
+    return in_task.union(_compare_by_shuffle(cut.filter(F.col("n") > CROWD), length))
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
