@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def _date(value) -> Column:
@@ -27,16 +27,16 @@ def date_spine(accounts: DataFrame, as_of, start_col: str = "start_date", day_co
     return accounts.withColumn(day_col, F.explode(F.sequence(start, end)))
 
 
-def month_calendar(bounds: DataFrame, first_col: str, last_col: str, month_col: str = "month") -> DataFrame:
-    """Explode ``[first, last]`` month bounds into one row per month end.
+def fill_months(df: DataFrame, keys: list[str], values: list[str], month_col: str = "month") -> DataFrame:
+    """One row per month end from each key's first to its last month, with 0 for missing or NULL values.
 
-    ``first_col`` and ``last_col`` hold any date inside the first and last
-    month; the output column holds each month's last day.
+    ``month_col`` holds one date per key and month. Each row also yields the
+    missing months up to the next one, so the input is read once.
     """
-    first = F.trunc(F.col(first_col), "month")
-    last = F.trunc(F.col(last_col), "month")
-    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    return (bounds
-            .withColumn(month_col, F.explode(months))
-            .withColumn(month_col, F.last_day(F.col(month_col)))
-            .drop(first_col, last_col))
+    month = F.trunc(month_col, "month")
+    upcoming = F.lead(month).over(Window.partitionBy(*keys).orderBy(month))
+    months = F.sequence(month, F.coalesce(F.add_months(upcoming, -1), month), F.expr("INTERVAL 1 MONTH"))
+    return (df.select(*keys, *values, months.alias("_months"))
+            .select(*keys, *values, F.posexplode("_months").alias("_gap", "_month"))
+            .select(*keys, F.last_day("_month").alias(month_col),
+                    *[F.when(F.col("_gap") == 0, F.coalesce(F.col(v), F.lit(0.0))).otherwise(F.lit(0.0)).alias(v) for v in values]))

@@ -39,29 +39,28 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], col: str, bins: in
     are equal). Bin k holds lo + (k-1)w <= x < lo + kw, the maximum falls in
     the last bin. Output: keys, bin, bin_lo, bin_hi, n.
     """
-    vals = df.select(*keys, F.col(col).alias("_x")).where(F.col("_x").isNotNull())
-    bounds = (vals.groupBy(*keys)
-              .agg(F.min("_x").alias("_lo0"), F.max("_x").alias("_hi0"))
-              .withColumn("_lo", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")))
-              .withColumn("_hi", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")))
-              .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
-              .select(*keys, "_lo", "_hi", "_w"))
-    guess = F.least(F.greatest(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.lit(1)), F.lit(bins))
+    per_key = Window.partitionBy(*keys)
+    same = F.min("_x").over(per_key) == F.max("_x").over(per_key)
+    half = F.when(same, F.lit(0.5)).otherwise(F.lit(0.0))
+    vals = (df.select(*keys, F.col(col).alias("_x")).where(F.col("_x").isNotNull())
+            .withColumns({"_lo": F.min("_x").over(per_key) - half, "_hi": F.max("_x").over(per_key) + half})
+            .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins)))
+    # Next to a huge value the half is lost and the width is zero; all values are then the maximum.
+    place = F.try_divide(F.col("_x") - F.col("_lo"), F.col("_w"))
+    guess = F.least(F.greatest(F.floor(place) + 1, F.lit(1)), F.lit(bins))
     # Correct the arithmetic guess against the bin edges themselves.
     fixed = (F.when(F.col("_x") >= F.col("_hi"), F.lit(bins))
              .when(F.col("_x") < _lower_edge(F.col("_k")), F.col("_k") - 1)
              .when((F.col("_k") < bins) & (F.col("_x") >= _lower_edge(F.col("_k") + 1)), F.col("_k") + 1)
              .otherwise(F.col("_k")))
-    counts = (vals.join(bounds, list(keys))
-              .withColumn("_k", guess.cast("int"))
-              .withColumn("bin", F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int"))
-              .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n")))
-    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    return (grid.join(counts, list(keys) + ["bin"], "left")
-            .select(*keys, "bin",
-                    (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_lo"),
-                    (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_hi"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+    counts = F.array(*[F.count(F.when(F.col("_bin") == k, F.lit(1))) for k in range(1, bins + 1)])
+    return (vals.withColumn("_k", guess.cast("int"))
+            .withColumn("_bin", F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
+            .groupBy(*keys, "_lo", "_w").agg(counts.alias("_counts"))
+            .select(*keys, "_lo", "_w", F.posexplode("_counts").alias("_at", "n"))
+            .select(*keys, (F.col("_at") + 1).alias("bin"),
+                    (F.col("_lo") + F.col("_at") * F.col("_w")).alias("bin_lo"),
+                    (F.col("_lo") + (F.col("_at") + 1) * F.col("_w")).alias("bin_hi"), "n"))
 
 
 def _lower_edge(k):

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from coffer.functions.calendar import month_start
 from coffer.operators.calendar import date_spine
-from coffer.operators.joins import broadcast_if_small
 from coffer.operators.ranking import top_n_per_group
 from coffer.plans.ledger import decode_sales, sales_from_events, treasury_balance_changes
 from coffer.plans.prices import daily_price, day_after, resolve_as_of
@@ -140,18 +139,22 @@ def _with_market_cap(frame: DataFrame) -> DataFrame:
             .withColumn("equity", -F.col("market_cap")))
 
 
-def _closing_facts(balances, treasuries, until) -> DataFrame:
-    return closing_balances(balances, treasuries, until).select("account_id", "day", "closing_bal")
+def _closing_facts(balances, treasuries) -> DataFrame:
+    # The calendar bounds the days: a treasury that starts after the report date has its first day.
+    return closing_balances(balances, treasuries).select("account_id", "day", "closing_bal")
 
 
 def _sales_facts(logs, treasuries, until, events=None) -> DataFrame:
-    sales = decode_sales(logs, treasuries, until) if events is None else sales_from_events(events)
+    if events is None:
+        sales = decode_sales(logs, treasuries, until)
+    else:
+        sales = sales_from_events(events.where(F.col("block_timestamp") < F.lit(until)))
     return (daily_sales(sales)
             .select("account_id", "day", "sale_value_coins", "unique_units", F.lit(True).alias("_has_sales")))
 
 
 def _prices(prices: DataFrame) -> DataFrame:
-    return broadcast_if_small(daily_price(prices))
+    return daily_price(prices)
 
 
 def _join_day(frame: DataFrame, facts: DataFrame) -> DataFrame:
@@ -164,8 +167,7 @@ def filled_daily_balances(treasuries: DataFrame, balances: DataFrame, as_of) ->
     Columns: account_id, day, balance (NULL before the first change on or
     after the start date), changed.
     """
-    until = day_after(as_of)
-    frame = _join_day(statement_spine(treasuries, as_of), _closing_facts(balances, treasuries, until))
+    frame = _join_day(statement_spine(treasuries, as_of), _closing_facts(balances, treasuries))
     return _with_balance(frame).select("account_id", "day", "balance", "changed")
 
 
@@ -174,8 +176,7 @@ def daily_assets(treasuries: DataFrame, balances: DataFrame, prices: DataFrame,
 
     Columns: account_id, day, assets.
     """
-    until = day_after(as_of)
-    frame = _join_day(statement_spine(treasuries, as_of), _closing_facts(balances, treasuries, until))
+    frame = _join_day(statement_spine(treasuries, as_of), _closing_facts(balances, treasuries))
     frame = _with_balance(frame).join(_prices(prices), ["symbol", "day"], "left")
     return frame.select("account_id", "day", (F.col("balance") * F.col("avg_price")).alias("assets"))
 
@@ -230,7 +231,7 @@ def daily_balance_sheet(treasuries: DataFrame, balances: DataFrame, logs: DataFr
     as_of = resolve_as_of(prices, as_of)
     until = day_after(as_of)
     frame = statement_spine(treasuries, as_of)
-    frame = _join_day(frame, _closing_facts(balances, treasuries, until))
+    frame = _join_day(frame, _closing_facts(balances, treasuries))
     frame = _join_day(frame, _sales_facts(logs, treasuries, until, events))
     frame = frame.join(_prices(prices), ["symbol", "day"], "left")
     frame = _with_market_cap(_with_units(_with_balance(frame)))

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from coffer.functions.calendar import month_start, utc_date
 from coffer.functions.hexwords import to_coins
-from coffer.operators.calendar import month_calendar
-from coffer.operators.joins import broadcast_if_small
+from coffer.operators.calendar import fill_months
 from coffer.operators.ranking import top_n_per_group
 from coffer.plans.ledger import matched_events, treasury_inflows
 from coffer.plans.prices import monthly_price
@@ -54,11 +53,11 @@ def monthly_expenses(expenses: DataFrame) -> DataFrame:
 
 def _symbol_prices(treasuries: DataFrame, prices: DataFrame) -> DataFrame:
     """Each treasury's monthly price, as (account_id, month, avg_price), small enough to broadcast."""
-    return broadcast_if_small(monthly_price(prices))
+    return monthly_price(prices)
 
 
 def _account_symbols(treasuries: DataFrame) -> DataFrame:
-    return broadcast_if_small(matching_keys(treasuries).select("account_id", "symbol"))
+    return matching_keys(treasuries).select("account_id", "symbol")
 
 
 def _revenue(inflows_m: DataFrame, auctions_m: DataFrame) -> DataFrame:
@@ -172,13 +171,12 @@ def latest_statement_periods(statement: DataFrame, n: int = 12) -> DataFrame:
                          "net_income_eth", "net_income_usd")
 
 
-def payload_quality_report(sales: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Per treasury, month and kind ('sale' or 'expense'): events, undecodable events and their share."""
-    events = (sales.select("account_id", month_start("day").alias("month"), F.lit("sale").alias("kind"), "decode_ok")
-              .unionByName(expenses.select("account_id", "month", F.lit("expense").alias("kind"), "decode_ok")))
-    return (events.groupBy("account_id", "month", "kind")
+def payload_quality_report(events: DataFrame) -> DataFrame:
+    """Per treasury, month and kind ('sale' or 'expense') of ``matched_events``: events, undecodable events and their share."""
+    decoded = F.col("amount_raw").isNotNull() & ((F.col("kind") == "expense") | F.col("unit_id").isNotNull())
+    return (events.groupBy("account_id", month_start(utc_date("block_timestamp")).alias("month"), "kind")
             .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.count(F.when(~F.col("decode_ok"), F.lit(1))).alias("n_failed"))
+                 F.count(F.when(~decoded, F.lit(1))).alias("n_failed"))
             .withColumn("failed_share", F.col("n_failed") / F.col("n_events")))
 
 
@@ -188,8 +186,4 @@ def monthly_income_resampled(statement: DataFrame) -> DataFrame:
     Months between a treasury's first and last statement month without a row
     give 0; NULL values read as 0.
     """
-    bounds = statement.groupBy("account_id").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-    calendar = month_calendar(bounds, "_first", "_last")
-    usd = statement.select("account_id", F.last_day("month").alias("month"), *USD_COLUMNS)
-    return (calendar.join(usd, ["account_id", "month"], "left")
-            .select("account_id", "month", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in USD_COLUMNS]))
+    return fill_months(statement, ["account_id"], list(USD_COLUMNS))

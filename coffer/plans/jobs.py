@@ -119,6 +119,13 @@ def market_cap_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
                                tb.read_hourly_prices(spark, data_dir), as_of)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a statement as a new table under the shared folder and read it back in the order it was written."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- balance sheet ---------------------------------------------------------------------------
 
 def balance_sheet_frame(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -129,12 +136,13 @@ def balance_sheet_frame(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 
 def daily_balance_sheet(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Daily balance sheet of every treasury, newest day first within each account.
+    """Write and return the daily balance sheet of every treasury, newest day first within each account.
 
     The sheet's windows already place each account in one partition, so the
     order is a sort within partitions: no extra shuffle or sampling pass.
     """
-    return balance_sheet_frame(spark, data_dir, as_of).sortWithinPartitions("account_id", F.col("day").desc())
+    sheet = balance_sheet_frame(spark, data_dir, as_of).sortWithinPartitions("account_id", F.col("day").desc())
+    return _written(sheet, "daily-balance-sheet")
 
 
 def monthly_balance_sheet(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -182,9 +190,10 @@ def income_statement_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly income statement of every treasury, newest month first within each account."""
-    return (income_statement_frame(spark, data_dir).repartition("account_id")
-            .sortWithinPartitions("account_id", F.col("month").desc()))
+    """Write and return the monthly income statement of every treasury, newest month first within each account."""
+    statement = (income_statement_frame(spark, data_dir).repartition("account_id")
+                 .sortWithinPartitions("account_id", F.col("month").desc()))
+    return _written(statement, "monthly-income-statement")
 
 
 def latest_statement_periods(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
@@ -194,7 +203,7 @@ def latest_statement_periods(spark: SparkSession, data_dir: str, n: int = 12) ->
 
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale and expense events per treasury and month, and how many failed to decode."""
-    return inc.payload_quality_report(decode_sales(spark, data_dir), decode_expenses(spark, data_dir))
+    return inc.payload_quality_report(ledger.matched_events(tb.read_event_logs(spark, data_dir), tb.read_treasuries(spark, data_dir)))
 
 
 def monthly_income_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,8 +263,8 @@ def staking_revenue_daily(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 def staking_accruals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Daily simple and compound yield for every treasury and scenario."""
-    return accruals_frame(spark, data_dir, as_of).select(*stk.ACCRUAL_COLUMNS)
+    """Write and return the daily simple and compound yield for every treasury and scenario."""
+    return _written(accruals_frame(spark, data_dir, as_of).select(*stk.ACCRUAL_COLUMNS), "staking-accruals")
 
 
 def pro_forma_assets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -407,7 +416,8 @@ def balance_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 def approx_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct units sold per treasury and day."""
-    return apx.approx_daily_units(decode_sales(spark, data_dir))
+    events = ledger.matched_events(tb.read_event_logs(spark, data_dir), tb.read_treasuries(spark, data_dir), keep_copies=True)
+    return apx.approx_daily_units(ledger.sales_from_events(events))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,22 +10,13 @@ projection of the few matching rows.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, functions as F
 
 from coffer.functions.calendar import month_start, utc_date
 from coffer.functions.hexwords import decode_uint, hex_word, is_hex_word, to_coins
-from coffer.functions.identifiers import LOWER_ADDRESS_RE
-from coffer.operators.joins import broadcast_if_small
 from coffer.sources.registry import matching_keys
 
-# Registries with at most this many distinct addresses also add the address
-# list as a scan filter: with event tables clustered by address (as the
-# ingestion job writes them) Parquet skips the row groups, and with them the
-# large payload column, of every other contract.
-ADDRESS_FILTER_MAX = 1_000
-
 SALE_UNIT_WORD = 0
 SALE_AMOUNT_WORD = 2
 EXPENSE_AMOUNT_WORD = 7
@@ -36,23 +27,6 @@ def _before(df: DataFrame, col: str, until: dt.datetime | None) -> DataFrame:
     return df if until is None else df.where(F.col(col) < F.lit(until))
 
 
-def _address_filter(keys: DataFrame, fact_col: str, key_col: str):
-    """A pushable ``fact_col IN (...)`` over the registry's addresses.
-
-    None when there are too many addresses, or when one is not a plain
-    hex address (the join alone then decides, so nothing is lost).
-    """
-    # Read afresh on every build: a cached list would miss treasuries
-    # registered since, and the filter would then drop their events.
-    addresses = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-    values = sorted(r[0] for r in addresses.limit(ADDRESS_FILTER_MAX + 1).collect())
-    if not values or len(values) > ADDRESS_FILTER_MAX:
-        return None
-    if not all(re.fullmatch(LOWER_ADDRESS_RE, v) for v in values):
-        return None
-    return F.expr(f"{fact_col} IN ({', '.join(repr(v) for v in values)})")
-
-
 def event_keys(treasuries: DataFrame) -> DataFrame:
     """Registry rows as (account_id, kind, _addr, _topic) for the two event kinds.
 
@@ -67,7 +41,8 @@ def event_keys(treasuries: DataFrame) -> DataFrame:
     return sales.unionByName(expenses).where(F.col("_addr").isNotNull())
 
 
-def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
+def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None,
+                   keep_copies: bool = False) -> DataFrame:
     """Decoded sale and expense logs of every treasury, one row per (account, kind, log).
 
     One broadcast join matches both kinds, so a statement needing sales and
@@ -77,22 +52,20 @@ def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
     key, which spreads even the busiest treasury and day over transaction
     hashes, with copies collapsing map-side. Columns: account_id, kind,
     tx_hash, event_index, block_timestamp, unit_id (sales only), amount_raw.
+    ``keep_copies`` leaves repeated logs in and so needs no shuffle, for uses
+    that copies cannot change.
     """
-    registry = event_keys(treasuries)
-    keys = broadcast_if_small(registry)
+    keys = event_keys(treasuries)
     logs = _before(logs, "block_timestamp", until)
-    hint = _address_filter(registry, "contract_address", "_addr")
-    if hint is not None:
-        logs = logs.where(hint)
     cond = (F.col("contract_address") == F.col("_addr")) & (F.get(F.col("topics"), 0) == F.col("_topic"))
     sale = F.col("kind") == "sale"
     unit_word = hex_word("data", SALE_UNIT_WORD)
     amount_word = F.when(sale, hex_word("data", SALE_AMOUNT_WORD)).otherwise(hex_word("data", EXPENSE_AMOUNT_WORD))
-    return (logs.join(keys, cond)
+    events = (logs.join(keys, cond)
             .select("account_id", "kind", "tx_hash", "event_index", "block_timestamp",
                     F.when(sale & is_hex_word(unit_word), F.lower(unit_word)).alias("unit_id"),
-                    decode_uint(amount_word).alias("amount_raw"))
-            .dropDuplicates(["account_id", "kind", "tx_hash", "event_index"]))
+                    decode_uint(amount_word).alias("amount_raw")))
+    return events if keep_copies else events.dropDuplicates(["account_id", "kind", "tx_hash", "event_index"])
 
 
 def decode_sales(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
@@ -140,7 +113,7 @@ def treasury_inflows(traces: DataFrame, treasuries: DataFrame, until: dt.datetim
     Columns: account_id, tx_hash, trace_index, block_timestamp, day, month,
     value, tx_status, trace_type.
     """
-    keys = broadcast_if_small(matching_keys(treasuries)
+    keys = (matching_keys(treasuries)
                               .select("account_id", F.col("treasury_address").alias("to_address")))
     traces = _before(traces, "block_timestamp", until)
     return (traces.join(keys, "to_address")
@@ -159,7 +132,7 @@ def treasury_balance_changes(balances: DataFrame, treasuries: DataFrame,
 
     Columns: account_id, balance_change_id, block_number, block_timestamp, day, current_bal.
     """
-    keys = broadcast_if_small(matching_keys(treasuries)
+    keys = (matching_keys(treasuries)
                               .select("account_id", F.col("treasury_address").alias("user_address")))
     balances = _before(balances, "block_timestamp", until)
     return (balances.join(keys, "user_address")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from coffer.operators.joins import broadcast_if_small
 from coffer.plans.balance_sheet import closing_balances
 from coffer.plans.ledger import decode_expenses, treasury_inflows
 from coffer.plans.prices import day_after
@@ -35,7 +34,7 @@ def balance_reconciliation(treasuries: DataFrame, balances: DataFrame, logs: Dat
                .groupBy("account_id", "day").agg(F.sum("value").alias("inflow_coins")))
     expenses = (decode_expenses(logs, treasuries, until)
                 .groupBy("account_id", "day").agg(F.sum("amount_coins").alias("expense_coins")))
-    starts = broadcast_if_small(matching_keys(treasuries).select("account_id", "start_date"))
+    starts = matching_keys(treasuries).select("account_id", "start_date")
     days = (closing.join(inflows, ["account_id", "day"], "full")
             .join(expenses, ["account_id", "day"], "full")
             .join(starts, "account_id")

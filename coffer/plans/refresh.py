@@ -22,7 +22,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from coffer.functions.calendar import month_start
-from coffer.operators.joins import broadcast_if_small
 from coffer.plans import balance_sheet as bs
 from coffer.plans import income as inc
 from coffer.plans import ledger
@@ -167,7 +166,7 @@ def _first_affected_days(spark: SparkSession, treasuries: DataFrame, fact_days:
     else:
         cand = cand.withColumn("_fact_day", F.lit(None).cast("date"))
     per_symbol = price_days.groupBy("symbol").agg(F.min("day").alias("_price_day"))
-    cand = cand.join(broadcast_if_small(per_symbol), "symbol", "left")
+    cand = cand.join(per_symbol, "symbol", "left")
     if sheet is not None:
         stored = sheet.groupBy("account_id").agg(F.max("day").alias("_stored_until"))
         cand = cand.join(stored, "account_id", "left")
@@ -224,7 +223,6 @@ def refresh_balance_sheet(spark: SparkSession, treasuries: DataFrame, balances:
 def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state, prices, sink, seq) -> None:
     window_start = first - dt.timedelta(days=bs.ROLLING_DAYS - 1)
     lo_month = dt.date(window_start.year, window_start.month, 1)
-    starts = broadcast_if_small(starts)
 
     # Calendar rows from 29 days before d0 (for the rolling window) to the report date.
     spine = (starts.withColumn("day", F.explode(F.sequence(
@@ -244,7 +242,7 @@ def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state
 
     frame = (spine.join(closing, ["account_id", "day"], "left")
              .join(daily, ["account_id", "day"], "left")
-             .join(broadcast_if_small(daily_price(prices)), ["symbol", "day"], "left"))
+             .join(daily_price(prices), ["symbol", "day"], "left"))
     if sheet is not None:
         seed = (sheet.select("account_id", "day", F.col("_balance").alias("_seed_balance"),
                              F.col("cumulative_units").alias("_seed_units"),

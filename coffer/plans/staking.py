@@ -28,8 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from coffer.operators.calendar import month_calendar
-from coffer.operators.joins import broadcast_if_small
+from coffer.operators.calendar import fill_months
 
 ACCRUAL_COLUMNS = ["account_id", "scenario_id", "day", "assets", "apr_daily", "staked_usd",
                    "simple_interest_daily", "simple_interest_accumulated", "compound_balance",
@@ -46,7 +45,7 @@ def _running():
 
 def accrual_days(sheet: DataFrame, rates: DataFrame) -> DataFrame:
     """Balance-sheet days with valued assets and a daily rate: account_id, day, assets, apr_daily."""
-    day_rates = broadcast_if_small(rates.select("day", "apr_daily"))
+    day_rates = rates.select("day", "apr_daily")
     return (sheet.where(F.col("assets").isNotNull())
             .select("account_id", "day", "assets")
             .join(day_rates, "day"))
@@ -186,9 +185,4 @@ def monthly_yield(accruals: DataFrame) -> DataFrame:
     sums = (accruals.groupBy(*keys, F.last_day("day").alias("month"))
             .agg(F.sum("simple_interest_daily").alias("simple_interest"),
                  F.sum("staking_revenue").alias("staking_revenue")))
-    bounds = sums.groupBy(*keys).agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-    return (month_calendar(bounds, "_first", "_last")
-            .join(sums, keys + ["month"], "left")
-            .select(*keys, "month",
-                    F.coalesce(F.col("simple_interest"), F.lit(0.0)).alias("simple_interest"),
-                    F.coalesce(F.col("staking_revenue"), F.lit(0.0)).alias("staking_revenue")))
+    return fill_months(sums, keys, ["simple_interest", "staking_revenue"])

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 from coffer.functions.calendar import utc_date
 
 # Observation time formats the service has used, both in UTC.
-TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss.SSS z", "yyyy-MM-dd'T'HH:mm:ssX")
+TIME_FORMATS = {
+    r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3} UTC\z": "yyyy-MM-dd HH:mm:ss.SSS z",
+    r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z": "yyyy-MM-dd'T'HH:mm:ssX",
+}
 
 
 def parse_obs_time(text: Column) -> Column:
     """The UTC instant of an observation time text, NULL when unreadable."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+    return F.coalesce(*[F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt))) for shape, fmt in TIME_FORMATS.items()])
 
 
 def reply_observations(replies: DataFrame) -> DataFrame:

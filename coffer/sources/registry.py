@@ -52,7 +52,7 @@ def register_treasuries(treasuries: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = treasuries.withColumn("reason", quarantine_reason(treasuries))
     valid = (tagged.where(F.col("reason").isNull())
              .select("account_id",
-                     F.trim("name").alias("name"),
+                     F.regexp_replace("name", r"^\s+|\s+\z", "").alias("name"),
                      F.lower("treasury_address").alias("treasury_address"),
                      F.lower("auction_address").alias("auction_address"),
                      F.lower("sale_topic").alias("sale_topic"),

@@ -16,7 +16,7 @@ from coffer.operators import (
     forward_fill,
     gap_days,
     max_and_mean_of_rest,
-    month_calendar,
+    fill_months,
 )
 from coffer.sources.rates import daily_rates, ingest_rate_replies
 from coffer.sources.schemas import RATE_REPLIES
@@ -55,10 +55,18 @@ def test_date_spine_start_after_as_of_keeps_one_row(spark):
     assert rows == {1: (1, dt.date(2024, 3, 1)), 2: (3, dt.date(2024, 2, 27))}
 
 
-def test_month_calendar_by_month_end(spark):
-    bounds = spark.createDataFrame([(1, dt.date(2024, 1, 1), dt.date(2024, 4, 1))], "k int, a date, b date")
-    months = [r.month for r in month_calendar(bounds, "a", "b").orderBy("month").collect()]
-    assert months == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31), dt.date(2024, 4, 30)]
+def test_months_are_filled_with_zeros_in_place(spark):
+    df = spark.sql("""SELECT * FROM VALUES (1, DATE'2024-01-01', 5.0D), (1, DATE'2024-04-01', NULL), (2, DATE'2023-12-01', 1.0D)
+                      AS t(k, month, v)""")
+    found = [(r.k, r.month.isoformat(), r.v) for r in fill_months(df, ["k"], ["v"]).orderBy("k", "month").collect()]
+    assert found == [(1, "2024-01-31", 5.0), (1, "2024-02-29", 0.0), (1, "2024-03-31", 0.0), (1, "2024-04-30", 0.0),
+                     (2, "2023-12-31", 1.0)]
+
+
+def test_histogram_of_one_huge_value_is_in_the_last_bin(spark):
+    df = spark.sql("SELECT 1 AS k, 1e20D AS x")
+    counts = [r.n for r in equal_width_histogram(df, ["k"], "x").orderBy("bin").collect()]
+    assert counts == [0] * 19 + [1]
 
 
 def test_forward_fill_keeps_leading_nulls(spark):
