@@ -128,8 +128,9 @@ def _compare_by_shuffle(crowded: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
-                yield pd.DataFrame({"anchor": np.repeat(part["anchor"], part["windows"]), "copies": np.repeat(part["copies"], part["windows"]),
-                                    "hash": _window_hashes(part, length).view(np.int64)})
+                found = pd.DataFrame({"anchor": np.repeat(part["anchor"].to_numpy(), part["windows"]), "copies": np.repeat(part["copies"].to_numpy(), part["windows"]),
+                                      "hash": _window_hashes(part, length).view(np.int64)})
+                yield found.groupby(["anchor", "hash"], as_index=False, sort=False)["copies"].sum()[["anchor", "copies", "hash"]]
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
