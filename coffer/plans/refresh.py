@@ -12,12 +12,18 @@ rows.
 
 Prices carry no load time; each run compares the price aggregates with the
 snapshot kept by the previous run and treats days or months whose price
-changed as affected.
+changed as affected. The registry is compared in the same way: an account
+registered anew, or with other addresses, signatures, symbol or start date,
+has its whole history read again. Facts name the registration under which
+they were found, so those of an outdated one no longer count.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -29,21 +35,64 @@ from coffer.plans.prices import daily_price, monthly_price, resolve_as_of
 from coffer.sources.registry import matching_keys
 from coffer.streaming import store
 
-SALE_KEYS = ["account_id", "tx_hash", "event_index"]
-TRACE_KEYS = ["account_id", "tx_hash", "trace_index"]
-CHANGE_KEYS = ["account_id", "balance_change_id"]
-
-
-def _progress(spark: SparkSession, store_dir: str):
-    """The latest progress row (seq, loaded_until_us, as_of), or None before the first run."""
-    table = store.read_table(spark, f"{store_dir}/_progress")
-    if table is None:
-        return None
-    return table.agg(F.max_by(F.struct("seq", "loaded_until_us", "as_of"), "seq").alias("p")).first()["p"]
-
-
-def _seq(previous) -> int:
-    return 0 if previous is None else previous["seq"] + 1
+REGISTRATION = "registration"
+SALE_KEYS = ["account_id", "tx_hash", "event_index", REGISTRATION]
+TRACE_KEYS = ["account_id", "tx_hash", "trace_index", REGISTRATION]
+CHANGE_KEYS = ["account_id", "balance_change_id", REGISTRATION]
+
+
+@dataclass(frozen=True)
+class _Run:
+    """One refresh run: its id, the last finished run, and what changed in the registry since then."""
+
+    id: str
+    seq: int
+    previous: str | None
+    after: int | None
+    current: DataFrame
+    added: DataFrame | None
+    outdated: DataFrame | None
+
+
+def _registrations(treasuries: DataFrame) -> DataFrame:
+    """(account_id, registration): a hash of all that is registered for an account."""
+    keys = matching_keys(treasuries).distinct()
+    return (keys.withColumn(REGISTRATION, F.xxhash64(*keys.columns))
+            .groupBy("account_id").agg(F.bit_xor(REGISTRATION).alias(REGISTRATION)))
+
+
+def _start_run(spark: SparkSession, treasuries: DataFrame, store_dir: str) -> _Run:
+    """Compare with the last run that recorded its progress; leftovers of stopped runs are never read."""
+    run = uuid.uuid4().hex
+    folder = f"{store_dir}/_registrations/run="
+    registrations = _registrations(treasuries)
+    registrations.write.parquet(folder + run)
+    current = spark.read.schema(registrations.schema).parquet(folder + run)
+    progress = store.read_table(spark, f"{store_dir}/_progress")
+    last = progress and progress.agg(F.max_by(F.struct("seq", "run", "loaded_until_us"), "seq").alias("p")).first()["p"]
+    if not last:
+        return _Run(run, 0, None, None, current, None, None)
+    before = spark.read.schema(registrations.schema).parquet(folder + last["run"])
+    both = ["account_id", REGISTRATION]
+    added, outdated = current.join(before, both, "left_anti"), before.join(current, both, "left_anti")
+    return _Run(run, last["seq"] + 1, last["run"], last["loaded_until_us"], current,
+                None if added.isEmpty() else added, None if outdated.isEmpty() else outdated)
+
+
+def _new_facts(run: _Run, decode: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame, treasuries: DataFrame,
+               until: int | None) -> DataFrame:
+    """Facts of the rows loaded since the last run, and of all older rows for accounts registered since then."""
+    facts = decode(_loaded_between(rows, run.after, until), treasuries)
+    if run.after is not None and run.added is not None:
+        older = decode(_loaded_between(rows, None, run.after), treasuries.join(run.added, "account_id", "left_semi"))
+        facts = facts.unionByName(older)
+    return facts.withColumn(store.MONTH, month_start("day")).join(run.current, "account_id").checkpoint()
+
+
+def _stored_facts(run: _Run, facts: DataFrame, path: str) -> DataFrame:
+    """The stored facts of current registrations; ``facts`` gives their columns, as the table may have no rows."""
+    return (facts.sparkSession.read.schema(facts.schema).parquet(path)
+            .join(run.current, ["account_id", REGISTRATION], "left_semi"))
 
 
 def _micros(value) -> int | None:
@@ -73,32 +122,25 @@ def _new_cutoff(until_us: int | None, *frames: DataFrame) -> int | None:
     return max(highs) if highs else None
 
 
-def _record_progress(spark: SparkSession, store_dir: str, seq: int, loaded_until_us: int | None,
-                     as_of: dt.date | None, previous) -> None:
-    if loaded_until_us is None and previous is not None:
-        loaded_until_us = previous["loaded_until_us"]
-    row = [(seq, loaded_until_us, as_of)]
-    (spark.createDataFrame(row, "seq bigint, loaded_until_us bigint, as_of date")
+def _record_progress(spark: SparkSession, store_dir: str, run: _Run, loaded_until_us: int | None) -> None:
+    row = [(run.seq, run.id, run.after if loaded_until_us is None else loaded_until_us)]
+    (spark.createDataFrame(row, "seq bigint, run string, loaded_until_us bigint")
      .write.mode("append").parquet(f"{store_dir}/_progress"))
 
 
-def _changed_prices(spark: SparkSession, current: DataFrame, path: str, period: str, seq: int,
-                    previous_run) -> DataFrame:
-    """(symbol, period) whose mean price differs from the previous run's snapshot.
+def _changed_prices(spark: SparkSession, prices: DataFrame, path: str, period: str, run: _Run) -> DataFrame:
+    """(symbol, period) whose mean price differs from the last run's snapshot.
 
-    Each run keeps its own snapshot folder, ``<path>/run=<seq>``.
+    Each run keeps its own snapshot folder, ``<path>/run=<id>``.
     """
-    current = current.checkpoint()
-    previous = None if previous_run is None else store.read_table(spark, f"{path}/run={previous_run['seq']}")
-    if previous is None:
-        changed = current.select("symbol", period)
-    else:
-        changed = (current.alias("cur").join(previous.alias("prev"), ["symbol", period], "full")
-                   .where(~F.col("cur.avg_price").eqNullSafe(F.col("prev.avg_price")))
-                   .select("symbol", period))
-    changed = changed.checkpoint()
-    current.write.mode("append").parquet(f"{path}/run={seq}")
-    return changed
+    prices.write.parquet(f"{path}/run={run.id}")
+    current = spark.read.schema(prices.schema).parquet(f"{path}/run={run.id}")
+    if run.previous is None:
+        return current.select("symbol", period)
+    previous = spark.read.schema(prices.schema).parquet(f"{path}/run={run.previous}")
+    return (current.alias("cur").join(previous.alias("prev"), ["symbol", period], "full")
+            .where(~F.col("cur.avg_price").eqNullSafe(F.col("prev.avg_price")))
+            .select("symbol", period))
 
 
 # --- income statement -------------------------------------------------------------------------
@@ -115,38 +157,27 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
     read with ``coffer.streaming.store.read_current``.
     """
     sink = f"{store_dir}/income_statement"
-    states = {"inflows": f"{store_dir}/_inflows", "sales": f"{store_dir}/_sales",
-              "expenses": f"{store_dir}/_expenses"}
-    previous = _progress(spark, store_dir)
-    seq = _seq(previous)
-    after = None if previous is None else previous["loaded_until_us"]
+    run = _start_run(spark, treasuries, store_dir)
     until = _micros(loaded_until)
-    new_logs = _loaded_between(logs, after, until)
-    new_traces = _loaded_between(traces, after, until)
-    cutoff = _new_cutoff(until, new_logs, new_traces)
-
-    facts = {
-        "sales": ledger.decode_sales(new_logs, treasuries).withColumn(store.MONTH, month_start("day")),
-        "expenses": ledger.decode_expenses(new_logs, treasuries),
-        "inflows": ledger.treasury_inflows(new_traces, treasuries),
-    }
-    keys = {"sales": SALE_KEYS, "expenses": SALE_KEYS, "inflows": TRACE_KEYS}
-    months = set()
-    for name, df in facts.items():
-        df = df.checkpoint()
-        store.append_unseen(spark, df, states[name], keys[name])
-        months |= set(store.months_of(df))
-    changed = _changed_prices(spark, monthly_price(prices), f"{store_dir}/_month_prices", "month", seq, previous)
-    months |= {r["month"] for r in changed.select("month").distinct().collect()}
-    months = sorted(months)
+    cutoff = _new_cutoff(until, _loaded_between(logs, run.after, until), _loaded_between(traces, run.after, until))
+
+    months, parts = set(), []
+    for name, decode, rows, keys in (("_inflows", ledger.treasury_inflows, traces, TRACE_KEYS),
+                                     ("_sales", ledger.decode_sales, logs, SALE_KEYS),
+                                     ("_expenses", ledger.decode_expenses, logs, SALE_KEYS)):
+        facts, path = _new_facts(run, decode, rows, treasuries, cutoff), f"{store_dir}/{name}"
+        store.append_unseen(spark, facts, path, keys)
+        months |= set(store.months_of(facts))
+        if run.outdated is not None:
+            stored = spark.read.schema(facts.schema).parquet(path)
+            months |= set(store.months_of(stored.join(run.outdated, ["account_id", REGISTRATION], "left_semi")))
+        parts.append(_stored_facts(run, facts, path))
+    changed = _changed_prices(spark, monthly_price(prices), f"{store_dir}/_month_prices", "month", run)
+    months = sorted(months | set(store.months_of(changed)))
     if months:
-        parts = []
-        for name in ("inflows", "sales", "expenses"):
-            part = store.read_months(spark, states[name], months)
-            parts.append(part if part is not None else facts[name].limit(0))
-        statement = inc.income_statement(parts[0], parts[1], parts[2], treasuries, prices)
-        store.write_version(spark, statement, sink, seq)
-    _record_progress(spark, store_dir, seq, cutoff, None, previous)
+        statement = inc.income_statement(*[part.where(F.col(store.MONTH).isin(months)) for part in parts], treasuries, prices)
+        store.write_version(spark, statement, sink, emptied=months)
+    _record_progress(spark, store_dir, run, cutoff)
     return sink
 
 
@@ -194,33 +225,32 @@ def refresh_balance_sheet(spark: SparkSession, treasuries: DataFrame, balances:
     """
     as_of = resolve_as_of(prices, as_of)
     sink = f"{store_dir}/balance_sheet"
-    changes_state, sales_state = f"{store_dir}/_changes", f"{store_dir}/_sales"
-    previous = _progress(spark, store_dir)
-    seq = _seq(previous)
-    after = None if previous is None else previous["loaded_until_us"]
+    changes_path, sales_path = f"{store_dir}/_changes", f"{store_dir}/_sales"
+    run = _start_run(spark, treasuries, store_dir)
     until = _micros(loaded_until)
-    new_balances = _loaded_between(balances, after, until)
-    new_logs = _loaded_between(logs, after, until)
-    cutoff = _new_cutoff(until, new_balances, new_logs)
-
-    changes = (ledger.treasury_balance_changes(new_balances, treasuries)
-               .withColumn(store.MONTH, month_start("day")).checkpoint())
-    sales = ledger.decode_sales(new_logs, treasuries).withColumn(store.MONTH, month_start("day")).checkpoint()
-    store.append_unseen(spark, changes, changes_state, CHANGE_KEYS)
-    store.append_unseen(spark, sales, sales_state, SALE_KEYS)
-    price_days = _changed_prices(spark, daily_price(prices), f"{store_dir}/_day_prices", "day", seq, previous)
-
-    sheet = store.read_current(spark, sink)
+    cutoff = _new_cutoff(until, _loaded_between(balances, run.after, until), _loaded_between(logs, run.after, until))
+
+    changes = _new_facts(run, ledger.treasury_balance_changes, balances, treasuries, cutoff)
+    sales = _new_facts(run, ledger.decode_sales, logs, treasuries, cutoff)
+    store.append_unseen(spark, changes, changes_path, CHANGE_KEYS)
+    store.append_unseen(spark, sales, sales_path, SALE_KEYS)
+    price_days = _changed_prices(spark, daily_price(prices), f"{store_dir}/_day_prices", "day", run)
+
+    sheet, emptied = store.read_current(spark, sink), []
+    if sheet is not None and run.outdated is not None:
+        emptied = store.months_of(sheet.join(run.outdated, "account_id", "left_semi"))
+        sheet = sheet.join(run.outdated, "account_id", "left_anti")
     starts = _first_affected_days(spark, treasuries, [changes, sales], price_days, sheet)
     starts = starts.where(F.col("d0") <= F.greatest(F.col("start_date"), F.lit(as_of))).checkpoint()
     first = starts.agg(F.min("d0")).first()[0]
-    if first is not None:
-        _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state, prices, sink, seq)
-    _record_progress(spark, store_dir, seq, cutoff, as_of, previous)
+    if first is not None or emptied:
+        _rewrite_from(spark, starts, first or as_of, as_of, sheet, _stored_facts(run, changes, changes_path),
+                      _stored_facts(run, sales, sales_path), prices, sink, emptied)
+    _record_progress(spark, store_dir, run, cutoff)
     return sink
 
 
-def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state, prices, sink, seq) -> None:
+def _rewrite_from(spark, starts, first, as_of, sheet, changes, sales, prices, sink, emptied) -> None:
     window_start = first - dt.timedelta(days=bs.ROLLING_DAYS - 1)
     lo_month = dt.date(window_start.year, window_start.month, 1)
 
@@ -229,15 +259,12 @@ def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state
                 F.greatest(F.col("start_date"), F.date_sub(F.col("d0"), bs.ROLLING_DAYS - 1)),
                 F.greatest(F.col("start_date"), F.lit(as_of))))))
 
-    def stored_facts(path):
-        df = store.read_table(spark, path)
-        return df.where(F.col(store.MONTH) >= F.lit(lo_month))
-
-    closing = (stored_facts(changes_state).join(starts.select("account_id", "d0"), "account_id")
+    recent = F.col(store.MONTH) >= F.lit(lo_month)
+    closing = (changes.where(recent).join(starts.select("account_id", "d0"), "account_id")
                .where(F.col("day") >= F.col("d0")))
     last = F.max_by("current_bal", F.struct("block_timestamp", "block_number", "balance_change_id"))
     closing = closing.groupBy("account_id", "day").agg(last.alias("closing_bal"))
-    daily = (bs.daily_sales(stored_facts(sales_state))
+    daily = (bs.daily_sales(sales.where(recent))
              .select("account_id", "day", "sale_value_coins", "unique_units", F.lit(True).alias("_has_sales")))
 
     frame = (spine.join(closing, ["account_id", "day"], "left")
@@ -281,10 +308,12 @@ def _rewrite_from(spark, starts, first, as_of, sheet, changes_state, sales_state
                      month_start("day").alias(store.MONTH)))
 
     if sheet is not None:
-        affected_months = frame.select(store.MONTH).distinct()
-        kept = (sheet.join(affected_months, store.MONTH, "left_semi")
+        affected_months = frame.select(store.MONTH)
+        if emptied:
+            affected_months = affected_months.union(spark.createDataFrame([(m,) for m in emptied], f"{store.MONTH} date"))
+        kept = (sheet.join(affected_months.distinct(), store.MONTH, "left_semi")
                 .join(starts.select("account_id", "d0"), "account_id", "left")
                 .where(F.col("d0").isNull() | (F.col("day") < F.col("d0")))
                 .select(*frame.columns))
         frame = frame.unionByName(kept)
-    store.write_version(spark, frame, sink, seq)
+    store.write_version(spark, frame, sink, emptied)

@@ -72,8 +72,7 @@ def start_daily_sales(spark: SparkSession, logs_path: str, treasuries: DataFrame
         facts.unpersist()
         if months:
             sales = store.read_months(session, state, months)
-            store.write_version(session, bs.daily_sales(sales).withColumn(store.MONTH, month_start("day")),
-                                sink, batch_id)
+            store.write_version(session, bs.daily_sales(sales).withColumn(store.MONTH, month_start("day")), sink)
 
     return _start(_read_stream(spark, logs_path, schemas.EVENT_LOGS, max_files), handle, out_dir,
                   "daily_sales", trigger)
@@ -101,7 +100,7 @@ def start_closing_balances(spark: SparkSession, balances_path: str, treasuries:
             closing = (changes.groupBy("account_id", "day")
                        .agg(last.alias("closing_bal"), F.count_distinct("balance_change_id").alias("n_changes"))
                        .withColumn(store.MONTH, month_start("day")))
-            store.write_version(session, closing, sink, batch_id)
+            store.write_version(session, closing, sink)
 
     return _start(_read_stream(spark, balances_path, schemas.COIN_BALANCES, max_files), handle, out_dir,
                   "closing_balances", trigger)
@@ -119,8 +118,7 @@ def start_monthly_inflows(spark: SparkSession, traces_path: str, treasuries: Dat
         months = store.months_of(facts)
         facts.unpersist()
         if months:
-            store.write_version(session, inc.monthly_inflows(store.read_months(session, state, months)), sink,
-                                batch_id)
+            store.write_version(session, inc.monthly_inflows(store.read_months(session, state, months)), sink)
 
     return _start(_read_stream(spark, traces_path, schemas.VALUE_TRACES, max_files), handle, out_dir,
                   "monthly_inflows", trigger)
@@ -178,7 +176,7 @@ def start_income_statement(spark: SparkSession, logs_path: str, traces_path: str
         parts = [part if part is not None else empty[p].limit(0)
                  for part, p in zip(parts, (inflow_state, sales_state, exp_state))]
         statement = inc.income_statement(parts[0], parts[1], parts[2], treasuries, prices)
-        store.write_version(session, statement, sink, batch_id)
+        store.write_version(session, statement, sink)
 
     return _start(logs.unionByName(traces), handle, out_dir, "income_statement", trigger)
 
@@ -204,8 +202,7 @@ def start_rate_replies(spark: SparkSession, replies_path: str, out_dir: str, tri
         obs.unpersist()
         if months:
             newest = rt.newest_observations(store.read_months(session, state, months))
-            store.write_version(session, newest.withColumn(store.MONTH, month_start(utc_date("obs_time"))), sink,
-                                batch_id)
+            store.write_version(session, newest.withColumn(store.MONTH, month_start(utc_date("obs_time"))), sink)
 
     return _start(_read_stream(spark, replies_path, schemas.RATE_REPLIES, max_files), handle, out_dir,
                   "rate_replies", trigger)

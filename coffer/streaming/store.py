@@ -6,8 +6,9 @@ versioned: each batch or run writes the months it recomputed into a new
 version folder, ``<table>/v=<seq>_<id>/month=<m>/``, then appends one row
 per month to ``<table>/_manifest``. The current table is, for every month,
 the latest version listed in the manifest. A version whose write did not
-finish is never listed, so it is simply ignored, and a replayed batch
-writes a new version with the same content.
+finish is never listed, so it is simply ignored. Versions are numbered by the
+manifest itself, so whatever is written last is also what readers see, also
+after a stopped run or a replayed batch. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 MONTH = "month"
 VERSION = "v"
+#: What Spark reports for a missing folder, and for one without any rows.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_STORED:
+            raise
         return None
 
 
@@ -38,14 +43,14 @@ def months_of(facts: DataFrame) -> list:
 def append_unseen(spark: SparkSession, facts: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the facts whose key the table at ``path`` does not hold yet.
 
-    Facts carry a ``month`` column; the anti-join includes it, so only the
-    batch's months of the stored table are read.
+    Facts carry a ``month`` column; only the months of the new facts are read
+    from the stored table.
     """
-    facts = facts.dropDuplicates(list(keys) + [MONTH])
-    stored = read_table(spark, path)
-    if stored is not None:
-        facts = facts.join(stored.select(*keys, MONTH), list(keys) + [MONTH], "left_anti")
-    facts.write.mode("append").partitionBy(MONTH).parquet(path)
+    facts = facts.dropDuplicates(list(keys) + [MONTH]).persist()
+    stored = read_months(spark, path, months_of(facts))
+    unseen = facts if stored is None else facts.join(stored.select(*keys, MONTH), list(keys) + [MONTH], "left_anti")
+    unseen.write.mode("append").partitionBy(MONTH).parquet(path)
+    facts.unpersist()
 
 
 def read_months(spark: SparkSession, path: str, months: list) -> DataFrame | None:
@@ -69,27 +74,30 @@ def next_seq(spark: SparkSession, path: str) -> int:
     return 0 if top is None else top + 1
 
 
-def write_version(spark: SparkSession, result: DataFrame, path: str, seq: int) -> None:
-    """Write ``result`` (with a ``month`` column) as a new version holding just its months."""
+def write_version(spark: SparkSession, result: DataFrame, path: str, emptied: Sequence = ()) -> None:
+    """Write ``result`` (with a ``month`` column) as a new version holding just its months.
+
+    ``emptied`` names months that lose their stored rows unless ``result`` has some for them.
+    """
     result = result.persist()
     months = months_of(result)
-    if not months:
-        result.unpersist()
-        return
+    seq = next_seq(spark, path)
     version = f"{seq:012d}_{uuid.uuid4().hex[:8]}"
-    result.write.partitionBy(MONTH).parquet(f"{path}/{VERSION}={version}")
+    if months:
+        result.write.partitionBy(MONTH).parquet(f"{path}/{VERSION}={version}")
     result.unpersist()
-    rows = [(seq, version, m) for m in months]
-    (spark.createDataFrame(rows, f"seq bigint, version string, {MONTH} date")
-     .write.mode("append").parquet(f"{path}/_manifest"))
+    rows = [(seq, version, m) for m in months] + [(seq, None, m) for m in sorted(set(emptied) - set(months))]
+    if rows:
+        (spark.createDataFrame(rows, f"seq bigint, version string, {MONTH} date").coalesce(1)
+         .write.mode("append").parquet(f"{path}/_manifest"))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a versioned table: each month from its latest listed version."""
+    """The current rows of a versioned table: each month from its latest listed version. None if it has no rows."""
     manifest = _manifest(spark, path)
     if manifest is None:
         return None
-    latest = (manifest.groupBy(MONTH).agg(F.max_by("version", F.struct("seq", "version")).alias("version"))
-              .collect())
+    latest = (manifest.groupBy(MONTH).agg(F.max_by("version", "seq").alias("version"))
+              .where(F.col("version").isNotNull()).collect())
     paths = [f"{path}/{VERSION}={r['version']}/{MONTH}={r[MONTH].isoformat()}" for r in latest]
-    return spark.read.option("basePath", path).parquet(*paths).drop(VERSION)
+    return spark.read.option("basePath", path).parquet(*paths).drop(VERSION) if paths else None

@@ -50,24 +50,24 @@ class Tables:
     def price(self, when: str, price, symbol="R", token="0x" + "99" * 20):
         self.rows["hourly_prices"].append((ts(when), symbol, token, price))
 
-    def balance(self, when: str, bal: float, change_id=None, block=None):
+    def balance(self, when: str, bal: float, change_id=None, block=None, loaded=None):
         self._n += 1
         cid = change_id if change_id is not None else self._n
         self.rows["coin_balances"].append((cid, block if block is not None else cid, ts(when), TREASURY,
-                                           0.0, bal, ts(when)))
+                                           0.0, bal, ts(loaded or when)))
 
     def log(self, when: str, address: str, topics, data, loaded=None):
         self.rows["event_logs"].append((1, ts(when), self._tx(), 0, address, topics, data, ts(loaded or when)))
 
-    def sale(self, when: str, unit: int, coins: float):
-        self.log(when, AUCTION, [SALE_TOPIC], sale_data(unit, coins))
+    def sale(self, when: str, unit: int, coins: float, loaded=None):
+        self.log(when, AUCTION, [SALE_TOPIC], sale_data(unit, coins), loaded)
 
     def expense(self, when: str, coins: float):
         self.log(when, TREASURY, [EXPENSE_TOPIC], expense_data(coins))
 
-    def transfer(self, when: str, value: float, status="SUCCESS"):
+    def transfer(self, when: str, value: float, status="SUCCESS", loaded=None):
         self.rows["value_traces"].append((1, ts(when), self._tx(), 0, "0x" + "ee" * 20, TREASURY, value,
-                                          status, "CALL", ts(when)))
+                                          status, "CALL", ts(loaded or when)))
 
     def rate_reply(self, reply_id: int, fetched: str, observations):
         rows = [{"time": t, "apr_instant": a} for t, a in observations]

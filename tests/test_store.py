@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from coffer.streaming import store
 from coffer.workspace import fresh_dir
 
@@ -17,8 +19,8 @@ def _rows(df):
 def test_latest_version_wins_per_month(spark):
     path = fresh_dir(spark, "store-test")
     schema = "k int, month date, x double"
-    store.write_version(spark, spark.createDataFrame([(1, JAN, 1.0), (1, FEB, 2.0)], schema), path, 0)
-    store.write_version(spark, spark.createDataFrame([(1, FEB, 5.0), (2, FEB, 6.0)], schema), path, 1)
+    store.write_version(spark, spark.createDataFrame([(1, JAN, 1.0), (1, FEB, 2.0)], schema), path)
+    store.write_version(spark, spark.createDataFrame([(1, FEB, 5.0), (2, FEB, 6.0)], schema), path)
     assert _rows(store.read_current(spark, path)) == [(1, JAN, 1.0), (1, FEB, 5.0), (2, FEB, 6.0)]
     assert store.next_seq(spark, path) == 2
 
@@ -26,7 +28,7 @@ def test_latest_version_wins_per_month(spark):
 def test_unlisted_version_is_ignored(spark):
     path = fresh_dir(spark, "store-test")
     schema = "k int, month date, x double"
-    store.write_version(spark, spark.createDataFrame([(1, JAN, 1.0)], schema), path, 0)
+    store.write_version(spark, spark.createDataFrame([(1, JAN, 1.0)], schema), path)
     # A version folder whose manifest entry was never written, as after a failure mid-write.
     spark.createDataFrame([(1, JAN, 9.0)], schema).write.partitionBy("month").parquet(f"{path}/v=000000000001_dead")
     assert _rows(store.read_current(spark, path)) == [(1, JAN, 1.0)]
@@ -39,3 +41,25 @@ def test_append_unseen_skips_known_keys(spark):
     store.append_unseen(spark, batch, path, ["k"])
     store.append_unseen(spark, batch, path, ["k"])
     assert _rows(spark.read.parquet(path)) == [(1, JAN, 1.0), (2, FEB, 2.0)]
+
+
+def test_months_can_lose_their_rows(spark):
+    path = fresh_dir(spark, "store-test")
+    schema = "k int, month date, x double"
+    store.write_version(spark, spark.createDataFrame([(1, JAN, 1.0), (1, FEB, 2.0)], schema), path)
+    store.write_version(spark, spark.createDataFrame([(1, FEB, 3.0)], schema), path, emptied=[JAN, FEB])
+    assert _rows(store.read_current(spark, path)) == [(1, FEB, 3.0)]
+
+
+def test_only_months_of_new_facts_are_read(spark):
+    path = fresh_dir(spark, "store-test")
+    schema = "k int, month date, x double"
+    store.append_unseen(spark, spark.createDataFrame([(1, JAN, 1.0), (2, FEB, 2.0)], schema), path, ["k"])
+    plan = store.read_months(spark, path, [FEB])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("made-up text that is no Parquet file")
+    with pytest.raises(Exception):
+        store.read_table(spark, str(tmp_path))
