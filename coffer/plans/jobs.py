@@ -21,6 +21,7 @@ from coffer.plans import staking as stk
 from coffer.sources import ingest as ing
 from coffer.sources import rates as rt
 from coffer.sources import registry as reg
+from coffer.streaming import rate_table
 from coffer.workspace import fresh_dir
 from coffer.plans import ledger
 from coffer.plans import prices as px
@@ -214,14 +215,16 @@ def monthly_income_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- staking rates ---------------------------------------------------------------------------
 
 def ingest_rate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One observation per instant from the saved rate replies, the newest reply winning."""
-    observations, _ = rt.ingest_rate_replies(tb.read_rate_replies(spark, data_dir))
-    return observations
+    """Write the rate table from the saved replies and return it: one observation per instant, the newest reply winning."""
+    out_dir = fresh_dir(spark, "staking-rates")
+    rate_table.upsert_replies(tb.read_rate_replies(spark, data_dir), out_dir)
+    return rate_table.read_rates(spark, out_dir)
 
 
 def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staking rate per UTC day with its decimal and daily forms."""
-    return rt.daily_rates(ingest_rate_replies(spark, data_dir))
+    observations, _ = rt.ingest_rate_replies(tb.read_rate_replies(spark, data_dir))
+    return rt.daily_rates(observations)
 
 
 def rate_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +408,7 @@ def staking_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 # --- reconciliation ------------------------------------------------------------------------
 
 def balance_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Daily balance change of each treasury against its inflows and expenses."""
+    """Daily balance change of each treasury against the coins it received and sent."""
     as_of = _as_of(spark, data_dir, as_of)
     return rec.balance_reconciliation(tb.read_treasuries(spark, data_dir), tb.read_coin_balances(spark, data_dir),
                                       tb.read_event_logs(spark, data_dir), tb.read_value_traces(spark, data_dir),

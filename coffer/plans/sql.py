@@ -572,19 +572,26 @@ FROM hourly_prices WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0"""
 
 # --- reconciliation ---------------------------------------------------------------------------
 
-BALANCE_RECONCILIATION_SQL = _with(PARAMS, REG, CHANGES, CLOSING, INFLOWS, EXPENSES) + """
-, inflow_days AS (SELECT account_id, day, sum(value) AS inflow_coins FROM inflows GROUP BY 1, 2),
+BALANCE_RECONCILIATION_SQL = _with(PARAMS, REG, CHANGES, CLOSING, EXPENSES) + f"""
+, moving AS (
+  SELECT DISTINCT tx_hash, trace_index, {_utc_day('block_timestamp')} AS day, from_address, to_address, value
+  FROM value_traces WHERE tx_status = 'SUCCESS' AND trace_type IN ('CALL', 'CREATE', 'SELFDESTRUCT')),
+inflow_days AS (
+  SELECT account_id, day, sum(value) AS inflow_coins FROM moving JOIN reg ON to_address = treasury_address GROUP BY 1, 2),
+outflow_days AS (
+  SELECT account_id, day, sum(value) AS outflow_coins FROM moving JOIN reg ON from_address = treasury_address GROUP BY 1, 2),
 expense_days AS (
   SELECT account_id, day, sum(CAST(amount_raw AS DOUBLE) / 1e18) AS expense_coins FROM expenses GROUP BY 1, 2),
 keys AS (
   SELECT account_id, day FROM closing UNION SELECT account_id, day FROM inflow_days
-  UNION SELECT account_id, day FROM expense_days),
+  UNION SELECT account_id, day FROM outflow_days UNION SELECT account_id, day FROM expense_days),
 days AS (
   SELECT k.account_id, k.day, c.closing_bal, coalesce(i.inflow_coins, 0) AS inflow_coins,
-         coalesce(e.expense_coins, 0) AS expense_coins
+         coalesce(o.outflow_coins, 0) AS outflow_coins, coalesce(e.expense_coins, 0) AS expense_coins
   FROM keys k JOIN reg r ON r.account_id = k.account_id CROSS JOIN params p
   LEFT JOIN closing c ON c.account_id = k.account_id AND c.day = k.day
   LEFT JOIN inflow_days i ON i.account_id = k.account_id AND i.day = k.day
+  LEFT JOIN outflow_days o ON o.account_id = k.account_id AND o.day = k.day
   LEFT JOIN expense_days e ON e.account_id = k.account_id AND e.day = k.day
   WHERE k.day >= r.start_date AND k.day <= p.as_of),
 changes_2 AS (
@@ -594,8 +601,8 @@ changes_2 AS (
                                        AND d2.closing_bal IS NOT NULL ORDER BY d2.day DESC LIMIT 1) END
            AS balance_change
   FROM days d)
-SELECT account_id, day, closing_bal, balance_change, inflow_coins, expense_coins,
-       balance_change - inflow_coins + expense_coins AS unexplained_coins
+SELECT account_id, day, closing_bal, balance_change, inflow_coins, outflow_coins, expense_coins,
+       balance_change - inflow_coins + outflow_coins AS unexplained_coins
 FROM changes_2"""
 
 UNIT_RESALES_SQL = _with(REG, SALES) + """

@@ -35,11 +35,6 @@ def reply_observations(replies: DataFrame) -> DataFrame:
             .withColumn("obs_time", parse_obs_time(F.col("time"))))
 
 
-def error_reply_count(replies: DataFrame) -> DataFrame:
-    """Number of replies that carry an error instead of a result."""
-    return replies.where(F.col("result").isNull()).agg(F.count(F.lit(1)).alias("error_replies"))
-
-
 def newest_observations(observations: DataFrame) -> DataFrame:
     """One row per instant from the newest reply holding it."""
     newest = F.max_by(F.struct("apr_instant", "reply_id"), F.struct("fetched_at", "reply_id"))
@@ -69,17 +64,3 @@ def daily_rates(observations: DataFrame) -> DataFrame:
                     (F.col("apr") / 100).alias("apr_decimal"),
                     (F.col("apr") / 100 / 365).alias("apr_daily"),
                     "n_obs"))
-
-
-def upsert_observations(existing: DataFrame | None, new_obs: DataFrame) -> DataFrame:
-    """Merge new observations into a stored table, the newest reply winning.
-
-    Needs the stored table to keep ``fetched_at`` so that an older reply
-    arriving later never overrides a newer one.
-    """
-    combined = new_obs if existing is None else existing.unionByName(new_obs)
-    newest = F.max_by(F.struct("apr_instant", "reply_id"), F.struct("fetched_at", "reply_id"))
-    return (combined.groupBy("obs_time")
-            .agg(newest.alias("_w"), F.max("fetched_at").alias("fetched_at"))
-            .select("obs_time", F.col("_w.apr_instant").alias("apr_instant"),
-                    F.col("_w.reply_id").alias("reply_id"), "fetched_at"))

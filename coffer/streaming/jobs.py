@@ -15,18 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coffer.functions.calendar import month_start, utc_date
+from coffer.functions.calendar import month_start
 from coffer.plans import balance_sheet as bs
 from coffer.plans import income as inc
 from coffer.plans import ledger
-from coffer.sources import rates as rt
 from coffer.sources import schemas
-from coffer.streaming import store
+from coffer.streaming import rate_table, store
 
 SALE_KEYS = ["account_id", "tx_hash", "event_index"]
 TRACE_KEYS = ["account_id", "tx_hash", "trace_index"]
 CHANGE_KEYS = ["account_id", "balance_change_id"]
-OBS_KEYS = ["reply_id", "obs_time"]
 
 
 def _read_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
@@ -185,24 +183,10 @@ def start_rate_replies(spark: SparkSession, replies_path: str, out_dir: str, tri
                        max_files: int | None = None) -> StreamingQuery:
     """Fold saved rate replies into ``out_dir/rates`` as they arrive, the newest reply winning.
 
-    Observations are stored once per (reply, instant); each batch rewrites
-    the months of its observations from all stored replies, so an older
-    reply arriving late never overrides a newer one.
+    Read the table with ``coffer.streaming.rate_table.read_rates``.
     """
-    state, sink = f"{out_dir}/_observations", f"{out_dir}/rates"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        obs = (rt.reply_observations(batch).where(F.col("obs_time").isNotNull())
-               .withColumn(store.MONTH, month_start(utc_date("obs_time")))
-               .select("reply_id", "fetched_at", "obs_time", "apr_instant", store.MONTH)
-               .persist())
-        store.append_unseen(session, obs, state, OBS_KEYS)
-        months = store.months_of(obs)
-        obs.unpersist()
-        if months:
-            newest = rt.newest_observations(store.read_months(session, state, months))
-            store.write_version(session, newest.withColumn(store.MONTH, month_start(utc_date("obs_time"))), sink)
+        rate_table.upsert_replies(batch, out_dir)
 
     return _start(_read_stream(spark, replies_path, schemas.RATE_REPLIES, max_files), handle, out_dir,
                   "rate_replies", trigger)

@@ -44,11 +44,14 @@ def append_unseen(spark: SparkSession, facts: DataFrame, path: str, keys: Sequen
     """Append the facts whose key the table at ``path`` does not hold yet.
 
     Facts carry a ``month`` column; only the months of the new facts are read
-    from the stored table.
+    from the stored table. Null keys equal each other.
     """
     facts = facts.dropDuplicates(list(keys) + [MONTH]).persist()
     stored = read_months(spark, path, months_of(facts))
-    unseen = facts if stored is None else facts.join(stored.select(*keys, MONTH), list(keys) + [MONTH], "left_anti")
+    unseen = facts
+    if stored is not None:
+        known = stored.select(*[F.col(k).alias(f"known_{k}") for k in [*keys, MONTH]])
+        unseen = facts.join(known, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in [*keys, MONTH]], "left_anti")
     unseen.write.mode("append").partitionBy(MONTH).parquet(path)
     facts.unpersist()
 

@@ -65,9 +65,10 @@ class Tables:
     def expense(self, when: str, coins: float):
         self.log(when, TREASURY, [EXPENSE_TOPIC], expense_data(coins))
 
-    def transfer(self, when: str, value: float, status="SUCCESS", loaded=None):
-        self.rows["value_traces"].append((1, ts(when), self._tx(), 0, "0x" + "ee" * 20, TREASURY, value,
-                                          status, "CALL", ts(loaded or when)))
+    def transfer(self, when: str, value: float, status="SUCCESS", loaded=None, kind="CALL", sent=False):
+        ends = ("0x" + "ee" * 20, TREASURY)
+        self.rows["value_traces"].append((1, ts(when), self._tx(), 0, *(ends[::-1] if sent else ends), value,
+                                          status, kind, ts(loaded or when)))
 
     def rate_reply(self, reply_id: int, fetched: str, observations):
         rows = [{"time": t, "apr_instant": a} for t, a in observations]
