@@ -7,9 +7,11 @@ hash of all ``GRAM``-byte strings inside. Equal windows have equal anchors.
 Neighbouring windows mostly share one and form a segment, and segments are
 what is shuffled. Segments with an anchor of their own are unique. Segments
 of equal content repeat as a whole. Only where one anchor has several
-contents, around the edges of repeated passages, are single windows compared:
-inside one task for most anchors, and by a shuffle of their hashes for anchors
-so common that no single task should hold them.
+contents, around the edges of repeated passages, are single windows compared.
+Groups of such segments have their suffixes sorted by external induction;
+windows that repeat are neighbours there and share ``length`` bytes. Anchors so
+common that no single task should hold them have the hashes of their windows
+counted by a shuffle instead.
 """
 
 from __future__ import annotations
@@ -23,10 +25,13 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from coffer.llm.common import stored
+from coffer.llm.suffix_sort import sorted_suffixes
 
 GRAM = 128
 #: Windows handled at once, which bounds the memory for very long texts.
 SLAB = 1 << 18
+#: Windows of a segment at most, so that long stretches of one character are sorted in pieces.
+LONGEST = 4096
 #: Anchors with up to this many segments are compared inside a task, a few thousand segments at a time.
 CROWD = 200
 SEGMENTS_PER_GROUP = 4000
@@ -72,10 +77,12 @@ def text_segments(text: bytes, length: int) -> Iterator[tuple[int, int, int, int
             covered += step
         edges = np.concatenate(([0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1, [len(smallest)]))
         anchors, edges, whole = smallest[edges[:-1]], edges.tolist(), memoryview(text)
-        for anchor, signed, a, b in zip(anchors, anchors.view(np.int64).tolist(), edges, edges[1:]):
-            content = xxhash.xxh3_64_intdigest(whole[at + a:at + b + length - 1])
-            recurs = np.count_nonzero(grams[a:b + spread - 1] == anchor) > 1
-            yield signed, content - (1 << 63), at + a, b - a, recurs
+        for anchor, signed, first, end in zip(anchors, anchors.view(np.int64).tolist(), edges, edges[1:]):
+            for a in range(first, end, LONGEST):
+                b = min(a + LONGEST, end)
+                content = xxhash.xxh3_64_intdigest(whole[at + a:at + b + length - 1])
+                recurs = np.count_nonzero(grams[a:b + spread - 1] == anchor) > 1
+                yield signed, content - (1 << 63), at + a, b - a, recurs
 
 
 def segments(docs: DataFrame, length: int) -> DataFrame:
@@ -116,10 +123,18 @@ def _marked_runs(group: pd.DataFrame, marked: np.ndarray) -> pd.DataFrame:
 
 
 def _compare_in_task(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Runs of windows that occur twice or more in a group of segments."""
-    _, place = np.unique(_window_hashes(group, length), return_inverse=True)
-    copies = np.bincount(place, weights=np.repeat(group["copies"].to_numpy(), group["windows"].to_numpy()))
-    return _marked_runs(group, copies[place] > 1)
+    """Runs of windows that occur twice or more in a group of segments, from the sorted suffixes of their texts."""
+    windows, sizes = group["windows"].to_numpy(), group["bytes"].map(len).to_numpy() + 1
+    repeated = np.zeros(sizes.sum() + 1, bool)
+    last = np.zeros(1, np.int32)
+    for at, shared in sorted_suffixes(list(group["bytes"]), length):
+        same = shared >= length
+        repeated[at[same]] = True
+        repeated[np.append(last, at[:-1])[same]] = True
+        last = at[-1:]
+    # Only the first positions of each text start a window.
+    of_windows = np.arange(windows.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(windows) + windows, windows)
+    return _marked_runs(group, repeated[of_windows] | np.repeat(group["copies"].to_numpy() > 1, windows))
 
 
 def _compare_by_shuffle(crowded: DataFrame, length: int) -> DataFrame:
