@@ -19,6 +19,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from coffer.llm.rolling_hash import rolling_hashes
+
 #: Bytes of tuples that a queue holds in memory before it moves them to disk.
 QUEUE_MEMORY = 64 << 20
 #: Texts of names up to this length are sorted in memory.
@@ -34,16 +36,19 @@ class SuffixQueue:
     """
 
     def __init__(self, n_keys: int):
-        self.shift = max((n_keys - 1).bit_length() - 8, 0)
+        self.shift = max((n_keys - 1).bit_length() - 10, 0)
         self.parts: list[list[np.ndarray | tuple[int, int]]] = [[] for _ in range(((n_keys - 1) >> self.shift) + 1)]
         self.held, self.file = 0, None
 
     def push(self, rows: np.ndarray) -> None:
-        part = (rows[:, 0] >> self.shift).astype(np.uint8)
-        rows = rows[np.argsort(part, kind="stable")]
-        ends = np.cumsum(np.bincount(part, minlength=len(self.parts)))
-        for p in np.unique(part).tolist():
-            self.parts[p].append(rows[ends[p - 1] if p else 0:ends[p]])
+        part = (rows[:, 0] >> self.shift).astype(np.uint16)
+        if len(part) > 1 and (part[1:] < part[:-1]).any():
+            order = np.argsort(part, kind="stable")
+            part, rows = part[order], rows[order]
+        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                self.parts[part[a]].append(rows[a:b])
         self.held += rows.nbytes
         if self.held > QUEUE_MEMORY:
             self._spill()
@@ -74,6 +79,8 @@ class SuffixQueue:
         return self.sort(np.concatenate(read))
 
     def sort(self, rows: np.ndarray) -> np.ndarray:
+        if not self.shift:
+            return rows
         low = rows[:, 0] & ((1 << self.shift) - 1)
         return rows[np.argsort(low.astype(np.uint16) if self.shift <= 16 else low, kind="stable")]
 
@@ -98,14 +105,16 @@ def _induce(chars: np.ndarray, n_chars: int, induced: np.ndarray, seeds: Iterabl
     it nothing is known of shared prefixes.
     """
     queue = SuffixQueue(2 * n_chars)
+    found_as = np.where(induced, 2 * chars, 2 * n_chars).astype(np.int32)
 
-    def rows(positions: np.ndarray, seed: int, shared: np.ndarray) -> np.ndarray:
-        before = positions - 1  # -1 is the end mark, which is never induced
-        following = np.where(induced[before], 2 * chars[before], 2 * n_chars)
-        return np.column_stack((2 * chars[positions] + seed, positions, shared, following)).astype(np.int32, copy=False)
+    def rows(keys: np.ndarray, positions: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        table = np.empty((len(positions), 4), np.int32)
+        table[:, 0], table[:, 1], table[:, 2] = keys, positions, shared
+        table[:, 3] = found_as[positions - 1]  # -1 is the end mark, which is never induced
+        return table
 
     for positions, shared in seeds:
-        queue.push(rows(positions, 1, shared))
+        queue.push(rows(2 * chars[positions] + 1, positions, shared))
     since = np.full(n_chars, _FAR, np.int32)  # least shared since a suffix with that character was queued
     last = np.array([-2, 0], np.int32)
     for part in range(len(queue.parts)):
@@ -135,7 +144,7 @@ def _induce(chars: np.ndarray, n_chars: int, induced: np.ndarray, seeds: Iterabl
                 since[char[closes]] = _range_minimum(shared, order[closes] + 1, np.full(closes.sum(), n - 1))
                 finds, carried = order, np.minimum(least, _FAR - 1) + 1
             if len(finds):
-                queue.push(rows(at[finds] - 1, 0, carried))
+                queue.push(rows(following[finds], at[finds] - 1, carried))
                 if queue.parts[part]:
                     front = queue.sort(np.concatenate((front, queue.take(part))))
 
@@ -218,22 +227,14 @@ def _sorted_starts(chars: np.ndarray, n_chars: int, smaller: np.ndarray, starts:
     return starts[np.concatenate([at for at, _ in order])[::-1]]
 
 
-def _shared_bytes(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
-    """Length of the common prefix of the suffixes at ``a`` and ``b``, up to ``limit`` or a little more."""
-    padded = np.append(text, np.zeros(8, text.dtype)).tobytes()
-    words = np.ndarray(len(text), "<u8" , padded, strides=(text.itemsize,))
-    step = 8 // text.itemsize
-    shared, active = np.zeros(len(a), np.int32), np.arange(len(a))
-    while len(active):
-        x, y = a[active] + shared[active], b[active] + shared[active]
-        same = words[x] == words[y]
-        ended = active[~same]
-        for _ in range(step - 1):
-            ended = ended[text[a[ended] + shared[ended]] == text[b[ended] + shared[ended]]]
-            shared[ended] += 1
-        active = active[same]
-        shared[active] += step
-        active = active[shared[active] < limit]
+def _shared_prefix(chars: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
+    """Length of the common prefix of the suffixes at ``a`` and ``b``, exact below ``limit``, by hashes of halving sizes."""
+    sizes = [1 << k for k in reversed(range(limit.bit_length()))]
+    padded = np.append(chars, np.zeros(2 * sizes[0], chars.dtype))
+    shared = np.zeros(len(a), np.int32)
+    for size in sizes:
+        hashes, = rolling_hashes(padded, (size,))
+        shared += np.where(hashes[a + shared] == hashes[b + shared], size, 0).astype(np.int32)
     return shared
 
 
@@ -243,9 +244,8 @@ def sorted_suffixes(texts: list[bytes], limit: int) -> Iterator[Batch]:
     Positions count a mark after each text. Shared lengths are exact below
     ``limit`` and at least ``limit`` otherwise; a prefix may run over a mark.
     """
-    joined = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int16) + 2, 1) for t in texts] + [[0]]).astype(np.int16)
-    chars = joined.astype(np.int32)
+    chars = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int32) + 2, 1) for t in texts] + [[0]]).astype(np.int32)
     smaller, starts, runs = _split(chars)
     starts = _sorted_starts(chars, 258, smaller, starts)
-    shared = np.append(0, _shared_bytes(joined, starts[:-1], starts[1:], limit))[:len(starts)]
+    shared = np.append(0, _shared_prefix(chars, starts[:-1], starts[1:], limit))[:len(starts)]
     return _scan_twice(chars, 258, smaller, [(starts, shared)], runs)
