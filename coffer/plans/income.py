@@ -15,7 +15,7 @@ beside staking yield is labelled by month end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, Window
 
 from coffer.functions.calendar import month_start, utc_date
 from coffer.functions.hexwords import to_coins
@@ -51,6 +51,25 @@ def monthly_expenses(expenses: DataFrame) -> DataFrame:
             .agg((-F.sum("amount_coins")).alias("expenses_eth")))
 
 
+def cash_runway_monthly(month_ends: DataFrame, expenses_m: DataFrame, treasuries: DataFrame, prices: DataFrame,
+                        n: int = 3) -> DataFrame:
+    """Months of average expenses that each month-end's assets would cover.
+
+    The average is over the month and the n - 1 calendar months before it, as
+    far as the account has them in ``month_ends``; a month without expenses or
+    price costs 0. Columns: account_id, month, assets, avg_expenses_usd,
+    runway_months (NULL without assets or expenses).
+    """
+    costs = _priced(expenses_m, treasuries, prices).select(
+        "account_id", "month", (-F.col("expenses_eth") * F.col("avg_price")).alias("cost"))
+    recent = (Window.partitionBy("account_id").orderBy(F.year("month") * 12 + F.month("month"))
+              .rangeBetween(1 - n, Window.currentRow))
+    return (month_ends.select("account_id", "month", "assets").join(costs, ["account_id", "month"], "left")
+            .withColumn("avg_expenses_usd", F.avg(F.coalesce("cost", F.lit(0.0))).over(recent))
+            .select("account_id", "month", "assets", "avg_expenses_usd",
+                    F.try_divide("assets", "avg_expenses_usd").alias("runway_months")))
+
+
 def _symbol_prices(treasuries: DataFrame, prices: DataFrame) -> DataFrame:
     """Each treasury's monthly price, as (account_id, month, avg_price), small enough to broadcast."""
     return monthly_price(prices)

@@ -178,6 +178,12 @@ def monthly_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.monthly_expenses(decode_expenses(spark, data_dir))
 
 
+def cash_runway_monthly(spark: SparkSession, data_dir: str, as_of=None, n: int = 3) -> DataFrame:
+    """Months of recent average expenses that each treasury's month-end assets would cover."""
+    return inc.cash_runway_monthly(monthly_balance_sheet(spark, data_dir, as_of), monthly_expenses(spark, data_dir),
+                                   tb.read_treasuries(spark, data_dir), tb.read_hourly_prices(spark, data_dir), n)
+
+
 def attributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly inflows split into auction and other revenue."""
     return inc.attributed_revenue(treasury_inflows(spark, data_dir), decode_sales(spark, data_dir),
@@ -280,6 +286,14 @@ def staking_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return stk.staking_kpis(accruals_frame(spark, data_dir, as_of))
 
 
+def scenario_sensitivity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """USD of compound yield that one more percentage point of stake brings each treasury."""
+    # Yield is proportional to the stake, so the scenario with the largest one speaks for all.
+    largest = tb.read_stake_scenarios(spark, data_dir).orderBy(F.col("stake_percent").desc(), "scenario_id").limit(1)
+    return stk.scenario_sensitivity(stk.staking_accruals(
+        balance_sheet_frame(spark, data_dir, as_of), daily_rates(spark, data_dir), largest), largest)
+
+
 def monthly_yield(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Monthly simple and compound yield by month end."""
     return stk.monthly_yield(accruals_frame(spark, data_dir, as_of))

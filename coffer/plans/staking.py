@@ -178,6 +178,18 @@ def staking_kpis(accruals: DataFrame) -> DataFrame:
                  F.max_by("compound_return", "day").alias("final_compound_return")))
 
 
+def scenario_sensitivity(accruals: DataFrame, scenario: DataFrame) -> DataFrame:
+    """USD of compound yield per percentage point of stake, from the accruals of one scenario; NULL without a stake.
+
+    ``scenario`` is its row (scenario_id, stake_percent).
+
+    Columns: account_id, yield_per_point_usd.
+    """
+    yields = accruals.groupBy("account_id", "scenario_id").agg(F.sum("staking_revenue").alias("total"))
+    return yields.join(scenario, "scenario_id").select(
+        "account_id", F.try_divide("total", F.col("stake_percent").cast("double")).alias("yield_per_point_usd"))
+
+
 def monthly_yield(accruals: DataFrame) -> DataFrame:
     """Monthly sums of simple and compound yield per treasury and scenario, by month end,
     on a gap-free calendar from the first to the last accrual month (empty months 0)."""
