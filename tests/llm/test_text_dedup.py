@@ -16,8 +16,8 @@ def _docs(spark, texts):
     return spark.createDataFrame([(i, t, "s", 1, "x") for i, t in enumerate(texts)], DOCS)
 
 
-def _expected_lines(texts, min_lines):
-    """Texts without lines inside any run of min_lines that also starts earlier."""
+def _expected_lines(texts, min_lines, min_words=50):
+    """Texts without lines inside any run of min_lines lines or min_words words that also starts earlier."""
     seen, kept = set(), []
     for text in texts:
         if text is None:
@@ -25,11 +25,12 @@ def _expected_lines(texts, min_lines):
             continue
         lines = text.split("\n")
         removed = set()
-        for at in range(len(lines) - min_lines + 1):
-            run = tuple(lines[at:at + min_lines])
-            if run in seen:
-                removed |= set(range(at, at + min_lines))
-            seen.add(run)
+        for at in range(len(lines)):
+            for end in range(at + 1, min(at + min_lines, len(lines)) + 1):
+                run = tuple(lines[at:end])
+                if run in seen and (len(run) == min_lines or len(" ".join(run).split()) >= min_words):
+                    removed |= set(range(at, end))
+                seen.add(run)
         kept.append("\n".join(x for i, x in enumerate(lines) if i not in removed))
     return kept
 
@@ -45,11 +46,29 @@ def test_line_dedup_equals_brute_force(spark):
         assert found[0]["component_id"] == "x"
 
 
+def test_line_dedup_takes_long_passages_of_few_lines(spark):
+    draw = random.Random(4)
+    lines = ["", "a", "b  b", "c c\tc c", "d d d d d d", "e e e e e e e e e"]
+    texts = ["\n".join(draw.choice(lines) for _ in range(draw.randint(1, 6))) for _ in range(40)]
+    for min_lines, min_words in ((3, 6), (5, 12)):
+        found = line_dedup.dedup_lines(_docs(spark, texts), min_lines, min_words).orderBy("doc_id").collect()
+        assert [r["text"] for r in found] == _expected_lines(texts, min_lines, min_words)
+
+
+def test_line_dedup_deletes_a_long_line_and_keeps_a_short_one_by_default(spark):
+    passage, unspaced, short = " ".join(f"word{i}" for i in range(50)), "\u6587\u5b57" * 25, " ".join(["word"] * 49)
+    texts = [f"{passage}\n{unspaced}\n1\n{short}", f"2\n{passage}\n3\n{short}\n4", passage, f"5\n{unspaced}"]
+    found = line_dedup.dedup_lines(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0], f"2\n3\n{short}\n4", "", "5"]
+    assert [r["n_removed"] for r in found] == [0, 1, 1, 1]
+
+
 def test_line_dedup_of_an_empty_table_and_of_repeated_rows(spark):
     docs = _docs(spark, ["a\nb\nc", "a\nb\nc"])
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
     twice = docs.filter("doc_id = 0").union(docs.filter("doc_id = 0"))
     assert [r["text"] for r in line_dedup.dedup_lines(twice).collect()] == ["a\nb\nc"] * 2
+    assert [r["text"] for r in line_dedup.dedup_lines(twice, min_words=2).collect()] == ["a\nb\nc"] * 2
 
 
 def test_simhash_bits_are_majorities_of_shingle_hashes():
