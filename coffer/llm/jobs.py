@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import posixpath
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from coffer.llm import (chat_format, code_search, decontaminate, language_id, line_dedup, mixing, quality,
-                        simhash_dedup, substring_dedup, url_filter)
-from coffer.llm.common import id_remainder
+from coffer.llm import (chat_format, code_search, decontaminate, fill_in_middle, language_id, line_dedup, mixing, packing,
+                        quality, simhash_dedup, substring_dedup, url_filter, whitening)
+from coffer.llm.common import id_remainder, stored
 
 #: Which hosts and sections are known to be wanted or not.
 URL_POLICY = {
@@ -28,6 +30,11 @@ QUALITY_THRESHOLD = 0.3
 #: Below 1, so that small sources are repeated more than large ones.
 SOURCE_EXPONENT = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 1
+#: Embedding entries become whole numbers of this fraction, moved up to be positive.
+EMBEDDING_STEPS, EMBEDDING_OFFSET = 1024, 100_000
+COMPONENTS = 8
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,6 +82,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     sha = lambda text: hashlib.sha256(text.encode("utf-8")).hexdigest()
     for batch in batches:
@@ -93,7 +104,7 @@ def digest_conversations(turns: DataFrame, tokenizer_file: str | None = None) ->
     The tokenizer defaults to the byte-level one in the folder that
     TOKENIZER_DIR names.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer_file = tokenizer_file or _default_tokenizer()
     return chat_format.format_conversations(turns, tokenizer_file).mapInPandas(
         _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long")
 
@@ -121,3 +132,45 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
     model = language_id.train_language_model(docs.filter(~held_out))
     return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def fill_in_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and digests of every document after half of them are rearranged to have their middle last."""
+    return fill_in_middle.digest_documents(fill_in_middle.rearrange_documents(_table(spark, data_dir, "documents")))
+
+
+def _little_endian_crc(ids: pd.Series) -> pd.Series:
+    return ids.map(lambda a: zlib.crc32(np.asarray(a, "<u4").tobytes()))
+
+
+def pack_training_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences, with a checksum of its token ids."""
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file or _default_tokenizer(),
+                                    END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return packed.select("doc_id", "start", F.size("ids").cast("long").alias("length"),
+                         F.pandas_udf(_little_endian_crc, "long")("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whole_vectors(embeddings: DataFrame) -> DataFrame:
+    """vector_id, vector (whole numbers) of the embeddings that have all their entries; a shorter one lacks some."""
+    entries = F.col("embedding").cast("array<double>")
+    finite = F.forall(entries, lambda e: F.coalesce(F.abs(e) < float("inf"), F.lit(False)))
+    length = embeddings.agg(F.max(F.size("embedding"))).first()[0] or 0
+    steps = F.transform(entries, lambda e: F.floor(e * EMBEDDING_STEPS) + EMBEDDING_OFFSET)
+    return (embeddings.filter(F.col("embedding").isNotNull() & (F.size("embedding") == length) & finite)
+            .select(F.col("vec_id").alias("vector_id"), steps.alias("vector")))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the leading principal components of all, in units of their deviation."""
+    vectors = stored(whole_vectors(_table(spark, data_dir, "embeddings")), "whole-vectors")
+    model = whitening.fit_whitening(vectors, COMPONENTS)
+    if model is None:
+        model = whitening.Whitening(0, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0), np.zeros(0))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vector_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select(F.col("vector_id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                    F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
