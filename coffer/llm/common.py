@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from coffer.workspace import fresh_dir
 
@@ -29,3 +29,18 @@ def lower_ascii(text: Column) -> Column:
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """crc32 of the id's decimal text modulo ``divisor``: splits documents into stable folds. A null id gives 0."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % divisor, F.lit(0))
+
+
+def sample_per_group(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """Up to ``limit`` of the ``rows`` (doc_id and ``group``) of each group in the order of a hash of their id, numbered by ``place``.
+
+    Each of many parts of a group is cut to the limit first, so that no task
+    ever sorts a whole group.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    part = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("part")), F.lit(256))
+    survivors = (rows.select("doc_id", group, part.alias("_part"))
+                 .withColumn("place", F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)))
+                 .filter(F.col("place") <= limit))
+    return (survivors.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+            .filter(F.col("place") <= limit).drop("_part"))

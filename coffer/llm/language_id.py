@@ -12,7 +12,9 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import DataFrame, functions as F
+
+from coffer.llm.common import sample_per_group
 
 N_FEATURES = 1 << 13
 UNKNOWN = "und"
@@ -71,22 +73,20 @@ def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 15
     return w
 
 
-def train_language_model(docs: DataFrame, per_language: int = 300, excerpt_chars: int = 4096) -> LanguageModel | None:
+def train_language_model(docs: DataFrame, per_language: int = 300) -> LanguageModel | None:
     """Fit on up to ``per_language`` documents (doc_id, text, lang) of each language, in the order of a hash of their id.
 
-    A longer text gives its middle ``excerpt_chars``, so the sample has a
-    fixed bound per language. None if no document has text and language.
+    Whole texts are counted where they lie; only the counts, of a fixed size
+    per text, are collected. None if no document has text and language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.filter("lang is not null").select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language))
-    middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
-    sample = (docs.select("doc_id", "text").join(chosen, "doc_id").filter(F.col("text").rlike(r"\p{L}"))
-              .select("lang", "place", F.substring("text", middle, F.lit(excerpt_chars)).alias("text"))
+    chosen = sample_per_group(docs.filter("lang is not null"), "lang", per_language)
+    count = F.pandas_udf(lambda texts: texts.map(lambda text: features(text).tobytes()), "binary")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(F.col("text").rlike(r"\p{L}"))
+              .select("lang", "place", count("text").alias("features"))
               .toPandas().sort_values(["lang", "place"], ignore_index=True))
     if sample.empty:
         return None
-    x = np.stack([features(t) for t in sample["text"]])
+    x = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, N_FEATURES)
     x = np.column_stack([x, np.ones(len(x), np.float32)])
     langs = sample["lang"].to_numpy()
     groups = np.array([family_of(lang) for lang in langs])

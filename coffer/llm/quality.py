@@ -14,10 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import DataFrame, functions as F
+
+from coffer.llm.common import sample_per_group
 
 BLOCK_BYTES = 4096
 DICTIONARY_BYTES = 100_000
+#: Dictionaries gather segments of this length, chosen by how often their strings of MATCH_BYTES occur.
+SEGMENT_BYTES, MATCH_BYTES = 2000, 8
 #: Added to the sum of both sizes, so that a few words cannot tip the score.
 SMOOTHING_BYTES = 100
 LEVEL = 3
@@ -33,6 +37,10 @@ class QualityModel:
     offset: float
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[at:at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
+
+
 def size_difference(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
     """(bad size - good size) / (bad size + good size + smoothing) per text, 0 for an empty one.
 
@@ -46,25 +54,22 @@ def size_difference(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
         packers.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False))
     differences = np.zeros(len(texts))
     for i, text in enumerate(texts):
-        blocks = [text[at:at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
+        blocks = _blocks(text)
         bad_size, good_size = (sum(len(p.compress(b)) for b in blocks) for p in packers)
         if blocks:
             differences[i] = (bad_size - good_size) / (bad_size + good_size + SMOOTHING_BYTES)
     return differences
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int, excerpt_chars: int) -> pd.DataFrame:
+def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int) -> pd.DataFrame:
     """text (bytes), good: up to ``per_class`` documents of each label in the order of a hash of their id.
 
-    ``labels`` has doc_id and good (boolean). A sampled text longer than
-    ``excerpt_chars`` gives its middle, so the sample has a fixed bound.
+    ``labels`` has doc_id and good (boolean). Only the chosen ids travel to
+    the documents, and only the chosen texts come back, each as a whole.
     """
-    order = Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.filter("good is not null").dropDuplicates(["doc_id"])
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_class))
-    middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
-    return (docs.select("doc_id", "text").join(chosen, "doc_id").filter("text is not null")
-            .select("good", "place", F.substring("text", middle, F.lit(excerpt_chars)).cast("binary").alias("text"))
+    chosen = sample_per_group(labels.filter("good is not null").dropDuplicates(["doc_id"]), "good", per_class)
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null")
+            .select("good", "place", F.col("text").cast("binary").alias("text"))
             .toPandas().sort_values(["good", "place"], ignore_index=True))
 
 
@@ -81,35 +86,34 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
     return float(weights[0]), float(weights[1])
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 1500,
-                        excerpt_chars: int = 8192) -> QualityModel | None:
+def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> QualityModel | None:
     """Fit on a bounded sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, good).
 
     Two thirds of the sample fill the dictionaries and one third sets the
     curve. None if a class has too few texts to learn from.
     """
-    sample = sample_labelled(docs, labels, per_class, excerpt_chars)
+    sample = sample_labelled(docs, labels, per_class)
     for_curve = sample.index % 3 == 0
     contents = []
     for good in (True, False):
-        texts = sample.loc[~for_curve & (sample["good"] == good), "text"]
-        joined = b"\n".join(texts)
-        if len(joined) < 1024 or not (sample["good"][for_curve] == good).any():
+        texts = list(sample.loc[~for_curve & (sample["good"] == good), "text"])
+        if sum(map(len, texts)) < 1024 or not (sample["good"][for_curve] == good).any():
             return None
-        # Small samples cannot train a dictionary; their text itself then serves as one.
-        contents.append(_dictionary(list(texts), joined))
+        contents.append(_dictionary(texts))
     rest = sample[for_curve]
     x = size_difference(list(rest["text"]), *contents)
     slope, offset = fit_logistic(x, rest["good"].to_numpy(float))
     return QualityModel(*contents, slope, offset)
 
 
-def _dictionary(texts: list[bytes], joined: bytes) -> bytes:
-    size = min(DICTIONARY_BYTES, len(joined) // 8)
+def _dictionary(texts: list[bytes]) -> bytes:
+    """Dictionary content learned from whole texts."""
+    size = min(DICTIONARY_BYTES, sum(map(len, texts)) // 8)
     try:
-        return zstandard.train_dictionary(size, texts, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, texts, k=SEGMENT_BYTES, d=MATCH_BYTES, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return joined[:DICTIONARY_BYTES]
+        # Small samples cannot train a dictionary; their text itself, an equal share of each, then serves as one.
+        return b"\n".join(text[:DICTIONARY_BYTES // len(texts)] for text in texts)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
