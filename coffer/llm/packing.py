@@ -8,7 +8,12 @@ over the free room finds that sequence in a logarithmic number of steps.
 
 from __future__ import annotations
 
+import json
+import os
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,23 +24,69 @@ from tokenizers import Tokenizer
 
 #: Pieces that one group holds on average, at most.
 GROUP_PIECES = 4096
-#: Texts encoded at a time; bounds the memory that encodings take.
-ENCODE_CHARS = 1 << 20
+#: Long texts are encoded in slices of about this size, which bounds the memory that their words take.
+SLICE_CHARS = 1 << 20
+#: Ids that a task gathers before it passes rows on.
+HELD_IDS = 1 << 20
+#: Words whose ids a Python worker remembers, and how long such a word may be.
+KNOWN_WORDS, WORD_CHARS = 500_000, 64
 
 PIECES = "doc_id long, start long, doc_tokens long, ids array<int>"
 PACKED = "doc_id long, start long, doc_tokens long, ids array<int>, sequence_id long, offset long"
 
 
-def _in_portions(texts: list[str]) -> Iterator[list[str]]:
-    portion, chars = [], 0
-    for text in texts:
-        portion.append(text)
-        chars += len(text)
-        if chars >= ENCODE_CHARS:
-            yield portion
-            portion, chars = [], 0
-    if portion:
-        yield portion
+class TextEncoder:
+    """Token ids of whole texts; where words cannot affect each other, the ids of frequent ones are remembered.
+
+    A byte-level tokenizer starts a new token at a space before a word. The
+    ids of a text are then those of its words in a row, and looking a word up
+    is much cheaper than encoding it again. Texts that hold one of the
+    tokenizer's added tokens are encoded as a whole.
+    """
+
+    #: Unicode's white space; Python's own class has four control characters more.
+    SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+    NEXT_WORD = re.compile(f" (?=[^{SPACE}])")
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.known: dict[str, bytes] = {}
+        settings = json.loads(tokenizer)
+        splitter = settings["pre_tokenizer"] or {}
+        self.by_word = (settings["normalizer"] is None and splitter.get("type") == "ByteLevel"
+                        and splitter["use_regex"] and not splitter["add_prefix_space"])
+        self.added = [token["content"] for token in settings["added_tokens"]]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("i", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> bytes:
+        new = [w for w in set(words) if w not in self.known]
+        found = dict(zip(new, self._encode(new)))
+        ids = b"".join([found[w] if w in found else self.known[w] for w in words] if found else map(self.known.__getitem__, words))
+        if len(self.known) + len(found) > KNOWN_WORDS:
+            self.known = {}
+        self.known.update((w, i) for w, i in found.items() if len(w) <= WORD_CHARS)
+        return ids
+
+    def __call__(self, text: str) -> np.ndarray:
+        if not self.by_word or any(token in text for token in self.added):
+            return np.frombuffer(self._encode([text])[0], np.int32)
+        parts, at = [], 0
+        while at < len(text):
+            following = self.NEXT_WORD.search(text, at + SLICE_CHARS)
+            end = following.start() if following else len(text)
+            parts.append(self._encode_words(self.WORDS.findall(text[at:end])))
+            at = end
+        return np.frombuffer(b"".join(parts), np.int32)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of a Python worker, kept from task to task."""
+    return TextEncoder(tokenizer)
 
 
 def encode_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacity: int) -> DataFrame:
@@ -47,21 +98,20 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capa
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Tokenizer.from_str(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
-            doc_ids = batch.column("doc_id").to_pylist()
-            done = 0
-            for texts in _in_portions([text or "" for text in batch.column("text").to_pylist()]):
-                rows = []
-                for encoded in encoder.encode_batch_fast(texts, add_special_tokens=False):
-                    ids = np.append(np.array(encoded.ids, np.int32), np.int32(end_id))
-                    rows += [(doc_ids[done], at, len(ids), ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
-                    done += 1
-                owners, starts, totals, ids = zip(*rows)
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(owners, pa.int64()), pa.array(starts, pa.int64()), pa.array(totals, pa.int64()),
-                     pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "start", "doc_tokens", "ids"])
+            rows, held = [], 0
+            for place, (doc_id, text) in enumerate(zip(*batch.columns), 1):
+                ids = np.append(encoder(text.as_py() or ""), np.int32(end_id))
+                rows += [(doc_id.as_py(), at, len(ids), ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
+                held += len(ids)
+                if held > HELD_IDS or place == batch.num_rows:
+                    owners, starts, totals, pieces = zip(*rows)
+                    ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(owners, pa.int64()), pa.array(starts, pa.int64()), pa.array(totals, pa.int64()),
+                         pa.ListArray.from_arrays(ends, np.concatenate(pieces))], ["doc_id", "start", "doc_tokens", "ids"])
+                    rows, held = [], 0
 
     return docs.select("doc_id", "text").mapInArrow(encode, PIECES)
 

@@ -66,6 +66,23 @@ def test_every_id_lies_in_one_piece(spark, tokenizer_file):
     assert packed["length"].sum() >= 0.95 * 64 * packed["sequence_id"].nunique()
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = {token: i for i, token in enumerate([*letters, "ab", "Ġab", "ĠĠ", "Ċ", "Ġa", ".."])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("Ġ", "ab"), ("Ġ", "Ġ"), ("Ġ", "a"), (".", ".")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens(["<|end|>"])
+    monkeypatch.setattr(packing, "SLICE_CHARS", 50)
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 40)
+    encoder = packing.TextEncoder(tokenizer.to_str())
+    assert encoder.by_word
+    draw = random.Random(8)
+    parts = ["ab", "a", "b", " ", " ", "  ", "\n", "\t", "..", "'s", "7", "é", "\u00a0", "\u3000", "\x1c", "\x85", "²", "<|end|>", "x" * 70]
+    for _ in range(500):
+        text = "".join(draw.choice(parts) for _ in range(draw.randint(0, 60)))
+        assert encoder(text).tolist() == tokenizer.encode(text).ids, repr(text)
+
+
 def test_repeated_rows_and_no_rows(spark, tokenizer_file):
     docs = spark.createDataFrame([(1, "w1 w2")] * 3, "doc_id long, text string")
     packed = packing.pack_documents(docs, tokenizer_file, end_id=1, capacity=4).collect()
