@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from coffer.operators.gaps import gap_days
 from coffer.plans import approx as apx
 from coffer.plans import balance_sheet as bs
+from coffer.plans import forecast as fc
+from coffer.plans import gains as gn
 from coffer.plans import income as inc
 from coffer.plans import proforma as pf
 from coffer.plans import reconciliation as rec
+from coffer.plans import returns as ret
 from coffer.plans import staking as stk
+from coffer.plans import transfers as tr
 from coffer.sources import ingest as ing
 from coffer.sources import rates as rt
 from coffer.sources import registry as reg
 from coffer.streaming import rate_table
-from coffer.workspace import fresh_dir
+from coffer.workspace import fresh_dir, stored
 from coffer.plans import ledger
 from coffer.plans import prices as px
 from coffer.sources import tables as tb
@@ -120,13 +124,6 @@ def market_cap_daily(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
                                tb.read_hourly_prices(spark, data_dir), as_of)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write a statement as a new table under the shared folder and read it back in the order it was written."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # --- balance sheet ---------------------------------------------------------------------------
 
 def balance_sheet_frame(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -143,7 +140,7 @@ def daily_balance_sheet(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     order is a sort within partitions: no extra shuffle or sampling pass.
     """
     sheet = balance_sheet_frame(spark, data_dir, as_of).sortWithinPartitions("account_id", F.col("day").desc())
-    return _written(sheet, "daily-balance-sheet")
+    return stored(sheet, "daily-balance-sheet")
 
 
 def monthly_balance_sheet(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -200,7 +197,7 @@ def monthly_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the monthly income statement of every treasury, newest month first within each account."""
     statement = (income_statement_frame(spark, data_dir).repartition("account_id")
                  .sortWithinPartitions("account_id", F.col("month").desc()))
-    return _written(statement, "monthly-income-statement")
+    return stored(statement, "monthly-income-statement")
 
 
 def latest_statement_periods(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
@@ -273,7 +270,7 @@ def staking_revenue_daily(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 def staking_accruals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Write and return the daily simple and compound yield for every treasury and scenario."""
-    return _written(accruals_frame(spark, data_dir, as_of).select(*stk.ACCRUAL_COLUMNS), "staking-accruals")
+    return stored(accruals_frame(spark, data_dir, as_of).select(*stk.ACCRUAL_COLUMNS), "staking-accruals")
 
 
 def pro_forma_assets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -419,6 +416,50 @@ def staking_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return spark.read.parquet(path)
 
 
+# --- transfers, gains and returns ---------------------------------------------------------
+
+def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.treasury_transfers(tb.read_value_traces(spark, data_dir), tb.read_treasuries(spark, data_dir))
+
+
+def valued_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coin transfer into or out of a treasury at the last USD price known when it happened."""
+    return tr.value_transfers(_transfers(spark, data_dir), tb.read_hourly_prices(spark, data_dir)).select(
+        "account_id", "tx_hash", "trace_index", "direction", "block_timestamp", "counterparty", "value", "tx_status",
+        "price_hour", "price", "value_usd")
+
+
+def funding_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which addresses funded each treasury, and whether that was its own auction."""
+    return tr.funding_sources(_transfers(spark, data_dir), tb.read_hourly_prices(spark, data_dir))
+
+
+def funding_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each treasury's funding came from, any number of payments back."""
+    return tr.funding_origins(_transfers(spark, data_dir), tb.read_value_traces(spark, data_dir))
+
+
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gain or loss on the coins each treasury sent, first in, first out; also writes which receipts they came from."""
+    valued = tr.value_transfers(_transfers(spark, data_dir), tb.read_hourly_prices(spark, data_dir))
+    line = stored(gn.places_in_line(valued), "coin-line")
+    return gn.realised_gains(line, stored(gn.match_lots(line), "matched-lots"))
+
+
+def money_weighted_return(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Yearly return on each treasury's holdings, weighted by how much it held when."""
+    return ret.money_weighted_return(filled_daily_balances(spark, data_dir, as_of), tb.read_treasuries(spark, data_dir),
+                                     daily_price(spark, data_dir))
+
+
+def net_income_forecast(spark: SparkSession, data_dir: str, as_of=None, months: int = 12) -> DataFrame:
+    """Net income of each treasury in the coming months, without staking and under every scenario, with ranges."""
+    as_of = _as_of(spark, data_dir, as_of)
+    return fc.net_income_forecast(monthly_income_resampled(spark, data_dir), monthly_yield(spark, data_dir, as_of),
+                                  tb.read_stake_scenarios(spark, data_dir), tb.read_treasuries(spark, data_dir),
+                                  tb.read_hourly_prices(spark, data_dir), as_of, months)
+
+
 # --- reconciliation ------------------------------------------------------------------------
 
 def balance_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from coffer.functions.calendar import month_start, utc_date
 from coffer.operators.gaps import gap_days
@@ -33,6 +33,33 @@ def monthly_price(prices: DataFrame) -> DataFrame:
             .agg(F.avg("price").alias("avg_price")))
 
 
+def price_ticks_by_day(prices: DataFrame) -> DataFrame:
+    """What each symbol's price was known to be on each day from its first to its last priced day.
+
+    ``ticks`` holds the day's (hour, price) pairs in order, one per hour with a
+    price (the mean over all token contracts), after the last pair of the days
+    before. A join on symbol and day thus finds the last known price of any
+    moment without comparing it with the symbol's whole history, and a busy
+    symbol spreads over its days. Columns: symbol, day, ticks.
+    """
+    hourly = prices.where(F.col("price").isNotNull()).groupBy("symbol", "hour").agg(F.avg("price").alias("price"))
+    days = hourly.groupBy("symbol", utc_date("hour").alias("priced")).agg(
+        F.sort_array(F.collect_list(F.struct("hour", "price"))).alias("own"))
+    by_day = Window.partitionBy("symbol").orderBy("priced")
+    last = F.element_at("own", -1)
+    until = F.coalesce(F.date_sub(F.lead("priced").over(by_day), 1), F.col("priced"))
+    return (days.withColumns({"_before": F.lag(last).over(by_day), "_days": F.sequence("priced", until), "_last": last})
+            .select("symbol", "own", "_before", "_last", F.posexplode("_days").alias("_gap", "day"))
+            .select("symbol", "day", F.when(F.col("_gap") > 0, F.array("_last"))
+                    .when(F.col("_before").isNull(), F.col("own"))
+                    .otherwise(F.concat(F.array("_before"), F.col("own"))).alias("ticks")))
+
+
+def last_tick(ticks: Column, moment: Column) -> Column:
+    """The latest (hour, price) pair at or before ``moment``, NULL if there is none."""
+    return F.array_max(F.filter(ticks, lambda tick: tick["hour"] <= moment))
+
+
 def price_gap_days(prices: DataFrame) -> DataFrame:
     """Days without a usable price between a symbol's first and last priced day.
 

@@ -616,3 +616,53 @@ UNIT_RESALES_SQL = _with(REG, SALES) + """
 SELECT account_id, unit_id, max(n_sales) AS n_sales, min(day) AS first_day, max(day) AS last_day,
        max(coins) FILTER (WHERE up = 1) AS first_price_coins, max(coins) FILTER (WHERE down = 1) AS last_price_coins
 FROM ranked GROUP BY account_id, unit_id HAVING max(n_sales) > 1"""
+
+# --- transfers --------------------------------------------------------------------------------
+
+TRANSFERS = """transfers AS (
+  SELECT DISTINCT r.account_id, r.symbol, v.tx_hash, v.trace_index, 'in' AS direction, v.block_timestamp,
+         v.from_address AS counterparty, v.value, v.tx_status
+  FROM value_traces v JOIN reg r ON v.to_address = r.treasury_address
+  UNION ALL
+  SELECT DISTINCT r.account_id, r.symbol, v.tx_hash, v.trace_index, 'out', v.block_timestamp,
+         v.to_address, v.value, v.tx_status
+  FROM value_traces v JOIN reg r ON v.from_address = r.treasury_address)"""
+
+VALUED_TRANSFERS_SQL = _with(REG, TRANSFERS) + """
+, hour_price AS (
+  SELECT symbol, hour, avg(price) AS price FROM hourly_prices WHERE price IS NOT NULL GROUP BY 1, 2)
+SELECT t.account_id, tx_hash, trace_index, direction, block_timestamp, counterparty, value, tx_status,
+       h.hour AS price_hour, h.price, value * h.price AS value_usd
+FROM transfers t ASOF LEFT JOIN hour_price h ON t.symbol = h.symbol AND t.block_timestamp >= h.hour"""
+
+FUNDING_SOURCES_SQL = _with(REG, TRANSFERS, MONTH_PRICE) + f"""
+SELECT t.account_id, t.counterparty AS from_address, coalesce(t.counterparty = r.auction_address, false) AS is_auction,
+       count(*) AS n_transfers, sum(value) AS amount_eth, sum(value * p.avg_price) AS amount_usd,
+       min({_utc_day('block_timestamp')}) AS first_day, max({_utc_day('block_timestamp')}) AS last_day
+FROM transfers t JOIN reg r USING (account_id)
+LEFT JOIN month_price p ON p.symbol = t.symbol AND p.month = date_trunc('month', {_utc_day('block_timestamp')})
+WHERE direction = 'in' GROUP BY 1, 2, 3"""
+
+FUNDING_ORIGINS_SQL = "WITH RECURSIVE " + REG + ",\n" + TRANSFERS + """
+, payments AS (
+  SELECT DISTINCT from_address, to_address, block_timestamp, block_number, tx_hash, trace_index
+  FROM value_traces WHERE tx_status = 'SUCCESS' AND value > 0 AND from_address <> to_address),
+parents AS (
+  SELECT address, from_address AS parent FROM (
+    SELECT address, from_address, row_number() OVER (
+      PARTITION BY address ORDER BY block_timestamp, block_number, tx_hash, trace_index) AS n
+    FROM (SELECT *, from_address AS address FROM payments UNION ALL SELECT *, to_address FROM payments))
+  WHERE n = 1 AND from_address <> address),
+climb AS (
+  SELECT DISTINCT counterparty AS funder, counterparty AS node, 0 AS steps FROM transfers WHERE direction = 'in'
+  UNION ALL
+  SELECT c.funder, p.parent, c.steps + 1 FROM climb c JOIN parents p ON p.address = c.node),
+origins AS (
+  SELECT funder, max_by(node, steps) AS origin, max(steps) AS steps FROM climb GROUP BY 1),
+sums AS (
+  SELECT account_id, origin, count(DISTINCT counterparty) AS n_funders, count(*) AS n_transfers, sum(value) AS amount_eth,
+         max(steps) AS max_steps
+  FROM transfers JOIN origins ON counterparty = funder WHERE direction = 'in' GROUP BY 1, 2)
+SELECT account_id, origin, n_funders, n_transfers, amount_eth,
+       amount_eth / nullif(sum(amount_eth) OVER (PARTITION BY account_id), 0) AS share, max_steps
+FROM sums"""

@@ -19,9 +19,8 @@ closed form is
 
 two running window aggregates instead of a row loop. Every quantity is
 linear in the stake fraction, so the windows run once per treasury at a
-100% stake and the scenarios are applied afterwards by a broadcast
-expansion (each row exploded over the scenario list): window work does
-not grow with the number of scenarios.
+100% stake and every row is unfolded over the scenarios afterwards: window
+work does not grow with the number of scenarios.
 """
 
 from __future__ import annotations
@@ -71,41 +70,14 @@ def unit_stake_accruals(days: DataFrame) -> DataFrame:
             .drop("_rc", "_g"))
 
 
-# Scenarios placed into one generated column per plan; larger scenario tables
-# are expanded in several such slices and the slices unioned.
-SCENARIO_SLICE = 1_000
-
-
 def expand_scenarios(unit: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One copy of every row per scenario, with scenario_id and stake_percent.
 
-    The scenario table is a small configuration table; it is read in slices
-    of ``SCENARIO_SLICE`` rows and each slice becomes a literal array that
-    every row explodes in place, so the expansion needs no join and no
-    shuffle.
+    The scenarios become one array, a subquery that every row unfolds in
+    place: the plan is the same for any number of them, and needs no join.
     """
-    pairs = scenarios.select("scenario_id", "stake_percent")
-    head = pairs.limit(SCENARIO_SLICE + 1).collect()
-    rows = head if len(head) <= SCENARIO_SLICE else pairs.toLocalIterator()
-    slices, current = [], []
-    for row in rows:
-        current.append(F.struct(F.lit(row.scenario_id).cast("int").alias("scenario_id"),
-                                F.lit(row.stake_percent).cast("int").alias("stake_percent")))
-        if len(current) == SCENARIO_SLICE:
-            slices.append(current)
-            current = []
-    if current or not slices:
-        slices.append(current)
-    parts = []
-    for grid in slices:
-        array = F.array(*grid) if grid else F.array().cast("array<struct<scenario_id:int,stake_percent:int>>")
-        parts.append(unit.withColumn("_s", F.explode(array))
-                     .withColumns({"scenario_id": F.col("_s.scenario_id"), "stake_percent": F.col("_s.stake_percent")})
-                     .drop("_s"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    grid = scenarios.select(F.struct("scenario_id", "stake_percent").alias("s")).agg(F.collect_list("s")).scalar()
+    return unit.withColumn("_grid", grid).select(*unit.columns, F.inline("_grid"))
 
 
 def _share(col: str):

@@ -37,6 +37,9 @@ CASES = {
     "payload_quality_report": (sql.PAYLOAD_QUALITY_REPORT_SQL, ["account_id", "month", "kind"]),
     "monthly_income_resampled": (sql.MONTHLY_INCOME_RESAMPLED_SQL, ["account_id", "month"]),
     "balance_reconciliation": (sql.BALANCE_RECONCILIATION_SQL, ["account_id", "day"]),
+    "valued_transfers": (sql.VALUED_TRANSFERS_SQL, ["account_id", "tx_hash", "trace_index", "direction"]),
+    "funding_sources": (sql.FUNDING_SOURCES_SQL, ["account_id", "from_address"]),
+    "funding_origins": (sql.FUNDING_ORIGINS_SQL, ["account_id", "origin"]),
     "unit_resales": (sql.UNIT_RESALES_SQL, ["account_id", "unit_id"]),
 }
 
