@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coffer.operators.gaps import gap_days
+from coffer.plans import annual as ann
 from coffer.plans import approx as apx
 from coffer.plans import balance_sheet as bs
 from coffer.plans import forecast as fc
 from coffer.plans import gains as gn
 from coffer.plans import income as inc
+from coffer.plans import levels as lv
 from coffer.plans import proforma as pf
 from coffer.plans import reconciliation as rec
 from coffer.plans import returns as ret
@@ -460,6 +462,22 @@ def net_income_forecast(spark: SparkSession, data_dir: str, as_of=None, months:
                                   tb.read_hourly_prices(spark, data_dir), as_of, months)
 
 
+def annual_accounts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Yearly accounts of every treasury, with totals per coin and over all treasuries."""
+    return ann.annual_accounts(daily_assets(spark, data_dir, as_of), income_statement_frame(spark, data_dir),
+                               realised_gains(spark, data_dir), tb.read_treasuries(spark, data_dir))
+
+
+def holding_level_shifts(spark: SparkSession, data_dir: str, as_of=None, share: float = 0.05) -> DataFrame:
+    """Periods in which each treasury's coin holdings kept a steady level."""
+    return lv.holding_level_shifts(filled_daily_balances(spark, data_dir, as_of), share)
+
+
+def suspicious_prices(spark: SparkSession, data_dir: str, hours: int = 12, k: float = 8) -> DataFrame:
+    """Price ticks that stand far from their neighbours, and how much they move their day's mean price."""
+    return px.suspicious_prices(tb.read_hourly_prices(spark, data_dir), hours, k)
+
+
 # --- reconciliation ------------------------------------------------------------------------
 
 def balance_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

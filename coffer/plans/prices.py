@@ -96,3 +96,41 @@ def day_after(as_of: dt.date) -> dt.datetime:
     """Start of the UTC day after ``as_of``: the exclusive upper bound on event times."""
     nxt = as_of + dt.timedelta(days=1)
     return dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=dt.timezone.utc)
+
+
+#: Hours in one of the stretches that a symbol's ticks are compared in.
+STRETCH_HOURS = 720
+
+
+def _median(values: Column) -> Column:
+    """Median of a sorted array, the mean of the middle two if their number is even."""
+    n = F.size(values)
+    return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
+
+
+def suspicious_prices(prices: DataFrame, hours: int = 12, k: float = 8) -> DataFrame:
+    """Ticks more than ``k`` median deviations from the median of their neighbours, and how far they move their day's mean.
+
+    Neighbours are the symbol's ticks up to ``hours`` before or after, the tick
+    itself included, over all token contracts. Ticks are compared in stretches
+    of 30 days that also hold the neighbours beyond their ends, so a symbol's
+    history spreads over many tasks. Columns: symbol, hour, token_address,
+    price, median_price, spread, day_shift (NULL if the day has no other tick).
+    """
+    at = F.unix_seconds("hour")
+    stretch = lambda second: F.floor(second / (STRETCH_HOURS * 3600))
+    reach = hours * 3600
+    around = Window.partitionBy("symbol", "_stretch").orderBy("_at").rangeBetween(-reach, reach)
+    distance = F.transform("_near", lambda price: F.abs(price - F.col("median_price")))
+    judged = (prices.where(F.col("price").isNotNull())
+              .select("symbol", "hour", "token_address", "price", at.alias("_at"),
+                      F.explode(F.sequence(stretch(at - reach), stretch(at + reach))).alias("_stretch"))
+              .withColumn("_near", F.sort_array(F.collect_list("price").over(around)))
+              .where(F.col("_stretch") == stretch(F.col("_at")))
+              .withColumn("median_price", _median(F.col("_near")))
+              .withColumn("spread", _median(F.sort_array(distance)))
+              .withColumns({"suspicious": F.abs(F.col("price") - F.col("median_price")) > k * F.col("spread"), "day": utc_date("hour")}))
+    days = judged.groupBy("symbol", "day").agg(
+        (F.avg("price") - F.avg(F.when(~F.col("suspicious"), F.col("price")))).alias("day_shift"))
+    return (judged.where("suspicious").join(days, ["symbol", "day"])
+            .select("symbol", "hour", "token_address", "price", "median_price", "spread", "day_shift"))

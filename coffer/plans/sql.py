@@ -666,3 +666,22 @@ sums AS (
 SELECT account_id, origin, n_funders, n_transfers, amount_eth,
        amount_eth / nullif(sum(amount_eth) OVER (PARTITION BY account_id), 0) AS share, max_steps
 FROM sums"""
+
+# --- price checks -----------------------------------------------------------------------------
+
+SUSPICIOUS_PRICES_SQL = f"""
+WITH ticks AS (
+  SELECT symbol, hour, token_address, price, {_utc_day('hour')} AS day,
+         median(price) OVER (PARTITION BY symbol ORDER BY hour
+                             RANGE BETWEEN INTERVAL 12 HOUR PRECEDING AND INTERVAL 12 HOUR FOLLOWING) AS median_price
+  FROM hourly_prices WHERE price IS NOT NULL),
+spreads AS (
+  SELECT t.symbol, t.hour, t.token_address, median(abs(n.price - t.median_price)) AS spread
+  FROM ticks t JOIN ticks n ON n.symbol = t.symbol AND n.hour BETWEEN t.hour - INTERVAL 12 HOUR AND t.hour + INTERVAL 12 HOUR
+  GROUP BY 1, 2, 3),
+judged AS (
+  SELECT *, abs(price - median_price) > 8 * spread AS suspicious FROM ticks JOIN spreads USING (symbol, hour, token_address)),
+days AS (
+  SELECT symbol, day, avg(price) - avg(price) FILTER (WHERE NOT suspicious) AS day_shift FROM judged GROUP BY 1, 2)
+SELECT symbol, hour, token_address, price, median_price, spread, day_shift
+FROM judged JOIN days USING (symbol, day) WHERE suspicious"""

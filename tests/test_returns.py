@@ -42,7 +42,7 @@ def test_nearest_of_all_rates_by_a_plain_search():
         days = np.sort(draw.choice(2000, count, replace=False))[::-1]
         flows = draw.normal(0, 100, count)
         closing = abs(draw.normal(0, 100))
-        values = np.array([gap(rate, flows, days, closing) for rate in grid])
+        values = (1 + grid[:, None]) ** (days / 365) @ flows - closing
         at = np.flatnonzero(np.sign(values[1:]) != np.sign(values[:-1]))
         several += len(at) > 1
         found = annual_return(flows, days, closing)

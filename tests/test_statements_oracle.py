@@ -40,6 +40,7 @@ CASES = {
     "valued_transfers": (sql.VALUED_TRANSFERS_SQL, ["account_id", "tx_hash", "trace_index", "direction"]),
     "funding_sources": (sql.FUNDING_SOURCES_SQL, ["account_id", "from_address"]),
     "funding_origins": (sql.FUNDING_ORIGINS_SQL, ["account_id", "origin"]),
+    "suspicious_prices": (sql.SUSPICIOUS_PRICES_SQL, ["symbol", "hour", "token_address"]),
     "unit_resales": (sql.UNIT_RESALES_SQL, ["account_id", "unit_id"]),
 }
 
