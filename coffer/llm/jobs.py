@@ -10,6 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from coffer.llm import (chat_format, code_search, decontaminate, fill_in_middle, language_id, line_dedup, mixing, packing,
@@ -139,8 +141,9 @@ def fill_in_middles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_in_middle.digest_documents(fill_in_middle.rearrange_documents(_table(spark, data_dir, "documents")))
 
 
-def _little_endian_crc(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda a: zlib.crc32(np.asarray(a, "<u4").tobytes()))
+def _little_endian_crc(ids: pa.Array) -> pa.Array:
+    values, edges = ids.flatten().to_numpy().astype("<u4", copy=False), np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()))
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
 
 
 def pack_training_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -148,7 +151,7 @@ def pack_training_sequences(spark: SparkSession, data_dir: str, tokenizer_file:
     packed = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file or _default_tokenizer(),
                                     END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return packed.select("doc_id", "start", F.size("ids").cast("long").alias("length"),
-                         F.pandas_udf(_little_endian_crc, "long")("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+                         F.arrow_udf(_little_endian_crc, "long")("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def whole_vectors(embeddings: DataFrame) -> DataFrame:

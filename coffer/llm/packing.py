@@ -11,14 +11,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
@@ -29,7 +28,9 @@ SLICE_CHARS = 1 << 20
 #: Ids that a task gathers before it passes rows on.
 HELD_IDS = 1 << 20
 #: Words whose ids a Python worker remembers, and how long such a word may be.
-KNOWN_WORDS, WORD_CHARS = 500_000, 64
+KNOWN_WORDS, WORD_CHARS = 300_000, 64
+#: How byte-level tokens write a space.
+BYTE_LEVEL_SPACE = "Ġ"
 
 PIECES = "doc_id long, start long, doc_tokens long, ids array<int>"
 PACKED = "doc_id long, start long, doc_tokens long, ids array<int>, sequence_id long, offset long"
@@ -57,23 +58,35 @@ class TextEncoder:
         splitter = settings["pre_tokenizer"] or {}
         self.by_word = (settings["normalizer"] is None and splitter.get("type") == "ByteLevel"
                         and splitter["use_regex"] and not splitter["add_prefix_space"])
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(BYTE_LEVEL_SPACE)]] = True
         self.added = [token["content"] for token in settings["added_tokens"]]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("i", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _encode_words(self, words: list[str]) -> bytes:
         new = [w for w in set(words) if w not in self.known]
-        found = dict(zip(new, self._encode(new)))
-        ids = b"".join([found[w] if w in found else self.known[w] for w in words] if found else map(self.known.__getitem__, words))
-        if len(self.known) + len(found) > KNOWN_WORDS:
-            self.known = {}
-        self.known.update((w, i) for w, i in found.items() if len(w) <= WORD_CHARS)
-        return ids
+        found = {w: self._encode(w).tobytes() for w in new if w[0] != " " or w.isspace()}
+        spaced = [w for w in new if w not in found]
+        if spaced:
+            # Together they make a text of their own, in which only the first token of a word starts with a space.
+            ids = self._encode("".join(spaced))
+            edges = (np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * ids.itemsize).tolist()
+            content = ids.tobytes()
+            found.update(zip(spaced, [content[a:b] for a, b in zip(edges, edges[1:])]))
+        self.known.update(found)
+        content = b"".join(map(self.known.__getitem__, words))
+        full = len(self.known) > KNOWN_WORDS  # frequent words come early and stay
+        for word in found:
+            if full or len(word) > WORD_CHARS:
+                del self.known[word]
+        return content
 
     def __call__(self, text: str) -> np.ndarray:
         if not self.by_word or any(token in text for token in self.added):
-            return np.frombuffer(self._encode([text])[0], np.int32)
+            return self._encode(text)
         parts, at = [], 0
         while at < len(text):
             following = self.NEXT_WORD.search(text, at + SLICE_CHARS)
@@ -166,9 +179,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path, end_id: int, cap
     keyed = encode_pieces(docs, tokenizer_file, end_id, capacity).withColumn(
         "group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups)))
 
-    def pack(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["doc_id", "start"], ignore_index=True)
-        sequences, offsets = first_fit_decreasing(pieces["ids"].map(len).to_numpy(), capacity)
-        return pieces.assign(sequence_id=(int(pieces["group"].iat[0]) << 32) + sequences, offset=offsets).drop(columns="group")
+    def pack(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        group = pieces["group"][0].as_py()
+        sequences, offsets = first_fit_decreasing(pc.list_value_length(pieces["ids"]).to_numpy(), capacity)
+        return (pieces.drop_columns("group").append_column("sequence_id", pa.array((group << 32) + sequences))
+                .append_column("offset", pa.array(offsets)))
 
-    return keyed.groupBy("group").applyInPandas(pack, PACKED)
+    return keyed.groupBy("group").applyInArrow(pack, PACKED)
