@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 #: Pieces that one group holds on average, at most.
-GROUP_PIECES = 4096
+GROUP_PIECES = 2048
 #: Long texts are encoded in slices of about this size, which bounds the memory that their words take.
 SLICE_CHARS = 1 << 20
 #: Ids that a task gathers before it passes rows on.
-HELD_IDS = 1 << 20
+HELD_IDS = 1 << 18
 #: Words whose ids a Python worker remembers, and how long such a word may be.
-KNOWN_WORDS, WORD_CHARS = 300_000, 64
+KNOWN_WORDS, WORD_CHARS = 200_000, 64
 #: How byte-level tokens write a space.
 BYTE_LEVEL_SPACE = "Ġ"
 
