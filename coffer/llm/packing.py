@@ -67,7 +67,7 @@ class TextEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _encode_words(self, words: list[str]) -> bytes:
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words).difference(self.known)
         found = {w: self._encode(w).tobytes() for w in new if w[0] != " " or w.isspace()}
         spaced = [w for w in new if w not in found]
         if spaced:
