@@ -51,10 +51,7 @@ def _spread(df: DataFrame) -> DataFrame:
     The registry is small in bytes but each row explodes into one row per
     calendar day, so it is spread by account (with an explicit partition
     count, which adaptive execution keeps) before exploding: the calendar is
-    generated by many tasks. The daily facts (at most one row per account
-    and day, already reduced) are spread the same way, so the calendar joins
-    them without being shuffled and the per-account windows that follow need
-    no exchange: the calendar-sized frame never crosses the network.
+    generated by many tasks.
     """
     setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     n = int(setting) if str(setting).isdigit() else 200
@@ -252,6 +249,37 @@ def monthly_balance_sheet(sheet: DataFrame) -> DataFrame:
             .select("account_id", "month", *[F.col(f"_e.{c}").alias(c) for c in ["day"] + cols]))
 
 
+def month_end_assets(assets: DataFrame) -> DataFrame:
+    """Assets on each account-month's latest calendar day, from daily assets. Columns: account_id, month, assets."""
+    return (assets.groupBy("account_id", month_start("day").alias("month"))
+            .agg(F.max_by("assets", "day").alias("assets")))
+
+
+def asset_change_attribution(balances: DataFrame, treasuries: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each month's change in USD assets, split into the coin's price and coins moving.
+
+    From the filled daily balances: the closing day of a month is compared
+    with that of the month before. Coins held all month are valued at the
+    change in price, coins that moved at the new price, so the two parts add
+    up to the whole. A treasury's first month has no row; a missing balance
+    or price on either day leaves all three amounts NULL. Columns:
+    account_id, month, assets_change, price_effect, flow_effect.
+    """
+    closing = F.max_by(F.struct("day", "balance"), "day")
+    before = Window.partitionBy("account_id").orderBy("month")
+    ends = (balances.groupBy("account_id", month_start("day").alias("month")).agg(closing.alias("_end"))
+            .select("account_id", "month", "_end.day", "_end.balance")
+            .join(matching_keys(treasuries).select("account_id", "symbol"), "account_id")
+            .join(daily_price(prices), ["symbol", "day"], "left")
+            .withColumn("_last", F.lag(F.struct("balance", "avg_price")).over(before))
+            .where(F.col("_last").isNotNull()))
+    b0, p0, b1, p1 = F.col("_last.balance"), F.col("_last.avg_price"), F.col("balance"), F.col("avg_price")
+    change = b1 * p1 - b0 * p0
+    return ends.select("account_id", "month", change.alias("assets_change"),
+                       F.when(change.isNotNull(), b0 * (p1 - p0)).alias("price_effect"),
+                       F.when(change.isNotNull(), (b1 - b0) * p1).alias("flow_effect"))
+
+
 def ecosystem_daily_totals(sheet: DataFrame) -> DataFrame:
     """Total USD assets and market cap across all treasuries per day.
 

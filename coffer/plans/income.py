@@ -15,7 +15,7 @@ beside staking yield is labelled by month end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import Column, DataFrame, functions as F, Window
 
 from coffer.functions.calendar import month_start, utc_date
 from coffer.functions.hexwords import to_coins
@@ -51,6 +51,12 @@ def monthly_expenses(expenses: DataFrame) -> DataFrame:
             .agg((-F.sum("amount_coins")).alias("expenses_eth")))
 
 
+def monthly_costs(expenses_m: DataFrame, treasuries: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each month's expenses in USD, as a positive ``cost``; NULL without an amount or a price."""
+    return _priced(expenses_m, treasuries, prices).select(
+        "account_id", "month", (-F.col("expenses_eth") * F.col("avg_price")).alias("cost"))
+
+
 def cash_runway_monthly(month_ends: DataFrame, expenses_m: DataFrame, treasuries: DataFrame, prices: DataFrame,
                         n: int = 3) -> DataFrame:
     """Months of average expenses that each month-end's assets would cover.
@@ -60,8 +66,7 @@ def cash_runway_monthly(month_ends: DataFrame, expenses_m: DataFrame, treasuries
     price costs 0. Columns: account_id, month, assets, avg_expenses_usd,
     runway_months (NULL without assets or expenses).
     """
-    costs = _priced(expenses_m, treasuries, prices).select(
-        "account_id", "month", (-F.col("expenses_eth") * F.col("avg_price")).alias("cost"))
+    costs = monthly_costs(expenses_m, treasuries, prices)
     recent = (Window.partitionBy("account_id").orderBy(F.year("month") * 12 + F.month("month"))
               .rangeBetween(1 - n, Window.currentRow))
     return (month_ends.select("account_id", "month", "assets").join(costs, ["account_id", "month"], "left")
@@ -183,6 +188,36 @@ def monthly_income_statement(traces: DataFrame, logs: DataFrame, treasuries: Dat
                                  treasuries, prices)
 
 
+def _lines(facts: DataFrame, revenue: Column, expenses: Column) -> DataFrame:
+    """Ledger rows as (account_id, month, revenue, expenses, late); late ones were loaded after their month."""
+    month = month_start(utc_date("block_timestamp"))
+    return facts.select("account_id", month.alias("month"), revenue.alias("revenue"), expenses.alias("expenses"),
+                        (month_start(utc_date("_inserted_timestamp")) > month).alias("late"))
+
+
+def income_restatements(traces: DataFrame, logs: DataFrame, treasuries: DataFrame, prices: DataFrame) -> DataFrame:
+    """How much ledger rows loaded after their month had ended changed that month's income.
+
+    One row per month of the income statement. Its net income less the late
+    amounts is what the statement said without the late rows. Late events that
+    could not be decoded are counted, with no amount. Columns: account_id,
+    month, net_income_eth, n_late, late_revenue_eth, late_expenses_eth,
+    late_net_income_usd (0 without a price).
+    """
+    loaded = "_inserted_timestamp"
+    received = _lines(treasury_inflows(traces, treasuries, also=[loaded]), F.col("value"), F.lit(0.0))
+    paid = _lines(matched_events(logs, treasuries, also=[loaded]).where("kind = 'expense'"),
+                        F.lit(0.0), -to_coins(F.col("amount_raw")))
+    late_sum = lambda col: F.coalesce(F.sum(F.when(F.col("late"), F.col(col))), F.lit(0.0))
+    months = (received.unionByName(paid).groupBy("account_id", "month")
+              .agg((F.coalesce(F.sum("revenue"), F.lit(0.0)) + F.coalesce(F.sum("expenses"), F.lit(0.0))).alias("net_income_eth"),
+                   F.count_if("late").alias("n_late"),
+                   late_sum("revenue").alias("late_revenue_eth"), late_sum("expenses").alias("late_expenses_eth")))
+    late_usd = (F.col("late_revenue_eth") + F.col("late_expenses_eth")) * F.col("avg_price")
+    return (_priced(months, treasuries, prices)
+            .select(*months.columns, F.coalesce(late_usd, F.lit(0.0)).alias("late_net_income_usd")))
+
+
 def latest_statement_periods(statement: DataFrame, n: int = 12) -> DataFrame:
     """The newest ``n`` months of each treasury's statement, numbered by recency from 1."""
     ranked = top_n_per_group(statement, ["account_id"], [F.col("month").desc()], n, rank_col="recency")

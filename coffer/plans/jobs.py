@@ -15,6 +15,7 @@ from coffer.operators.gaps import gap_days
 from coffer.plans import annual as ann
 from coffer.plans import approx as apx
 from coffer.plans import balance_sheet as bs
+from coffer.plans import buyers as buy
 from coffer.plans import forecast as fc
 from coffer.plans import gains as gn
 from coffer.plans import income as inc
@@ -107,6 +108,21 @@ def unit_resales(spark: SparkSession, data_dir: str) -> DataFrame:
     return bs.unit_resales(decode_sales(spark, data_dir))
 
 
+def unit_cap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who owns each treasury's units, with their share of all units and the price paid."""
+    return buy.unit_cap_table(buy.purchases(tb.read_event_logs(spark, data_dir), tb.read_treasuries(spark, data_dir)))
+
+
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers come back to each treasury's auction, by month of first purchase."""
+    return buy.buyer_retention(buy.purchases(tb.read_event_logs(spark, data_dir), tb.read_treasuries(spark, data_dir)))
+
+
+def unregistered_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that sell units as registered auctions do but are missing from the registry."""
+    return buy.unregistered_auctions(tb.read_event_logs(spark, data_dir), tb.read_treasuries(spark, data_dir))
+
+
 def rolling_unit_price(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Thirty-day rolling mean price per unit sold, per calendar day."""
     as_of = _as_of(spark, data_dir, as_of)
@@ -150,6 +166,12 @@ def monthly_balance_sheet(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return bs.monthly_balance_sheet(balance_sheet_frame(spark, data_dir, as_of))
 
 
+def asset_change_attribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each month's change in USD assets, split into the coin's price and coins moving."""
+    return bs.asset_change_attribution(filled_daily_balances(spark, data_dir, as_of), tb.read_treasuries(spark, data_dir),
+                                       tb.read_hourly_prices(spark, data_dir))
+
+
 def ecosystem_daily_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Total USD assets and market cap across all treasuries per day."""
     return bs.ecosystem_daily_totals(balance_sheet_frame(spark, data_dir, as_of))
@@ -179,7 +201,7 @@ def monthly_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_runway_monthly(spark: SparkSession, data_dir: str, as_of=None, n: int = 3) -> DataFrame:
     """Months of recent average expenses that each treasury's month-end assets would cover."""
-    return inc.cash_runway_monthly(monthly_balance_sheet(spark, data_dir, as_of), monthly_expenses(spark, data_dir),
+    return inc.cash_runway_monthly(bs.month_end_assets(daily_assets(spark, data_dir, as_of)), monthly_expenses(spark, data_dir),
                                    tb.read_treasuries(spark, data_dir), tb.read_hourly_prices(spark, data_dir), n)
 
 
@@ -202,6 +224,12 @@ def monthly_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(statement, "monthly-income-statement")
 
 
+def income_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much ledger rows loaded after a month had ended changed that month's income."""
+    return inc.income_restatements(tb.read_value_traces(spark, data_dir), tb.read_event_logs(spark, data_dir),
+                                   tb.read_treasuries(spark, data_dir), tb.read_hourly_prices(spark, data_dir))
+
+
 def latest_statement_periods(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
     """The newest n months of each treasury's income statement."""
     return inc.latest_statement_periods(income_statement_frame(spark, data_dir), n)
@@ -285,6 +313,14 @@ def staking_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return stk.staking_kpis(accruals_frame(spark, data_dir, as_of))
 
 
+def stake_liquidity_check(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Whether the assets left unstaked would have paid each month's expenses, per treasury and scenario."""
+    costs = inc.monthly_costs(monthly_expenses(spark, data_dir), tb.read_treasuries(spark, data_dir),
+                              tb.read_hourly_prices(spark, data_dir))
+    return stk.stake_liquidity_check(bs.month_end_assets(daily_assets(spark, data_dir, as_of)), costs,
+                                     tb.read_stake_scenarios(spark, data_dir))
+
+
 def scenario_sensitivity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """USD of compound yield that one more percentage point of stake brings each treasury."""
     # Yield is proportional to the stake, so the scenario with the largest one speaks for all.

@@ -1,8 +1,8 @@
 """Matching fact rows to treasuries and decoding contract events.
 
-The registry side of every match is small and checked before it is
-broadcast, so the fact tables (event logs are the largest input, and one
-flagship contract can emit a large share of them) are never shuffled for the
+The registry side of every match is small: Spark broadcasts it as long as its
+size allows, so the fact tables (event logs are the largest input, and one
+flagship contract can emit a large share of them) need no shuffle for the
 match. Repeated deliveries are removed after the match, on the narrow
 projection of the few matching rows.
 """
@@ -10,8 +10,9 @@ projection of the few matching rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from coffer.functions.calendar import month_start, utc_date
 from coffer.functions.hexwords import decode_uint, hex_word, is_hex_word, to_coins
@@ -42,7 +43,7 @@ def event_keys(treasuries: DataFrame) -> DataFrame:
 
 
 def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None,
-                   keep_copies: bool = False) -> DataFrame:
+                   keep_copies: bool = False, also: Sequence[str | Column] = ()) -> DataFrame:
     """Decoded sale and expense logs of every treasury, one row per (account, kind, log).
 
     One broadcast join matches both kinds, so a statement needing sales and
@@ -53,7 +54,8 @@ def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
     hashes, with copies collapsing map-side. Columns: account_id, kind,
     tx_hash, event_index, block_timestamp, unit_id (sales only), amount_raw.
     ``keep_copies`` leaves repeated logs in and so needs no shuffle, for uses
-    that copies cannot change.
+    that copies cannot change. ``also`` names further columns to take from
+    the logs.
     """
     keys = event_keys(treasuries)
     logs = _before(logs, "block_timestamp", until)
@@ -64,7 +66,7 @@ def matched_events(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
     events = (logs.join(keys, cond)
             .select("account_id", "kind", "tx_hash", "event_index", "block_timestamp",
                     F.when(sale & is_hex_word(unit_word), F.lower(unit_word)).alias("unit_id"),
-                    decode_uint(amount_word).alias("amount_raw")))
+                    decode_uint(amount_word).alias("amount_raw"), *also))
     return events if keep_copies else events.dropDuplicates(["account_id", "kind", "tx_hash", "event_index"])
 
 
@@ -107,23 +109,24 @@ def decode_expenses(logs: DataFrame, treasuries: DataFrame, until: dt.datetime |
                     "amount_raw", "amount_coins", "decode_ok"))
 
 
-def treasury_inflows(traces: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None) -> DataFrame:
+def treasury_inflows(traces: DataFrame, treasuries: DataFrame, until: dt.datetime | None = None,
+                     also: Sequence[str] = ()) -> DataFrame:
     """Every value transfer received by a treasury, whatever its status or type.
 
     Columns: account_id, tx_hash, trace_index, block_timestamp, day, month,
-    value, tx_status, trace_type.
+    value, tx_status, trace_type, and those of the transfers named by ``also``.
     """
     keys = (matching_keys(treasuries)
                               .select("account_id", F.col("treasury_address").alias("to_address")))
     traces = _before(traces, "block_timestamp", until)
     return (traces.join(keys, "to_address")
             .select("account_id", "tx_hash", "trace_index", "block_timestamp", "value",
-                    "tx_status", "trace_type")
+                    "tx_status", "trace_type", *also)
             .dropDuplicates(["account_id", "tx_hash", "trace_index"])
             .withColumn("day", utc_date("block_timestamp"))
             .withColumn("month", month_start("day"))
             .select("account_id", "tx_hash", "trace_index", "block_timestamp", "day", "month",
-                    "value", "tx_status", "trace_type"))
+                    "value", "tx_status", "trace_type", *also))
 
 
 def treasury_balance_changes(balances: DataFrame, treasuries: DataFrame,

@@ -685,3 +685,83 @@ days AS (
   SELECT symbol, day, avg(price) - avg(price) FILTER (WHERE NOT suspicious) AS day_shift FROM judged GROUP BY 1, 2)
 SELECT symbol, hour, token_address, price, median_price, spread, day_shift
 FROM judged JOIN days USING (symbol, day) WHERE suspicious"""
+
+# --- buyers -----------------------------------------------------------------------------------
+
+PURCHASES = f"""purchases AS (
+  SELECT s.*, l.block_number, CAST(s.amount_raw AS DOUBLE) / 1e18 AS coins,
+         CASE WHEN regexp_full_match({_word(1)}, '[0-9a-fA-F]{{64}}') THEN '0x' || lower(right({_word(1)}, 40)) END AS buyer
+  FROM sales s JOIN (SELECT DISTINCT tx_hash, event_index, block_number, data FROM event_logs) l USING (tx_hash, event_index))"""
+
+UNIT_CAP_TABLE_SQL = _with(REG, SALES, PURCHASES) + """
+, latest AS (
+  SELECT * FROM purchases WHERE unit_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id, unit_id
+                             ORDER BY block_timestamp DESC, block_number DESC, event_index DESC, tx_hash DESC) = 1)
+SELECT account_id, coalesce(buyer, 'unknown') AS owner, count(*) AS units,
+       count(*) / sum(count(*)) OVER (PARTITION BY account_id) AS unit_share, sum(coins) AS paid_coins
+FROM latest GROUP BY 1, 2"""
+
+BUYER_RETENTION_SQL = _with(REG, SALES, PURCHASES) + """
+, bought AS (
+  SELECT account_id, buyer, CAST(date_trunc('month', day) AS DATE) AS month, coins FROM purchases WHERE buyer IS NOT NULL),
+cohorts AS (SELECT account_id, buyer, min(month) AS cohort_month FROM bought GROUP BY 1, 2),
+sizes AS (SELECT account_id, cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1, 2)
+SELECT account_id, cohort_month, month, cohort_size, count(DISTINCT buyer) AS n_buyers, sum(coins) AS amount_coins
+FROM bought JOIN cohorts USING (account_id, buyer) JOIN sizes USING (account_id, cohort_month) GROUP BY 1, 2, 3, 4"""
+
+UNREGISTERED_AUCTIONS_SQL = _with(REG) + f"""
+, found AS (
+  SELECT DISTINCT contract_address, tx_hash, event_index, {_utc_day('block_timestamp')} AS day, data FROM event_logs
+  WHERE topics[1] IN (SELECT sale_topic FROM reg)
+    AND contract_address NOT IN (SELECT auction_address FROM reg WHERE auction_address IS NOT NULL))
+SELECT contract_address, count(*) AS n_sales,
+       count(DISTINCT CASE WHEN regexp_full_match({_word(0)}, '[0-9a-fA-F]{{64}}') THEN lower({_word(0)}) END) AS n_units,
+       sum(CAST({_decode(_word(2))} AS DOUBLE) / 1e18) AS revenue_coins, min(day) AS first_day, max(day) AS last_day
+FROM found GROUP BY 1"""
+
+# --- month-end checks -------------------------------------------------------------------------
+
+ASSET_CHANGE_ATTRIBUTION_SQL = _with(*_SHEET_CTES) + """
+, ends AS (
+  SELECT account_id, CAST(date_trunc('month', day) AS DATE) AS month, balance AS b, avg_price AS p FROM sheet_1
+  QUALIFY row_number() OVER (PARTITION BY account_id, date_trunc('month', day) ORDER BY day DESC) = 1)
+SELECT n.account_id, n.month, n.b * n.p - o.b * o.p AS assets_change,
+       CASE WHEN n.b IS NOT NULL THEN o.b * (n.p - o.p) END AS price_effect,
+       CASE WHEN o.p IS NOT NULL THEN (n.b - o.b) * n.p END AS flow_effect
+FROM ends n JOIN ends o ON o.account_id = n.account_id AND o.month = n.month - INTERVAL 1 MONTH"""
+
+STAKE_LIQUIDITY_CHECK_SQL = _with(*_SHEET_CTES, EXPENSES, MONTHLY_EXPENSES, MONTH_PRICE) + """
+, ends AS (
+  SELECT account_id, CAST(date_trunc('month', day) AS DATE) AS month, assets FROM sheet
+  QUALIFY row_number() OVER (PARTITION BY account_id, date_trunc('month', day) ORDER BY day DESC) = 1),
+checked AS (
+  SELECT n.account_id, scenario_id, n.month,
+         coalesce(-e.expenses_eth * p.avg_price, 0) - o.assets * (1 - stake_percent / 100) AS missing
+  FROM ends n JOIN ends o ON o.account_id = n.account_id AND o.month = n.month - INTERVAL 1 MONTH AND o.assets IS NOT NULL
+  JOIN reg r ON r.account_id = n.account_id
+  LEFT JOIN monthly_expenses e ON e.account_id = n.account_id AND e.month = n.month
+  LEFT JOIN month_price p ON p.symbol = r.symbol AND p.month = n.month
+  CROSS JOIN stake_scenarios)
+SELECT account_id, scenario_id, count(*) AS n_months, count(*) FILTER (WHERE missing > 0) AS n_short,
+       greatest(max(missing), 0) AS max_shortfall_usd,
+       first(month ORDER BY missing DESC, month) FILTER (WHERE missing > 0) AS max_shortfall_month
+FROM checked GROUP BY 1, 2"""
+
+INCOME_RESTATEMENTS_SQL = _with(*_STATEMENT_CTES) + f"""
+, loads AS (
+  SELECT DISTINCT 'in' AS kind, tx_hash, trace_index AS idx, {_utc_day('_inserted_timestamp')} AS loaded FROM value_traces
+  UNION ALL
+  SELECT DISTINCT 'out', tx_hash, event_index, {_utc_day('_inserted_timestamp')} FROM event_logs),
+rows AS (
+  SELECT account_id, month, 'in' AS kind, tx_hash, trace_index AS idx, value AS revenue, 0 AS cost FROM inflows
+  UNION ALL
+  SELECT account_id, month, 'out', tx_hash, event_index, 0, -coalesce(CAST(amount_raw AS DOUBLE) / 1e18, 0) FROM expenses),
+late AS (
+  SELECT account_id, CAST(month AS DATE) AS month, count(*) AS n, sum(revenue) AS revenue, sum(cost) AS cost
+  FROM rows JOIN loads USING (kind, tx_hash, idx) WHERE loaded >= month + INTERVAL 1 MONTH GROUP BY 1, 2)
+SELECT s.account_id, s.month, s.net_income_eth, coalesce(n, 0) AS n_late, coalesce(revenue, 0) AS late_revenue_eth,
+       coalesce(cost, 0) AS late_expenses_eth, coalesce((revenue + cost) * p.avg_price, 0) AS late_net_income_usd
+FROM statement s JOIN reg r ON r.account_id = s.account_id
+LEFT JOIN late l ON l.account_id = s.account_id AND l.month = s.month
+LEFT JOIN month_price p ON p.symbol = r.symbol AND p.month = s.month"""

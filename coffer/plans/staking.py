@@ -162,6 +162,32 @@ def scenario_sensitivity(accruals: DataFrame, scenario: DataFrame) -> DataFrame:
         "account_id", F.try_divide("total", F.col("stake_percent").cast("double")).alias("yield_per_point_usd"))
 
 
+def stake_liquidity_check(month_ends: DataFrame, costs: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Whether the assets left unstaked would have paid each month's expenses, per treasury and scenario.
+
+    ``month_ends`` holds assets per account and month, ``costs`` the expenses
+    in USD. A month is checked when the month before it ended with known
+    assets; it is short when its cost exceeds their unstaked part. Income
+    received during the month and staking yield do not count. Columns:
+    account_id, scenario_id, n_months, n_short, max_shortfall_usd (0 if none),
+    max_shortfall_month (the earliest if tied).
+    """
+    months = (month_ends
+              .withColumn("_held", F.lag("assets").over(Window.partitionBy("account_id").orderBy("month")))
+              .where(F.col("_held").isNotNull())
+              .join(costs, ["account_id", "month"], "left")
+              .select("account_id", "month", "_held", F.coalesce("cost", F.lit(0.0)).alias("cost")))
+    missing = F.col("cost") - F.col("_held") * (1 - F.col("stake_percent") / 100)
+    worst = F.min(F.when(F.col("_missing") > 0, F.struct((-F.col("_missing")).alias("usd"), "month")))
+    return (expand_scenarios(months, scenarios).withColumn("_missing", missing)
+            .groupBy("account_id", "scenario_id")
+            .agg(F.count(F.lit(1)).alias("n_months"), F.count_if(F.col("_missing") > 0).alias("n_short"),
+                 worst.alias("_worst"))
+            .select("account_id", "scenario_id", "n_months", "n_short",
+                    F.coalesce(-F.col("_worst.usd"), F.lit(0.0)).alias("max_shortfall_usd"),
+                    F.col("_worst.month").alias("max_shortfall_month")))
+
+
 def monthly_yield(accruals: DataFrame) -> DataFrame:
     """Monthly sums of simple and compound yield per treasury and scenario, by month end,
     on a gap-free calendar from the first to the last accrual month (empty months 0)."""

@@ -23,8 +23,8 @@ def word(value: int) -> str:
     return format(value, "064x")
 
 
-def sale_data(unit: int, coins: float) -> str:
-    return "0x" + word(unit) + word(0) + word(int(round(coins * WEI))) + word(0)
+def sale_data(unit: int, coins: float, buyer: int = 0) -> str:
+    return "0x" + word(unit) + word(buyer) + word(int(round(coins * WEI))) + word(0)
 
 
 def expense_data(coins: float) -> str:
@@ -59,11 +59,11 @@ class Tables:
     def log(self, when: str, address: str, topics, data, loaded=None):
         self.rows["event_logs"].append((1, ts(when), self._tx(), 0, address, topics, data, ts(loaded or when)))
 
-    def sale(self, when: str, unit: int, coins: float, loaded=None):
-        self.log(when, AUCTION, [SALE_TOPIC], sale_data(unit, coins), loaded)
+    def sale(self, when: str, unit: int, coins: float, loaded=None, buyer=0, auction=AUCTION):
+        self.log(when, auction, [SALE_TOPIC], sale_data(unit, coins, buyer), loaded)
 
-    def expense(self, when: str, coins: float):
-        self.log(when, TREASURY, [EXPENSE_TOPIC], expense_data(coins))
+    def expense(self, when: str, coins: float, loaded=None):
+        self.log(when, TREASURY, [EXPENSE_TOPIC], expense_data(coins), loaded)
 
     def transfer(self, when: str, value: float, status="SUCCESS", loaded=None, kind="CALL", sent=False):
         ends = ("0x" + "ee" * 20, TREASURY)

@@ -42,6 +42,12 @@ CASES = {
     "funding_origins": (sql.FUNDING_ORIGINS_SQL, ["account_id", "origin"]),
     "suspicious_prices": (sql.SUSPICIOUS_PRICES_SQL, ["symbol", "hour", "token_address"]),
     "unit_resales": (sql.UNIT_RESALES_SQL, ["account_id", "unit_id"]),
+    "unit_cap_table": (sql.UNIT_CAP_TABLE_SQL, ["account_id", "owner"]),
+    "buyer_retention": (sql.BUYER_RETENTION_SQL, ["account_id", "cohort_month", "month"]),
+    "unregistered_auctions": (sql.UNREGISTERED_AUCTIONS_SQL, ["contract_address"]),
+    "asset_change_attribution": (sql.ASSET_CHANGE_ATTRIBUTION_SQL, ["account_id", "month"]),
+    "stake_liquidity_check": (sql.STAKE_LIQUIDITY_CHECK_SQL, ["account_id", "scenario_id"]),
+    "income_restatements": (sql.INCOME_RESTATEMENTS_SQL, ["account_id", "month"]),
 }
 
 
