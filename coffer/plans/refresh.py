@@ -184,8 +184,12 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
 # --- balance sheet ----------------------------------------------------------------------------
 
 def _first_affected_days(spark: SparkSession, treasuries: DataFrame, fact_days: list[DataFrame],
-                         price_days: DataFrame, sheet: DataFrame | None) -> DataFrame:
-    """Per treasury, the first calendar day whose figures may change (account_id, symbol, start_date, d0)."""
+                         price_days: DataFrame, sheet: DataFrame | None, as_of: dt.date) -> DataFrame:
+    """Per treasury, the first calendar day whose figures may change (account_id, symbol, start_date, d0).
+
+    A treasury's first day may have been stored before the report date reached
+    it, without its sales, so a calendar of one day starts again.
+    """
     accounts = matching_keys(treasuries).select("account_id", "symbol", "start_date")
     earliest = None
     for facts in fact_days:
@@ -203,7 +207,8 @@ def _first_affected_days(spark: SparkSession, treasuries: DataFrame, fact_days:
         cand = cand.join(stored, "account_id", "left")
     else:
         cand = cand.withColumn("_stored_until", F.lit(None).cast("date"))
-    extend = F.coalesce(F.date_add(F.col("_stored_until"), 1), F.col("start_date"))
+    first_day_only = (F.col("_stored_until") == F.col("start_date")) & (F.col("start_date") <= F.lit(as_of))
+    extend = F.when(first_day_only | F.col("_stored_until").isNull(), F.col("start_date")).otherwise(F.date_add("_stored_until", 1))
     d0 = F.greatest(F.col("start_date"), F.least(F.col("_fact_day"), F.col("_price_day"), extend))
     return cand.select("account_id", "symbol", "start_date", d0.alias("d0"))
 
@@ -240,7 +245,7 @@ def refresh_balance_sheet(spark: SparkSession, treasuries: DataFrame, balances:
     if sheet is not None and run.outdated is not None:
         emptied = store.months_of(sheet.join(run.outdated, "account_id", "left_semi"))
         sheet = sheet.join(run.outdated, "account_id", "left_anti")
-    starts = _first_affected_days(spark, treasuries, [changes, sales], price_days, sheet)
+    starts = _first_affected_days(spark, treasuries, [changes, sales], price_days, sheet, as_of)
     starts = starts.where(F.col("d0") <= F.greatest(F.col("start_date"), F.lit(as_of))).checkpoint()
     first = starts.agg(F.min("d0")).first()[0]
     if first is not None or emptied:
@@ -264,7 +269,7 @@ def _rewrite_from(spark, starts, first, as_of, sheet, changes, sales, prices, si
                .where(F.col("day") >= F.col("d0")))
     last = F.max_by("current_bal", F.struct("block_timestamp", "block_number", "balance_change_id"))
     closing = closing.groupBy("account_id", "day").agg(last.alias("closing_bal"))
-    daily = (bs.daily_sales(sales.where(recent))
+    daily = (bs.daily_sales(sales.where(recent & (F.col("day") <= F.lit(as_of))))
              .select("account_id", "day", "sale_value_coins", "unique_units", F.lit(True).alias("_has_sales")))
 
     frame = (spine.join(closing, ["account_id", "day"], "left")

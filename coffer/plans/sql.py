@@ -765,3 +765,15 @@ SELECT s.account_id, s.month, s.net_income_eth, coalesce(n, 0) AS n_late, coales
 FROM statement s JOIN reg r ON r.account_id = s.account_id
 LEFT JOIN late l ON l.account_id = s.account_id AND l.month = s.month
 LEFT JOIN month_price p ON p.symbol = r.symbol AND p.month = s.month"""
+
+# --- silent treasuries ------------------------------------------------------------------------
+
+SILENCE_ALERTS_SQL = _with(REG) + """
+, moments AS (
+  SELECT DISTINCT account_id, block_timestamp AS silent_since
+  FROM event_logs JOIN reg ON contract_address IN (treasury_address, auction_address)),
+followed AS (
+  SELECT *, silent_since + INTERVAL 720 HOUR AS alert_at,
+         lead(silent_since) OVER (PARTITION BY account_id ORDER BY silent_since) AS resumed_at FROM moments)
+SELECT account_id, silent_since, alert_at, resumed_at FROM followed
+WHERE alert_at < coalesce(resumed_at, (SELECT max(block_timestamp) FROM event_logs))"""

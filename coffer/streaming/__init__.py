@@ -27,7 +27,8 @@ from coffer.streaming.jobs import (
     start_income_statement,
     start_monthly_inflows,
     start_rate_replies,
+    start_silence_alerts,
 )
 
 __all__ = ["start_decoded_sales", "start_daily_sales", "start_closing_balances",
-           "start_monthly_inflows", "start_income_statement", "start_rate_replies"]
+           "start_monthly_inflows", "start_income_statement", "start_rate_replies", "start_silence_alerts"]

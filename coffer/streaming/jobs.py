@@ -1,5 +1,6 @@
 """Streaming jobs: continuous sales decoding, daily sales, closing balances,
-monthly inflows, the income statement and the staking-rate table.
+monthly inflows, the income statement, the staking-rate table and alerts for
+silent treasuries.
 
 Each ``start_*`` function starts a query and returns its handle. Result
 tables are versioned (see ``coffer.streaming.store``); read them with
@@ -15,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coffer.functions.calendar import month_start
+from coffer.functions.calendar import month_start, utc_date
 from coffer.plans import balance_sheet as bs
 from coffer.plans import income as inc
 from coffer.plans import ledger
 from coffer.sources import schemas
-from coffer.streaming import rate_table, store
+from coffer.streaming import rate_table, silence, store
 
 SALE_KEYS = ["account_id", "tx_hash", "event_index"]
 TRACE_KEYS = ["account_id", "tx_hash", "trace_index"]
@@ -190,3 +191,31 @@ def start_rate_replies(spark: SparkSession, replies_path: str, out_dir: str, tri
 
     return _start(_read_stream(spark, replies_path, schemas.RATE_REPLIES, max_files), handle, out_dir,
                   "rate_replies", trigger)
+
+
+def start_silence_alerts(spark: SparkSession, logs_path: str, treasuries: DataFrame, out_dir: str, days: int = 30,
+                         trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Maintain ``out_dir/alerts``: one row per silence of more than ``days`` days of a treasury and its auction.
+
+    An alert appears while the silence lasts, as soon as any log is late
+    enough to show it, and is corrected or removed when late logs disprove
+    it. The state, ``out_dir/_runs``, holds a treasury's stretches of activity
+    instead of its events; keep ``days`` the same when restarting.
+    """
+    state, sink = f"{out_dir}/_runs", f"{out_dir}/alerts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        spans = silence.activity_days(batch, treasuries)
+        known = store.read_current(session, state)
+        if known is not None:
+            spans = spans.unionByName(known.select(*spans.columns))
+        runs = silence.merge_runs(spans, days)
+        store.write_changes(session, runs.withColumn(store.MONTH, month_start(utc_date("first_event"))), state)
+        runs = store.read_current(session, state)
+        if runs is not None:
+            alerts = silence.silences(runs, days)
+            store.write_changes(session, alerts.withColumn(store.MONTH, month_start(utc_date("silent_since"))), sink)
+
+    return _start(_read_stream(spark, logs_path, schemas.EVENT_LOGS, max_files), handle, out_dir,
+                  "silence_alerts", trigger)

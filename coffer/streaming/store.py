@@ -95,6 +95,19 @@ def write_version(spark: SparkSession, result: DataFrame, path: str, emptied: Se
          .write.mode("append").parquet(f"{path}/_manifest"))
 
 
+def write_changes(spark: SparkSession, result: DataFrame, path: str) -> None:
+    """Make ``result`` (with a ``month`` column) the current table by writing only the months that differ from it."""
+    result = result.persist()
+    current = read_current(spark, path)
+    if current is None:
+        write_version(spark, result, path)
+    else:
+        current = current.select(*result.columns)
+        months = months_of(result.exceptAll(current).unionByName(current.exceptAll(result)))
+        write_version(spark, result.where(F.col(MONTH).isin(months)), path, emptied=months)
+    result.unpersist()
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of a versioned table: each month from its latest listed version. None if it has no rows."""
     manifest = _manifest(spark, path)

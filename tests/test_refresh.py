@@ -105,3 +105,17 @@ def test_ledger_without_events(spark, kind):
     _refresh(spark, kind, f, out, FIRST_LOAD)
     _refresh(spark, kind, f, out)
     _assert_current(spark, kind, f, out)
+
+
+def test_treasury_that_starts_after_the_report_date(spark):
+    """Its first day shows no sales until the report date reaches it."""
+    t = _tables()
+    t.rows["treasuries"].clear()
+    t.treasury(start="2024-02-10")
+    t.sale("2024-02-10 10:00", 3, 4.0)
+    f, out = _frames(spark, t), fresh_dir(spark, "refresh-early")
+    for as_of in (dt.date(2024, 2, 9), dt.date(2024, 2, 10), dt.date(2024, 2, 12)):
+        refresh.refresh_balance_sheet(spark, f["treasuries"], f["coin_balances"], f["event_logs"], f["hourly_prices"], out, as_of)
+        stored = store.read_current(spark, f"{out}/balance_sheet").select(*bs.SHEET_COLUMNS)
+        whole = bs.daily_balance_sheet(f["treasuries"], f["coin_balances"], f["event_logs"], f["hourly_prices"], as_of)
+        assert_same(stored, whole.select(*stored.columns).toPandas(), ["account_id", "day"])
