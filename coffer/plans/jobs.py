@@ -9,6 +9,8 @@ tables write them under the shared folder named by ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coffer.operators.gaps import gap_days
@@ -29,7 +31,7 @@ from coffer.sources import ingest as ing
 from coffer.sources import rates as rt
 from coffer.sources import registry as reg
 from coffer.streaming import rate_table
-from coffer.workspace import fresh_dir, stored
+from coffer.workspace import all_or_nothing, fresh_dir, stored
 from coffer.plans import ledger
 from coffer.plans import prices as px
 from coffer.sources import tables as tb
@@ -47,9 +49,10 @@ def treasury_date_spine(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     return bs.statement_spine(tb.read_treasuries(spark, data_dir), as_of).select("account_id", "day")
 
 
-def daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean USD price per symbol and UTC day."""
-    return px.daily_price(tb.read_hourly_prices(spark, data_dir))
+def daily_price(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Mean USD price per symbol and UTC day, for all symbols or those given."""
+    prices = tb.read_hourly_prices(spark, data_dir)
+    return px.daily_price(prices if symbols is None else px.filter_symbol(prices, symbols))
 
 
 def monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,14 +399,15 @@ def uplift_outlier_replaced(spark: SparkSession, data_dir: str, as_of=None) -> D
 def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> str:
     """Run every stage for all treasuries and scenarios, writing each stage's table.
 
-    All inputs are opened with their declared schemas and read once before
-    anything is written, so a missing, mistyped or unreadable input stops the
-    run with an error and leaves ``out_dir`` untouched.
+    All inputs are opened with their declared schemas before anything is
+    written, so a missing or mistyped one stops the run at once. The tables
+    are written beside ``out_dir``, which must not exist yet, and moved there
+    when all are finished: an input that turns out unreadable later stops the
+    run with an error and leaves nothing behind.
     Each stage is written and read back, which cuts the lineage: a lost
-    executor recomputes at most one stage. ``out_dir`` must not hold these
-    tables yet; nothing in it is replaced. A ``_COMPLETE`` marker is written
-    last; a folder without it holds an unfinished run. Returns the path of
-    the headline table.
+    executor recomputes at most one stage. A ``_COMPLETE`` marker is written
+    last, for storage that moves folders file by file. Returns the path of the
+    headline table.
     """
     treasuries = tb.read_treasuries(spark, data_dir)
     balances = tb.read_coin_balances(spark, data_dir)
@@ -416,34 +420,34 @@ def run_staking_analysis(spark: SparkSession, data_dir: str, out_dir: str, as_of
         table.limit(1).collect()
     as_of = px.resolve_as_of(prices, as_of)
 
-    def store(df: DataFrame, name: str) -> DataFrame:
-        path = f"{out_dir}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    # The log table is the largest input: match it once for both statements.
-    events = store(ledger.matched_events(logs, treasuries), "matched_events")
-    sheet = store(bs.daily_balance_sheet(treasuries, balances, logs, prices, as_of, events)
-                  .sortWithinPartitions("account_id", F.col("day").desc()),
-                  "daily_balance_sheet")
-    inflows_m = inc.monthly_inflows(ledger.treasury_inflows(traces, treasuries))
-    statement = store(inc.statement_from_months(inflows_m, inc.event_months_from_matched(events), treasuries, prices)
-                      .repartition("account_id").sortWithinPartitions("account_id", F.col("month").desc()),
-                      "monthly_income_statement")
-    observations, _ = rt.ingest_rate_replies(replies)
-    rates = store(rt.daily_rates(observations), "daily_rates")
-    accruals = store(stk.staking_accruals(sheet, rates, scenarios).select(*stk.ACCRUAL_COLUMNS),
-                     "staking_accruals")
-    store(stk.pro_forma_assets(accruals), "pro_forma_assets")
-    pro_forma = store(pf.pro_forma_income(inc.monthly_income_resampled(statement), stk.monthly_yield(accruals)),
-                      "pro_forma_income")
-    uplift = store(pf.net_income_uplift(pro_forma), "net_income_uplift")
-    store(pf.describe_revenue(pro_forma), "describe_revenue")
-    store(pf.auction_revenue_histogram(pro_forma), "auction_revenue_histogram")
-    store(pf.uplift_outlier_replaced(uplift), "uplift_outlier_replaced")
-    totals = pf.revenue_totals(pf.revenue_sources_monthly(pro_forma))
-    headline = store(pf.staking_analysis(stk.staking_kpis(accruals), totals, pf.revenue_share(totals)),
-                     "staking_analysis")
+    with all_or_nothing(spark, out_dir) as folder:
+        def store(df: DataFrame, name: str) -> DataFrame:
+            path = f"{folder}/{name}"
+            df.write.parquet(path)
+            return spark.read.parquet(path)
+
+        # The log table is the largest input: match it once for both statements.
+        events = store(ledger.matched_events(logs, treasuries), "matched_events")
+        sheet = store(bs.daily_balance_sheet(treasuries, balances, logs, prices, as_of, events)
+                      .sortWithinPartitions("account_id", F.col("day").desc()),
+                      "daily_balance_sheet")
+        inflows_m = inc.monthly_inflows(ledger.treasury_inflows(traces, treasuries))
+        statement = store(inc.statement_from_months(inflows_m, inc.event_months_from_matched(events), treasuries, prices)
+                          .repartition("account_id").sortWithinPartitions("account_id", F.col("month").desc()),
+                          "monthly_income_statement")
+        observations, _ = rt.ingest_rate_replies(replies)
+        rates = store(rt.daily_rates(observations), "daily_rates")
+        accruals = store(stk.staking_accruals(sheet, rates, scenarios).select(*stk.ACCRUAL_COLUMNS),
+                         "staking_accruals")
+        store(stk.pro_forma_assets(accruals), "pro_forma_assets")
+        pro_forma = store(pf.pro_forma_income(inc.monthly_income_resampled(statement), stk.monthly_yield(accruals)),
+                          "pro_forma_income")
+        uplift = store(pf.net_income_uplift(pro_forma), "net_income_uplift")
+        store(pf.describe_revenue(pro_forma), "describe_revenue")
+        store(pf.auction_revenue_histogram(pro_forma), "auction_revenue_histogram")
+        store(pf.uplift_outlier_replaced(uplift), "uplift_outlier_replaced")
+        totals = pf.revenue_totals(pf.revenue_sources_monthly(pro_forma))
+        store(pf.staking_analysis(stk.staking_kpis(accruals), totals, pf.revenue_share(totals)), "staking_analysis")
     spark.createDataFrame([(str(as_of),)], "as_of string").write.json(f"{out_dir}/_COMPLETE")
     return f"{out_dir}/staking_analysis"
 

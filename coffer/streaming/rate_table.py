@@ -15,7 +15,8 @@ def upsert_replies(replies: DataFrame, out_dir: str) -> int:
     Observations are stored once per (reply, instant), and the months they
     touch are rewritten from all stored replies, so an older reply arriving
     late never overrides a newer one. Observations with unreadable times go to
-    ``out_dir/rates_quarantine``. The same replies again change neither table.
+    ``out_dir/rates_quarantine``, error replies to ``out_dir/error_replies``.
+    The same replies again change none of these tables.
     """
     spark = replies.sparkSession
     found = rt.reply_observations(replies).persist()
@@ -30,7 +31,10 @@ def upsert_replies(replies: DataFrame, out_dir: str) -> int:
     if months:
         newest = rt.newest_observations(store.read_months(spark, f"{out_dir}/_observations", months))
         store.write_version(spark, newest.withColumn(store.MONTH, month_start(utc_date("obs_time"))), f"{out_dir}/rates")
-    return replies.where(F.col("result").isNull()).select("reply_id").distinct().count()
+    errors = replies.where(F.col("result").isNull()).select(
+        "reply_id", "fetched_at", "error.message", month_start(utc_date("fetched_at")).alias(store.MONTH))
+    store.append_unseen(spark, errors, f"{out_dir}/error_replies", ["reply_id"])
+    return errors.select("reply_id").distinct().count()
 
 
 def read_rates(spark: SparkSession, out_dir: str) -> DataFrame:

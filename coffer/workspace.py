@@ -11,6 +11,8 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def all_or_nothing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder beside ``path`` to write tables into: it becomes ``path`` at the end, or is removed after an error.
+
+    ``path`` must not exist yet.
+    """
+    path = path.rstrip("/")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    target, work = hadoop_path(path), hadoop_path(f"{path}-unfinished-{uuid.uuid4().hex}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(path)
+    try:
+        yield work.toString()
+        if not files.rename(work, target):
+            raise OSError(f"cannot move the finished tables to {path}")
+    except BaseException:
+        files.delete(work, True)
+        raise
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new table under the shared folder and read it back, so that later steps start from files."""
     path = fresh_dir(df.sparkSession, name)

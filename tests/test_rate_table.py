@@ -29,3 +29,5 @@ def test_replies_are_folded_in(spark):
         assert fold(older, newer) == 0
         assert rates() == [(4.0, 2), (5.0, 1)]
     assert spark.read.parquet(f"{out}/rates_quarantine").count() == 2
+    errors = spark.read.parquet(f"{out}/error_replies").select("reply_id", "message").collect()
+    assert [tuple(r) for r in errors] == [(3, "made-up failure")]

@@ -127,3 +127,28 @@ def test_whole_run_with_a_missing_input_writes_nothing(spark, data_root, tmp_pat
     with pytest.raises(AnalysisException):
         jobs.run_staking_analysis(spark, str(partial), str(out))
     assert not out.exists()
+
+
+def test_whole_run_with_an_input_unreadable_half_way_leaves_nothing(spark, tmp_path):
+    t = Tables()
+    t.treasury()
+    t.price("2024-01-31 00:00", 10.0)
+    t.balance("2024-01-31 05:00", 3.0)
+    data_dir = t.write(spark, str(tmp_path / "tables"))
+    # Deliberately no Parquet file; it sorts behind the good ones, so that a first look does not meet it.
+    (tmp_path / "tables" / "coin_balances.parquet" / "part-zzzzz.parquet").write_bytes(b"not a table" * 10)
+    out = tmp_path / "results" / "run"
+    with pytest.raises(Exception, match="part-zzzzz"):
+        jobs.run_staking_analysis(spark, data_dir, str(out))
+    assert not [p for p in out.parent.iterdir() if not p.name.startswith(".")]
+
+
+def test_price_scan_reads_only_the_symbols_asked_for(spark, tmp_path):
+    t = Tables()
+    t.price("2024-01-31 00:00", 10.0, symbol="A")
+    t.price("2024-01-31 00:00", 20.0, symbol="B")
+    t.price("2024-01-31 00:00", 30.0, symbol="a")
+    chosen = jobs.daily_price(spark, t.write(spark, str(tmp_path)), ["A", "B"])
+    assert sorted((r["symbol"], r["avg_price"]) for r in chosen.collect()) == [("A", 10.0), ("B", 20.0)]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(symbol, [A,B])]" in plan
