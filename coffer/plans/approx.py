@@ -10,19 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# The distinct-count sketch (HyperLogLog) has 2 ** 14 bins: a relative standard deviation of 0.8%.
+DISTINCT_LOG_BINS = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_units(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_units(sales: DataFrame, log_bins: int = DISTINCT_LOG_BINS) -> DataFrame:
     """Estimated distinct units sold per treasury and day (days with at least one sale).
 
-    Columns: account_id, day, approx_units.
+    A sketch takes a few bytes per unit until it is full, so the many quiet
+    days need little memory. Columns: account_id, day, approx_units.
     """
-    return (sales.groupBy("account_id", "day")
-            .agg(F.approx_count_distinct("unit_id", rsd).alias("approx_units")))
+    # A sketch that was never merged estimates from the order of its rows; one merged with itself does not.
+    merged = F.hll_union("_units", "_units")
+    return (sales.groupBy("account_id", "day").agg(F.hll_sketch_agg("unit_id", F.lit(log_bins)).alias("_units"))
+            .select("account_id", "day", F.hll_sketch_estimate(merged).alias("approx_units")))
 
 
 def approx_revenue_quantiles(statement: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from coffer.plans import jobs
+from coffer.plans import approx, jobs
 
 
 def test_approx_daily_units_error_bound(spark, sf_dir):
@@ -39,3 +39,21 @@ def test_approx_units_ignore_row_order(spark, data_root):
     a = jobs.approx_daily_units(spark, data_dir).orderBy("account_id", "day").collect()
     b = jobs.approx_daily_units(spark, data_dir).orderBy("account_id", "day").collect()
     assert a == b
+
+
+def test_quiet_days_need_little_memory(spark):
+    """A group's buffer grows with its units: no aggregate holds thousands of columns for each treasury and day."""
+    sales = spark.range(100).selectExpr("id AS account_id", "DATE'2024-01-01' AS day", "hex(id) AS unit_id")
+    estimates = approx.approx_daily_units(sales)
+    assert {r["approx_units"] for r in estimates.collect()} == {1}
+    step = estimates._jdf.queryExecution().sparkPlan()
+    while not step.children().isEmpty():
+        assert step.output().size() <= 10
+        step = step.children().head()
+
+
+def test_busy_days_ignore_row_order(spark):
+    sales = spark.range(60_000, numPartitions=1).selectExpr("1 AS account_id", "DATE'2024-01-01' AS day", "hex(id) AS unit_id")
+    orders = [sales, sales.sort("unit_id").coalesce(1), sales.repartition(5)]
+    found = {approx.approx_daily_units(rows).first()["approx_units"] for rows in orders}
+    assert len(found) == 1 and abs(found.pop() - 60_000) <= 3_000
