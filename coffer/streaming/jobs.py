@@ -65,10 +65,7 @@ def start_daily_sales(spark: SparkSession, logs_path: str, treasuries: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        facts = _sales_facts(batch, treasuries).persist()
-        store.append_unseen(session, facts, state, SALE_KEYS)
-        months = store.months_of(facts)
-        facts.unpersist()
+        months = store.append_unseen(session, _sales_facts(batch, treasuries), state, SALE_KEYS)
         if months:
             sales = store.read_months(session, state, months)
             store.write_version(session, bs.daily_sales(sales).withColumn(store.MONTH, month_start("day")), sink)
@@ -88,11 +85,8 @@ def start_closing_balances(spark: SparkSession, balances_path: str, treasuries:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        facts = (ledger.treasury_balance_changes(batch, treasuries)
-                 .withColumn(store.MONTH, month_start("day")).persist())
-        store.append_unseen(session, facts, state, CHANGE_KEYS)
-        months = store.months_of(facts)
-        facts.unpersist()
+        facts = ledger.treasury_balance_changes(batch, treasuries).withColumn(store.MONTH, month_start("day"))
+        months = store.append_unseen(session, facts, state, CHANGE_KEYS)
         if months:
             changes = store.read_months(session, state, months)
             last = F.max_by("current_bal", F.struct("block_timestamp", "block_number", "balance_change_id"))
@@ -112,10 +106,7 @@ def start_monthly_inflows(spark: SparkSession, traces_path: str, treasuries: Dat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        facts = ledger.treasury_inflows(batch, treasuries).persist()
-        store.append_unseen(session, facts, state, TRACE_KEYS)
-        months = store.months_of(facts)
-        facts.unpersist()
+        months = store.append_unseen(session, ledger.treasury_inflows(batch, treasuries), state, TRACE_KEYS)
         if months:
             store.write_version(session, inc.monthly_inflows(store.read_months(session, state, months)), sink)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -63,3 +64,19 @@ def test_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("made-up text that is no Parquet file")
     with pytest.raises(Exception):
         store.read_table(spark, str(tmp_path))
+
+
+def _many_tasks(spark):
+    """Forty rows of two months, each month spread over eight tasks."""
+    return spark.range(40, numPartitions=8).selectExpr("id AS k", "add_months(DATE'2024-01-01', int(id % 2)) AS month", "1D AS x")
+
+
+def test_facts_of_a_month_share_a_file(spark):
+    path = fresh_dir(spark, "store-test")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert store.append_unseen(spark, _many_tasks(spark), path, ["k"]) == [JAN, FEB]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.read.parquet(path).count() == 40
+    assert len(glob.glob(f"{path}/month=*/*.parquet")) == 2
