@@ -153,11 +153,9 @@ def start_income_statement(spark: SparkSession, logs_path: str, traces_path: str
         sales = _sales_facts(log_rows, treasuries)
         expenses = ledger.decode_expenses(log_rows, treasuries)
         inflows = ledger.treasury_inflows(trace_rows, treasuries)
-        store.append_unseen(session, sales, sales_state, SALE_KEYS)
-        store.append_unseen(session, expenses, exp_state, SALE_KEYS)
-        store.append_unseen(session, inflows, inflow_state, TRACE_KEYS)
-        months = sorted(set(store.months_of(sales)) | set(store.months_of(expenses))
-                        | set(store.months_of(inflows)))
+        months = sorted({*store.append_unseen(session, sales, sales_state, SALE_KEYS),
+                         *store.append_unseen(session, expenses, exp_state, SALE_KEYS),
+                         *store.append_unseen(session, inflows, inflow_state, TRACE_KEYS)})
         batch.unpersist()
         if not months:
             return
