@@ -166,8 +166,7 @@ def refresh_income_statement(spark: SparkSession, treasuries: DataFrame, logs: D
                                      ("_sales", ledger.decode_sales, logs, SALE_KEYS),
                                      ("_expenses", ledger.decode_expenses, logs, SALE_KEYS)):
         facts, path = _new_facts(run, decode, rows, treasuries, cutoff), f"{store_dir}/{name}"
-        store.append_unseen(spark, facts, path, keys)
-        months |= set(store.months_of(facts))
+        months |= set(store.append_unseen(spark, facts, path, keys))
         if run.outdated is not None:
             stored = spark.read.schema(facts.schema).parquet(path)
             months |= set(store.months_of(stored.join(run.outdated, ["account_id", REGISTRATION], "left_semi")))

@@ -80,3 +80,10 @@ def test_facts_of_a_month_share_a_file(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert spark.read.parquet(path).count() == 40
     assert len(glob.glob(f"{path}/month=*/*.parquet")) == 2
+
+
+def test_results_of_a_month_share_a_file(spark):
+    path = fresh_dir(spark, "store-test")
+    store.write_version(spark, _many_tasks(spark), path)
+    assert store.read_current(spark, path).count() == 40
+    assert len(glob.glob(f"{path}/v=*/month=*/*.parquet")) == 2
