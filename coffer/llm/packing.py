@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Pieces that one group holds on average, at most.
 GROUP_PIECES = 2048
@@ -29,8 +29,10 @@ SLICE_CHARS = 1 << 20
 HELD_IDS = 1 << 18
 #: Words whose ids a Python worker remembers, and how long such a word may be.
 KNOWN_WORDS, WORD_CHARS = 200_000, 64
-#: How byte-level tokens write a space.
-BYTE_LEVEL_SPACE = "Ġ"
+#: How byte-level tokens write a space and a line break.
+BYTE_LEVEL_SPACES = ("Ġ", "Ċ")
+#: Settings with which a tokenizer's model treats a word differently when others stand beside it.
+WHOLE_WORD_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 PIECES = "doc_id long, start long, doc_tokens long, ids array<int>"
 PACKED = "doc_id long, start long, doc_tokens long, ids array<int>, sequence_id long, offset long"
@@ -39,48 +41,87 @@ PACKED = "doc_id long, start long, doc_tokens long, ids array<int>, sequence_id
 class TextEncoder:
     """Token ids of whole texts; where words cannot affect each other, the ids of frequent ones are remembered.
 
-    A byte-level tokenizer starts a new token at a space before a word. The
-    ids of a text are then those of its words in a row, and looking a word up
-    is much cheaper than encoding it again. Texts that hold one of the
-    tokenizer's added tokens are encoded as a whole.
+    A byte-level tokenizer never joins white space to what stands before it.
+    The ids of a text are then those of its words in a row, each with the white
+    space before it, and looking a word up is much cheaper than encoding it
+    again. Texts that hold one of the tokenizer's added tokens are encoded as a
+    whole.
+
+    Before it merges characters, the tokenizer splits a text into letters,
+    digits and signs, which takes about as long. Where no token mixes these,
+    the merges alone keep them apart, and new words in Latin letters are
+    encoded without the split.
     """
 
     #: Unicode's white space; Python's own class has four control characters more.
     SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+    WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
     NEXT_WORD = re.compile(f" (?=[^{SPACE}])")
+    SPACED = re.compile(f"[ \n][^{SPACE}]+")
+    #: Without the apostrophe, as the split also parts endings like 's.
+    LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", "!-&(-/:-@[-`{-~"
+    LATIN = re.compile(f"[ \n][{LETTERS}0-9{SIGNS}]+")
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         settings = json.loads(tokenizer)
         splitter = settings["pre_tokenizer"] or {}
         self.by_word = (settings["normalizer"] is None and splitter.get("type") == "ByteLevel"
                         and splitter["use_regex"] and not splitter["add_prefix_space"])
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.after_space[[i for token, i in vocabulary.items() if token.startswith(BYTE_LEVEL_SPACE)]] = True
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(BYTE_LEVEL_SPACES)]] = True
         self.added = [token["content"] for token in settings["added_tokens"]]
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    def _encode_words(self, words: list[str]) -> bytes:
+        self.merger = self._merger(settings["model"], set(vocabulary).difference(self.added)) if self.by_word else None
+
+    def _merger(self, model: dict, vocabulary: set[str]) -> Tokenizer | None:
+        """The tokenizer without its split, if that gives the same ids for all words of ``LATIN``."""
+        unsplit = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = "".join(re.findall(f"[{self.LETTERS}]", "".join(map(chr, range(0x250)))))
+        written = "".join(set(unsplit.pre_tokenize_str(letters)[0][0]))
+        space = "".join(BYTE_LEVEL_SPACES)
+        mixed = re.compile(f"(?![{space}]+$|[{space}]?(?:[{written}]+|[0-9]+|[{self.SIGNS}]+)$)[{space}{written}0-9{self.SIGNS}]+$")
+        if model["type"] != "BPE" or any(model.get(option) for option in WHOLE_WORD_OPTIONS) or any(map(mixed.match, vocabulary)):
+            return None
+        merger = Tokenizer(self.tokenizer.model)
+        merger.pre_tokenizer = unsplit
+        return merger
+
+    def _encode(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _encode_spaced(self, words: list[str], tokenizer: Tokenizer | None) -> Iterable[tuple[str, bytes]]:
+        if not words:
+            return ()
+        # Together they make a text of their own, in which only the first token of a word starts with a space or line break.
+        ids = self._encode("".join(words), tokenizer)
+        edges = (np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * ids.itemsize).tolist()
+        content = ids.tobytes()
+        return zip(words, [content[a:b] for a, b in zip(edges, edges[1:])])
+
+    def _new_words(self, words: list[str]) -> tuple[list[str], set[str]]:
+        """The words to encode: those that need no split, and the others."""
         new = set(words).difference(self.known)
-        found = {w: self._encode(w).tobytes() for w in new if w[0] != " " or w.isspace()}
-        spaced = [w for w in new if w not in found]
-        if spaced:
-            # Together they make a text of their own, in which only the first token of a word starts with a space.
-            ids = self._encode("".join(spaced))
-            edges = (np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * ids.itemsize).tolist()
-            content = ids.tobytes()
-            found.update(zip(spaced, [content[a:b] for a, b in zip(edges, edges[1:])]))
+        latin = list(filter(self.LATIN.fullmatch, new)) if self.merger else []
+        return latin, new.difference(latin)
+
+    def _encode_words(self, text: str) -> bytes:
+        words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        latin, others = self._new_words(words)
+        if "\0" in text or any(w[-1].isspace() for w in others):  # white space of several characters, or at the end
+            words = self.WORDS.findall(text)
+            latin, others = self._new_words(words)
+        found = dict(self._encode_spaced(latin, self.merger))
+        spaced = list(filter(self.SPACED.fullmatch, others))
+        found.update(self._encode_spaced(spaced, self.tokenizer))
+        found.update((w, self._encode(w).tobytes()) for w in others.difference(spaced))
         self.known.update(found)
         content = b"".join(map(self.known.__getitem__, words))
         full = len(self.known) > KNOWN_WORDS  # frequent words come early and stay
         for word in found:
-            if full or len(word) > WORD_CHARS:
+            if full or len(word) > WORD_CHARS or word[-1].isspace():
                 del self.known[word]
         return content
 
@@ -91,7 +132,7 @@ class TextEncoder:
         while at < len(text):
             following = self.NEXT_WORD.search(text, at + SLICE_CHARS)
             end = following.start() if following else len(text)
-            parts.append(self._encode_words(self.WORDS.findall(text[at:end])))
+            parts.append(self._encode_words(text[at:end]))
             at = end
         return np.frombuffer(b"".join(parts), np.int32)
 

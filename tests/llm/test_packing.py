@@ -83,6 +83,27 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
         assert encoder(text).tolist() == tokenizer.encode(text).ids, repr(text)
 
 
+def _byte_level(*merges):
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = {token: i for i, token in enumerate([*letters, *map("".join, merges)])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, list(merges)))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
+
+
+def test_words_are_merged_without_a_split_only_where_no_token_mixes_characters():
+    merges = [("a", "b"), ("Ġ", "ab"), ("Ġ", "Ġ"), ("1", "2"), ("'", "s"), (".", "."), ("Ã", "©"), ("Ċ", "Ċ"), ("Ġ", "Ċ"), ("s", "a")]
+    draw = random.Random(5)
+    parts = ["ab", "a", "s", "12", "3", "'s", "'", ".", "-", "é", "ñ", "ж", "×", "\0", " ", " ", " ", "\n", "\n", "\t"]
+    for mixed in ([], [("b", "1")], [("b", "Ġ")], [(".", "a")]):
+        tokenizer = _byte_level(*merges, *mixed)
+        encoder = packing.TextEncoder(tokenizer.to_str())
+        assert (encoder.merger is None) == bool(mixed)
+        for _ in range(1000):
+            text = "".join(draw.choice(parts) for _ in range(draw.randint(0, 40)))
+            assert encoder(text).tolist() == tokenizer.encode(text).ids, repr(text)
+
+
 def test_repeated_rows_and_no_rows(spark, tokenizer_file):
     docs = spark.createDataFrame([(1, "w1 w2")] * 3, "doc_id long, text string")
     packed = packing.pack_documents(docs, tokenizer_file, end_id=1, capacity=4).collect()
