@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
-from coffer.llm import substring_dedup
+from coffer.llm import jobs, substring_dedup
+from coffer.workspace import fresh_dir
 
 
 def _expected(texts, length):
@@ -42,6 +44,18 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, crowd):
             assert (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) == expected, (i, length)
 
 
+def test_repeated_passages_go_from_400_bytes_on(spark):
+    draw = random.Random(5)
+    write = lambda words, letters: " ".join("".join(draw.choices("abcdefgh", k=letters)) for _ in range(words))
+    long, short = write(55, 8), write(55, 5)
+    texts = [f"{write(40, 6)} {passage} {write(40, 6)}" for passage in (long, long, short, short, write(55, 8))] + [None, ""]
+    folder = fresh_dir(spark, "repeated-passages")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = sorted(tuple(r) for r in jobs.remove_repeated_strings(spark, folder).collect())
+    assert found == [(i, *sizes, hashlib.sha256(kept).hexdigest()) for i, (kept, *sizes) in enumerate(_expected(texts, 400))]
+    assert [removed >= len(long) for _, _, removed, _, _ in found] == [True, True] + [False] * 5
+
+
 def test_texts_longer_than_a_slab_keep_their_repeats(monkeypatch):
     text = bytes(random.Random(1).choices(range(256), k=5000))
     monkeypatch.setattr(substring_dedup, "GRAM", 32)
